@@ -80,7 +80,9 @@ def daily_rates(spark: SparkSession, source_dir: str, start: date | None = None,
 
 #: Reference SQL (DuckDB) for the refined daily rows over a ``rate_entries``
 #: view: a ranked window instead of the aggregate, as an independent check.
-REFINED_DAILY_RATES_SQL = """
+def refined_rows_sql(condition: str = "TRUE") -> str:
+    """The refined rows of the ``rate_entries`` entries meeting ``condition`` (alias ``e``)."""
+    return f"""
 SELECT coin_name, "timestamp" AS timestamp_data_collected, target AS currency, date,
        rates.rate AS exchange_rate, rates.high AS highest_rate, rates.low AS lowest_rate,
        rates.vol AS volume_exchanged, rates.cap AS market_cap, rates.sup AS supply_ammount,
@@ -90,12 +92,82 @@ FROM (
          row_number() OVER (PARTITION BY e.name, CAST(timezone('UTC', e."timestamp") AS DATE)
                             ORDER BY e."timestamp" DESC, e.requested_at DESC, e.response_id DESC, e.pos DESC) AS rn
   FROM rate_entries e
-  WHERE e."timestamp" IS NOT NULL
+  WHERE e."timestamp" IS NOT NULL AND ({condition})
 ) ranked
 WHERE rn = 1
 """
 
 
+REFINED_DAILY_RATES_SQL = refined_rows_sql()
+
+
 def with_refined(sql: str) -> str:
     """Prefix a query over ``d`` with the refined rows as a CTE named ``d``."""
     return f"WITH d AS ({REFINED_DAILY_RATES_SQL})\n{sql}"
+
+
+# Jobs that maintain the refined table in a lake.
+
+REFINED_TABLE = "daily_rates"
+
+
+def refine_into(lake, entries: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Refine entries into the lake's refined table, replacing only the days refined.
+
+    With ``start``/``end`` only those days are rebuilt, from all the entries
+    given; every other day keeps its files.  Rerunning writes the same rows.
+    """
+    from quotelake.schemas import REFINED
+
+    rows = refine_entries(entries_between(entries, start, end))
+    lake.write_partitions(rows, REFINED_TABLE, REFINED)
+    return lake.table(REFINED_TABLE)
+
+
+def refine_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refine every landed entry into a new lake's refined table and read it back."""
+    from quotelake.lake import Lake
+
+    lake = Lake.scratch(spark, "refine")
+    return refine_into(lake, rate_entries(spark, source_dir)).select(*REFINED_COLUMNS)
+
+
+#: The backfill the range-reload job demonstrates: a January rebuilt from all
+#: entries on top of a table refined from what had arrived by February 1st.
+RELOAD_START = date(2023, 1, 1)
+RELOAD_END = date(2023, 1, 31)
+RELOAD_PRIOR_CUTOFF = datetime(2023, 2, 1, tzinfo=timezone.utc)
+
+
+def reload_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from quotelake.lake import Lake
+
+    entries = rate_entries(spark, source_dir)
+    lake = Lake.scratch(spark, "reload")
+    refine_into(lake, entries.where(F.col("requested_at") < F.lit(RELOAD_PRIOR_CUTOFF)))
+    return refine_into(lake, entries, RELOAD_START, RELOAD_END).select(*REFINED_COLUMNS)
+
+
+def rows_per_day(refined: DataFrame) -> DataFrame:
+    return refined.groupBy("DT_PARTITION").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("exchange_rate").alias("coins_with_rate")
+    )
+
+
+def rows_per_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts read through the catalog after writing and registering the partitions."""
+    from quotelake.lake import Lake
+
+    lake = Lake.scratch(spark, "rows-per-day")
+    return rows_per_day(refine_into(lake, rate_entries(spark, source_dir)))
+
+
+ROWS_PER_DAY_SQL = with_refined("""
+SELECT DT_PARTITION, count(*) AS rows, count(exchange_rate) AS coins_with_rate FROM d GROUP BY DT_PARTITION""")
+
+RELOAD_SQL = f"""
+WITH prior AS ({refined_rows_sql("e.requested_at < TIMESTAMPTZ '2023-02-01 00:00:00+00'")}),
+fresh AS ({REFINED_DAILY_RATES_SQL})
+SELECT * FROM prior WHERE date < DATE '{RELOAD_START}' OR date > DATE '{RELOAD_END}'
+UNION ALL
+SELECT * FROM fresh WHERE date BETWEEN DATE '{RELOAD_START}' AND DATE '{RELOAD_END}'"""
