@@ -129,6 +129,22 @@ def land(lake: Lake, inspected: DataFrame, name: str = "landing_rates") -> DataF
     return lake.table(name)
 
 
+def touched_payload_days(lake: Lake, inspected: DataFrame, name: str = "landing_rates") -> DataFrame:
+    """Payload days whose raw rows a landing of ``inspected`` can change.
+
+    Those of the new documents, plus those of the documents already landed for
+    the same landing days, which a newer document may replace.  One row per
+    day, so the result is small and broadcast.
+    """
+    new_docs = latest_documents(accepted_documents(inspected))
+    days = new_docs.select("payload_day")
+    if lake.exists(name):
+        landing_days = new_docs.select("landing_day").distinct()
+        old = lake.table(name).join(F.broadcast(landing_days), "landing_day", "left_semi")
+        days = days.unionByName(old.select("payload_day"))
+    return days.distinct()
+
+
 def record_quarantine(lake: Lake, rejected: DataFrame, name: str) -> None:
     """Add rejected responses to the quarantine table (a set: reruns add nothing)."""
     if lake.exists(name):
@@ -198,8 +214,8 @@ def ingest_rates(
             responses = responses.where(day <= F.lit(end))
     inspected = lake.stable(inspect_rates(responses))
     record_quarantine(lake, quarantined(inspected), "quarantine_rates")
+    touched = lake.stable(touched_payload_days(lake, inspected))
     landed = land(lake, inspected)
-    touched = latest_documents(accepted_documents(inspected)).select("payload_day").distinct()
     docs = landed.join(F.broadcast(touched), "payload_day", "left_semi")
     lake.write_partitions(unnest_rates(docs), raw, RAW_RATES)
     return lake.table(raw)
