@@ -89,3 +89,17 @@ def test_end_to_end_day_and_restart(spark):
     assert_same_rows(first, expected, key=[0])
     # A second start after a completed (or interrupted) run publishes the same rows.
     assert_same_rows(spark_rows(current.run_day(lake, responses, day)), expected, key=[0])
+
+
+def test_lake_sql_sees_new_partitions_after_sync(spark):
+    src = data_dir("sf0.01")
+    entries = rate_entries(spark, src)
+    lake = Lake.scratch(spark, "catalog")
+    refine.refine_into(lake, entries, dt.date(2023, 1, 10), dt.date(2023, 1, 10))
+    q = "SELECT count(*) AS n FROM {daily_rates} WHERE DT_PARTITION = :day"
+    assert lake.sql(q, day=dt.date(2023, 1, 11)).first().n == 0
+    refine.refine_into(lake, entries, dt.date(2023, 1, 11), dt.date(2023, 1, 11))
+    expected = refine.daily_rates(spark, src, dt.date(2023, 1, 11), dt.date(2023, 1, 11)).count()
+    assert lake.sql(q, day=dt.date(2023, 1, 11)).first().n == expected > 0
+    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {lake.qualified('daily_rates')}").collect()}
+    assert parts == {"DT_PARTITION=2023-01-10", "DT_PARTITION=2023-01-11"}
