@@ -56,7 +56,7 @@ def inspect_body(status, body, kind: str = "rates"):
 
     ``reason`` is the first rule the response breaks, or None when accepted.
     """
-    if status is None or body is None or (isinstance(status, float) and pd.isna(status)):
+    if body is None:
         return ("no_response", False, [], [])
     doc = _load(body)
     doc_fields, entry_fields = [], []
@@ -67,6 +67,8 @@ def inspect_body(status, body, kind: str = "rates"):
         if isinstance(rates, _Pairs):
             names = {k for _, e in rates.pairs if isinstance(e, _Pairs) for k, _ in e.pairs}
             entry_fields = sorted(names - declared_entry)
+    if status is None:
+        return ("no_response", doc is not None, doc_fields, entry_fields)
     if int(status) != 200:
         return ("http_error", doc is not None, doc_fields, entry_fields)
     if doc is None:
