@@ -160,9 +160,52 @@ def live_vs_close(refined: DataFrame, entries: DataFrame) -> DataFrame:
                          safe_ratio(gap, "close").alias("gap_pct"))
 
 
+def close_sources(entries: DataFrame) -> DataFrame:
+    """Per UTC day: refined rows decided by a historical close versus by a live poll.
+
+    Live polls and historical closes compete alike for a day's row; this shows
+    how often an intraday poll, not the day's close, became the refined quote.
+    """
+    best = latest_per_key(
+        entries.where(F.col("timestamp").isNotNull()),
+        keys=[F.col("name"), utc_day("timestamp").alias("date")],
+        order=[(c, F.col(c)) for c in ENTRY_ORDER],
+        payload=[("requested_day", F.col("requested_day"))],
+    )
+    hist = F.col("_w.requested_day").isNotNull()
+    return best.groupBy("date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(hist, F.lit(1))).alias("from_historical"),
+        F.count(F.when(~hist, F.lit(1))).alias("from_live"),
+    )
+
+
+def payload_day_shifts(entries: DataFrame) -> DataFrame:
+    """Historical responses whose payload falls on another UTC day than the day requested.
+
+    Such responses count for their payload day, so the requested day may lack
+    its close; one row per (requested day, payload day) pair that differ.
+    """
+    hist = entries.where(F.col("requested_day").isNotNull() & F.col("timestamp").isNotNull())
+    per_response = hist.groupBy("response_id").agg(
+        F.max("requested_day").alias("requested_day"), F.max(utc_day("timestamp")).alias("payload_day")
+    )
+    shifted = per_response.where(F.col("payload_day") != F.col("requested_day"))
+    return shifted.groupBy("requested_day", "payload_day").agg(F.count(F.lit(1)).alias("responses"))
+
+
 # Reports over the landed entries of a lake folder.
 
 
+def close_sources_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return close_sources(rate_entries(spark, source_dir))
+
+
+def payload_day_shifts_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payload_day_shifts(rate_entries(spark, source_dir))
+
+
+
 def late_entries_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_entries(rate_entries(spark, source_dir))
 
@@ -248,3 +291,19 @@ SELECT d.coin_name, d.date, d.exchange_rate AS close, l.last_live_rate,
        l.last_live_rate - d.exchange_rate AS gap,
        (l.last_live_rate - d.exchange_rate) / nullif(d.exchange_rate, 0e0) AS gap_pct
 FROM d JOIN live l ON l.coin_name = d.coin_name AND l.date = d.date""")
+
+CLOSE_SOURCES_SQL = """
+SELECT date, count(*) AS rows, count(*) FILTER (WHERE requested_day IS NOT NULL) AS from_historical,
+       count(*) FILTER (WHERE requested_day IS NULL) AS from_live
+FROM (SELECT name, CAST(timezone('UTC', "timestamp") AS DATE) AS date,
+             arg_max_null(requested_day, ("timestamp", requested_at, response_id, pos)) AS requested_day
+      FROM rate_entries WHERE "timestamp" IS NOT NULL GROUP BY 1, 2)
+GROUP BY date"""
+
+PAYLOAD_DAY_SHIFTS_SQL = """
+SELECT requested_day, payload_day, count(*) AS responses
+FROM (SELECT response_id, max(requested_day) AS requested_day,
+             max(CAST(timezone('UTC', "timestamp") AS DATE)) AS payload_day
+      FROM rate_entries WHERE requested_day IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY response_id)
+WHERE payload_day <> requested_day
+GROUP BY requested_day, payload_day"""

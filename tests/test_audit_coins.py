@@ -15,6 +15,8 @@ CASES = [
     (audit.quality_checks_report, audit.QUALITY_CHECKS_SQL, [0, 1, 2]),
     (audit.poll_staleness_report, audit.POLL_STALENESS_SQL, [0]),
     (audit.live_vs_close_report, audit.LIVE_VS_CLOSE_SQL, [0, 1]),
+    (audit.close_sources_report, audit.CLOSE_SOURCES_SQL, [0]),
+    (audit.payload_day_shifts_report, audit.PAYLOAD_DAY_SHIFTS_SQL, [0, 1]),
     (coins.list_changes_report, coins.LIST_CHANGES_SQL, [0, 1]),
     (coins.dimension_job, coins.DIMENSION_SQL, [0, 5]),
     (coins.unmatched_coins_report, coins.UNMATCHED_COINS_SQL, [0]),
