@@ -239,7 +239,7 @@ def live_vs_close_report(spark: SparkSession, source_dir: str) -> DataFrame:
 LATE_ENTRIES_SQL = """
 SELECT requested_day, count(*) AS responses,
        count(*) FILTER (WHERE requested_at >= timezone('UTC', CAST(requested_day + 2 AS TIMESTAMP))) AS late_responses,
-       max(requested_at) AS latest_requested_at
+       timezone('UTC', max(requested_at)) AS latest_requested_at
 FROM (SELECT DISTINCT response_id, requested_day, requested_at FROM rate_entries WHERE requested_day IS NOT NULL)
 GROUP BY requested_day"""
 

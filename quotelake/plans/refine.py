@@ -83,7 +83,7 @@ def daily_rates(spark: SparkSession, source_dir: str, start: date | None = None,
 def refined_rows_sql(condition: str = "TRUE") -> str:
     """The refined rows of the ``rate_entries`` entries meeting ``condition`` (alias ``e``)."""
     return f"""
-SELECT coin_name, "timestamp" AS timestamp_data_collected, target AS currency, date,
+SELECT coin_name, timezone('UTC', "timestamp") AS timestamp_data_collected, target AS currency, date,
        rates.rate AS exchange_rate, rates.high AS highest_rate, rates.low AS lowest_rate,
        rates.vol AS volume_exchanged, rates.cap AS market_cap, rates.sup AS supply_ammount,
        date AS DT_PARTITION
