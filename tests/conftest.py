@@ -4,11 +4,12 @@ import time
 
 import pytest
 
+from quotelake.session import local_session
+
+# Collected Spark timestamps become naive local times; pin them to UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from quotelake.session import local_session  # noqa: E402
-
 
 def data_dir(scale: str) -> str:
     """A table folder (``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``) under TEST_DATA_DIR."""

@@ -30,7 +30,7 @@ def _norm(v):
         if math.isnan(v):
             return ("nan",)
         return ("f", v)
-    if hasattr(v, "is_integer") and not isinstance(v, (int, float)):  # Decimal
+    if hasattr(v, "is_integer") and not isinstance(v, (int, float)):
         return ("f", float(v))
     if isinstance(v, int) and not isinstance(v, bool):
         return ("f", float(v))
@@ -68,8 +68,11 @@ def assert_same_rows(actual, expected, key=None, rel=1e-9):
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     if key is None:
         key = list(range(len(expected[0]))) if expected else []
-    kf = lambda r: _sort_key([r[i] for i in key])
-    a_sorted, e_sorted = sorted(actual, key=kf), sorted(expected, key=kf)
+
+    def row_key(r):
+        return _sort_key([r[i] for i in key])
+
+    a_sorted, e_sorted = sorted(actual, key=row_key), sorted(expected, key=row_key)
     for ra, re_ in zip(a_sorted, e_sorted):
         assert len(ra) == len(re_), (ra, re_)
         for x, y in zip(ra, re_):
