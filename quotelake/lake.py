@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.session import work_dir
@@ -87,6 +88,22 @@ class Lake:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
+    def days_of(self, days: DataFrame) -> list:
+        """The distinct values of a one-column DataFrame of days, on the driver.
+
+        Only for day keys: one value per calendar day, so the list is bounded
+        by the calendar, not by the data.
+        """
+        return sorted(r[0] for r in days.distinct().collect() if r[0] is not None)
+
+    def partitions(self, name: str, column: str, days: list) -> DataFrame:
+        """Rows of the given day partitions only.
+
+        A literal ``IN`` list on the partition column is pruned at planning
+        time, so only those folders are listed and read.
+        """
+        return self.table(name).where(F.col(column).isin(days))
+
     def sql(self, text: str, **params) -> DataFrame:
         """SQL over the lake; ``{name}`` placeholders become qualified table names."""
         return self.spark.sql(text.format(**{n: self.qualified(n) for n in self._names(text)}), args=params or None)

@@ -122,8 +122,7 @@ def land(lake: Lake, inspected: DataFrame, name: str = "landing_rates") -> DataF
     """
     docs = latest_documents(accepted_documents(inspected))
     if lake.exists(name):
-        days = docs.select("landing_day").distinct()
-        old = lake.table(name).join(F.broadcast(days), "landing_day", "left_semi")
+        old = lake.partitions(name, "landing_day", lake.days_of(docs.select("landing_day")))
         docs = lake.stable(latest_documents(old.select(*DOCUMENT_COLUMNS).unionByName(docs.select(*DOCUMENT_COLUMNS))))
     lake.write_partitions(docs, name, LANDED_RATES, partition_by="landing_day")
     return lake.table(name)
@@ -139,8 +138,7 @@ def touched_payload_days(lake: Lake, inspected: DataFrame, name: str = "landing_
     new_docs = latest_documents(accepted_documents(inspected))
     days = new_docs.select("payload_day")
     if lake.exists(name):
-        landing_days = new_docs.select("landing_day").distinct()
-        old = lake.table(name).join(F.broadcast(landing_days), "landing_day", "left_semi")
+        old = lake.partitions(name, "landing_day", lake.days_of(new_docs.select("landing_day")))
         days = days.unionByName(old.select("payload_day"))
     return days.distinct()
 
@@ -214,9 +212,13 @@ def ingest_rates(
             responses = responses.where(day <= F.lit(end))
     inspected = lake.stable(inspect_rates(responses))
     record_quarantine(lake, quarantined(inspected), "quarantine_rates")
-    touched = lake.stable(touched_payload_days(lake, inspected))
+    payload_days = lake.days_of(touched_payload_days(lake, inspected))
     landed = land(lake, inspected)
-    docs = landed.join(F.broadcast(touched), "payload_day", "left_semi")
+    # Landing partitions holding documents of those payload days, found from
+    # two date columns only; then only those partitions' bodies are read.
+    pairs = landed.select("landing_day", "payload_day").where(F.col("payload_day").isin(payload_days))
+    docs = lake.partitions("landing_rates", "landing_day", lake.days_of(pairs.select("landing_day")))
+    docs = docs.where(F.col("payload_day").isin(payload_days))
     lake.write_partitions(unnest_rates(docs), raw, RAW_RATES)
     return lake.table(raw)
 
