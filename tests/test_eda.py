@@ -38,12 +38,13 @@ def test_report_matches_reference(spark, scale, report, sql, key):
     check_against_sql(report(spark, data_dir(scale)), data_dir(scale), sql, key=key)
 
 
-def test_preview_rows_are_refined_rows(spark):
+@pytest.mark.parametrize("n", [5, 100, 10_000_000])
+def test_preview_rows_are_refined_rows(spark, n):
     src = data_dir("sf0.01")
     d = daily_rates(spark, src)
-    prev = eda.preview_report(spark, src, n=100)
+    prev = eda.preview_report(spark, src, n=n)
     assert prev.columns == REFINED_COLUMNS
     rows = prev.collect()
-    assert len(rows) == min(100, d.count())
+    assert len(rows) == min(n, d.count())
     assert prev.subtract(d).count() == 0
     assert prev.distinct().count() == len(rows)
