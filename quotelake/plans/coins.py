@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from quotelake.lake import Lake
 from quotelake.operators.winners import latest_per_key
-from quotelake.plans.refine import daily_rates, with_refined
+from quotelake.plans.refine import daily_key_rows, daily_rates, with_refined
 from quotelake.sources.tables import coin_snapshots
 
 ATTRIBUTES = ["symbol", "display_name", "name_full", "icon_url"]
@@ -155,7 +155,7 @@ def list_changes_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unmatched_coins_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return unmatched_coins(daily_rates(spark, source_dir), coin_snapshots(spark, source_dir))
+    return unmatched_coins(daily_key_rows(spark, source_dir), coin_snapshots(spark, source_dir))
 
 
 def with_coin_names_report(spark: SparkSession, source_dir: str) -> DataFrame:

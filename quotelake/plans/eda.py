@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.columns import relative_change, scaled, spread
 from quotelake.operators.ranking import restrict_to, top_k
 from quotelake.operators.series import with_previous
-from quotelake.plans.refine import daily_rates, with_refined
+from quotelake.plans.refine import daily_key_rows, daily_rates, with_refined
 from quotelake.schemas import REFINED_COLUMNS, WATCHLIST
 
 #: The ranking day and size the exploratory notebooks were written for.
@@ -161,7 +161,8 @@ def preview_report(spark: SparkSession, source_dir: str, n: int = 100) -> DataFr
 
 
 def profile_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profile(daily_rates(spark, source_dir))
+    # The profile needs only the refined rows' keys.
+    return profile(daily_key_rows(spark, source_dir))
 
 
 def top_market_cap_report(spark: SparkSession, source_dir: str, day: date = DEFAULT_DAY, k: int = DEFAULT_K) -> DataFrame:

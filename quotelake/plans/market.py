@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.columns import safe_ratio, scaled, utc_day
 from quotelake.operators.ranking import rank_within, ranking_order
 from quotelake.plans.eda import BILLION, daily_returns
-from quotelake.plans.refine import daily_rates, with_refined
+from quotelake.plans.refine import daily_key_rows, daily_rates, with_refined
 from quotelake.sources.tables import rate_entries
 
 LEADERBOARD_K = 10
@@ -168,7 +168,7 @@ def volume_shares_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def new_coins_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return new_coins(daily_rates(spark, source_dir))
+    return new_coins(daily_key_rows(spark, source_dir))
 
 
 def in_btc_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -51,6 +51,22 @@ def refine_entries(entries: DataFrame) -> DataFrame:
     )
 
 
+def daily_keys(entries: DataFrame) -> DataFrame:
+    """The (coin_name, date) keys of the refined rows, without choosing winners.
+
+    A refined row exists for every coin and UTC day with at least one entry
+    carrying a timestamp, so reports that only need which coins were quoted on
+    which days read two columns and run a narrow hash aggregate instead of the
+    full refinement.
+    """
+    valid = entries.where(F.col("timestamp").isNotNull())
+    return valid.select(F.col("name").alias("coin_name"), utc_day("timestamp").alias("date")).distinct()
+
+
+def daily_key_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return daily_keys(rate_entries(spark, source_dir))
+
+
 def entries_between(entries: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """Entries whose payload instant falls on a UTC day in ``[start, end]``.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import relative_change, safe_ratio
 from quotelake.operators.series import coin_window
-from quotelake.plans.refine import daily_rates, with_refined
+from quotelake.plans.refine import daily_key_rows, daily_rates, with_refined
 
 SPIKE_LOOKBACK = 30
 SPIKE_MIN_HISTORY = 10
@@ -141,11 +141,11 @@ def volume_spikes(
 
 
 def coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return coverage(daily_rates(spark, source_dir))
+    return coverage(daily_key_rows(spark, source_dir))
 
 
 def gaps_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gaps(daily_rates(spark, source_dir))
+    return gaps(daily_key_rows(spark, source_dir))
 
 
 def weekly_bars_report(spark: SparkSession, source_dir: str) -> DataFrame:
