@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.session import work_dir
+from quotelake.session import stable, work_dir
 
 
 class Lake:
@@ -118,4 +118,4 @@ class Lake:
 
         Needed before a job overwrites files it also reads from.
         """
-        return df.checkpoint(eager=True)
+        return stable(df)

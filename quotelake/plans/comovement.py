@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quotelake.plans.eda import daily_returns
 from quotelake.plans.refine import daily_rates
+from quotelake.session import stable
 
 MIN_DAYS = 30
 THRESHOLD = 0.9
@@ -104,13 +105,13 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_PROPAGATION_ROU
         edges.select(F.col("coin_b").alias("src"), F.col("coin_a").alias("dst"))
     )
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
+    labels = stable(labels)
     for _ in range(max_rounds):
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
         )
         updated = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        updated = updated.checkpoint(eager=True)
+        updated = stable(updated)
         changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(
             F.col("label") != F.col("_old")
         ).limit(1).count()
@@ -122,9 +123,9 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_PROPAGATION_ROU
 
 def correlated_groups(returns: DataFrame, threshold: float = THRESHOLD, min_days: int = MIN_DAYS) -> DataFrame:
     valid = returns.where(F.col("perc_diff").isNotNull())
-    valid = valid.checkpoint(eager=True)
+    valid = stable(valid)
     links = verified_links(valid, candidate_pairs(valid, threshold, min_days), threshold, min_days)
-    labels = connected_components(links.checkpoint(eager=True))
+    labels = stable(connected_components(links))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("coin_name"), F.col("label").alias("group_id"), "group_size"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import safe_ratio, scaled, utc_day
-from quotelake.operators.ranking import rank_within, ranking_order
+from quotelake.operators.ranking import ntile_from_rank, rank_by_sort, rank_within
 from quotelake.plans.eda import BILLION, daily_returns
 from quotelake.plans.refine import daily_key_rows, daily_rates, with_refined
 from quotelake.sources.tables import rate_entries
@@ -31,8 +31,13 @@ def leaderboards(df: DataFrame, k: int = LEADERBOARD_K) -> DataFrame:
 
 
 def rank_changes(df: DataFrame) -> DataFrame:
-    """Each coin's daily cap rank and the places gained since its previous ranked day."""
-    ranked = rank_within(df.where(F.col("market_cap").isNotNull()), ["date"], "market_cap")
+    """Each coin's daily cap rank and the places gained since its previous ranked day.
+
+    Full daily ranks come from a global sort (see ``rank_by_sort``), so a day
+    with many coins is spread over many tasks.
+    """
+    rows = df.where(F.col("market_cap").isNotNull()).select("date", "coin_name", "market_cap")
+    ranked = rank_by_sort(rows, "date", "market_cap")
     prev = F.lag("rank", 1).over(Window.partitionBy("coin_name").orderBy("date"))
     return ranked.select("date", "coin_name", "rank", prev.alias("prev_rank")).withColumn(
         "rank_change", (F.col("prev_rank") - F.col("rank")).cast("int")
@@ -58,9 +63,16 @@ def leaderboard_membership(boards: DataFrame) -> DataFrame:
 
 
 def cap_deciles(df: DataFrame) -> DataFrame:
-    """Ten market-cap tiers per day (tier 1 the largest), summarised."""
-    w = Window.partitionBy("date").orderBy(*ranking_order("market_cap"))
-    tiers = df.where(F.col("market_cap").isNotNull()).withColumn("decile", F.ntile(10).over(w))
+    """Ten market-cap tiers per day (tier 1 the largest), summarised.
+
+    Tiers follow ``ntile(10)`` over the day's cap order, computed from each
+    row's place (a global sort) and the day's row count (an aggregate joined
+    back; one row per day), so no task has to hold a whole day.
+    """
+    rows = df.where(F.col("market_cap").isNotNull()).select("date", "coin_name", "market_cap")
+    counts = rows.groupBy("date").agg(F.count(F.lit(1)).alias("_count"))
+    ranked = rank_by_sort(rows, "date", "market_cap").join(counts, "date")
+    tiers = ranked.withColumn("decile", ntile_from_rank("rank", "_count", 10))
     return tiers.groupBy("date", "decile").agg(
         F.count(F.lit(1)).alias("coins"),
         F.sum("market_cap").alias("total_cap"),

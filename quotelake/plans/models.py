@@ -19,6 +19,7 @@ from quotelake.functions.columns import relative_change
 from quotelake.operators.series import coin_window
 from quotelake.plans.eda import daily_returns
 from quotelake.plans.refine import daily_rates
+from quotelake.session import stable
 
 CLUSTERS = 8
 MIN_RETURNS = 10
@@ -50,7 +51,7 @@ def shape_vectors(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFra
 
 def return_clusters(returns: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
     """k-means clusters of coins by return shape: coin_name, cluster, observations, distance."""
-    vectors = shape_vectors(returns).checkpoint(eager=True)
+    vectors = stable(shape_vectors(returns))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=50).fit(vectors)
     centres = model.clusterCenters()
     scored = model.transform(vectors)
@@ -100,7 +101,7 @@ def direction_model(refined: DataFrame, holdout_days: int = 14):
     before the last ``holdout_days`` days and measured on those, then refitted
     on every labelled day to score the latest days.
     """
-    feats = direction_features(refined).checkpoint(eager=True)
+    feats = stable(direction_features(refined))
     labelled = feats.where(F.col("label").isNotNull())
     last_day = labelled.agg(F.max("date")).first()[0]
     accuracy = None

@@ -51,3 +51,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/quotelake-work/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stable(df):
+    """Materialise ``df`` with a reliable checkpoint, cutting its lineage.
+
+    The checkpoint folder is the session's shared ``spark.checkpoint.dir``
+    (resolved as in :func:`checkpoint_root`), so lost executors do not lose it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

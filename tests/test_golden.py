@@ -108,3 +108,33 @@ def test_plans_push_down_and_avoid_python(spark):
     refined = _plan(refine.daily_rates(spark, src))
     assert "partial_max" in refined and "Python" not in refined
     assert "Python" not in _plan(eda.all_returns_report(spark, src))
+
+
+def test_rank_by_sort_matches_a_per_group_window(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from quotelake.operators.ranking import ntile_from_rank, rank_by_sort, ranking_order
+
+    rnd = random.Random(5)
+    # Made-up rows: one group holds most rows, values repeat so ties fall back to the name.
+    rows = [("hot" if i % 4 else f"g{i % 7}", f"c{i:05d}", float(rnd.randint(0, 50)) if i % 9 else None)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "date string, coin_name string, market_cap double")
+    old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                          "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "16")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        counts = df.groupBy("date").agg(F.count(F.lit(1)).alias("n"))
+        got = rank_by_sort(df, "date", "market_cap").join(counts, "date").select(
+            "date", "coin_name", "rank", ntile_from_rank("rank", "n", 10).alias("tile"))
+        got_rows = spark_rows(got)
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    w = Window.partitionBy("date").orderBy(*ranking_order("market_cap"))
+    want = df.select("date", "coin_name", F.row_number().over(w).alias("rank"), F.ntile(10).over(w).alias("tile"))
+    assert_same_rows(got_rows, spark_rows(want), key=[0, 1])
