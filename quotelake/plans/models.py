@@ -52,7 +52,7 @@ def shape_vectors(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFra
 def return_clusters(returns: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
     """k-means clusters of coins by return shape: coin_name, cluster, observations, distance."""
     vectors = stable(shape_vectors(returns))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=50).fit(vectors)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=20).fit(vectors)
     centres = model.clusterCenters()
     scored = model.transform(vectors)
     spark = returns.sparkSession
@@ -89,7 +89,7 @@ def direction_features(refined: DataFrame) -> DataFrame:
 
 def _fit(train: DataFrame):
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01,
                             standardization=True)
     return assembler, lr.fit(assembler.transform(train))
 
