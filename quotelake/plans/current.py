@@ -19,7 +19,7 @@ from quotelake.functions.columns import utc_day
 from quotelake.lake import Lake
 from quotelake.operators.winners import latest_per_key
 from quotelake.plans.ingest import ingest_rates
-from quotelake.plans.refine import ENTRY_ORDER, REFINED_TABLE, refine_entries, with_refined
+from quotelake.plans.refine import ENTRY_ORDER, REFINED_TABLE, refine_entries
 from quotelake.schemas import QUOTE_FIELDS, REFINED, REFINED_COLUMNS, REFINED_MEASURES
 from quotelake.sources.tables import rate_entries, rate_responses
 
@@ -159,5 +159,3 @@ def end_to_end_job(spark: SparkSession, source_dir: str, day: date = END_TO_END_
     lake = Lake.scratch(spark, "daily-run")
     return run_day(lake, rate_responses(spark, source_dir), day)
 
-
-__all__ = ["merge_latest", "run_day", "upsert_job", "end_to_end_job", "with_refined"]
