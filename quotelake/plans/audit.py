@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import safe_ratio, seconds_between, utc_day, utc_hour, utc_midnight
 from quotelake.operators.winners import earliest_per_key, latest_per_key
-from quotelake.plans.refine import ENTRY_ORDER, daily_rates, with_refined
-from quotelake.schemas import QUOTE_FIELDS
+from quotelake.plans.refine import ENTRY_ORDER, daily_keys, daily_rates, with_refined
+from quotelake.schemas import QUOTE_FIELDS, WATCHLIST
 from quotelake.sources.tables import rate_entries
 
 STALE_SECONDS = 120.0
@@ -194,9 +194,27 @@ def payload_day_shifts(entries: DataFrame) -> DataFrame:
     return shifted.groupBy("requested_day", "payload_day").agg(F.count(F.lit(1)).alias("responses"))
 
 
+def watchlist_gaps(keys: DataFrame, coins: list[str] | None = None) -> DataFrame:
+    """Watched coins without a refined row on a day on which other coins have one.
+
+    The watched-coin returns skip such days silently (a return spans the gap),
+    so these are the days to backfill first.  Each quoted day is paired with
+    the short literal watchlist by exploding it, then refined keys are removed
+    with an anti join.
+    """
+    watched = F.array(*[F.lit(c) for c in (coins or WATCHLIST)])
+    days = keys.select("date").distinct()
+    expected = days.select("date", F.explode(watched).alias("coin_name"))
+    return expected.join(keys.select("date", "coin_name"), ["date", "coin_name"], "left_anti")
+
+
 # Reports over the landed entries of a lake folder.
 
 
+def watchlist_gaps_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return watchlist_gaps(daily_keys(rate_entries(spark, source_dir)))
+
+
 def close_sources_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return close_sources(rate_entries(spark, source_dir))
 
@@ -307,3 +325,9 @@ FROM (SELECT response_id, max(requested_day) AS requested_day,
       FROM rate_entries WHERE requested_day IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY response_id)
 WHERE payload_day <> requested_day
 GROUP BY requested_day, payload_day"""
+
+WATCHLIST_GAPS_SQL = with_refined("""
+SELECT days.date, w.coin_name
+FROM (SELECT DISTINCT date FROM d) days
+CROSS JOIN (VALUES """ + ", ".join(f"('{c}')" for c in WATCHLIST) + """) AS w(coin_name)
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.date = days.date AND d.coin_name = w.coin_name)""")
