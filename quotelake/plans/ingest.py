@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from quotelake.functions.columns import utc_day
 from quotelake.lake import Lake
 from quotelake.operators.winners import latest_per_key
-from quotelake.schemas import COIN_LIST_PAYLOAD, QUOTE_FIELDS, RATES_PAYLOAD, RAW_RATES
+from quotelake.schemas import QUOTE_FIELDS, RATES_PAYLOAD, RAW_RATES
 from quotelake.sources.responses import inspect_response
 from quotelake.sources.tables import list_responses, rate_responses
 
