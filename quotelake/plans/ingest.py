@@ -171,9 +171,7 @@ def unnest_rates(documents: DataFrame) -> DataFrame:
         F.map_entries("_doc.rates"), lambda e, i: F.struct(e["key"].alias("name"), i.alias("pos"), e["value"].alias("q"))
     )
     ordered = F.array_sort(entries)
-    last = F.filter(
-        ordered, lambda e, i: (i + 1 == F.size(ordered)) | (ordered[i + 1]["name"] != e["name"])
-    )
+    last = F.filter(ordered, lambda e, i: ~F.coalesce(F.get(ordered, i + 1)["name"] == e["name"], F.lit(False)))
     rows = parsed.select(
         "response_id",
         F.col("_doc.timestamp").alias("timestamp"),
