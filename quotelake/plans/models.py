@@ -52,6 +52,11 @@ def shape_vectors(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFra
 def return_clusters(returns: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
     """k-means clusters of coins by return shape: coin_name, cluster, observations, distance."""
     vectors = stable(shape_vectors(returns))
+    n = vectors.count()
+    if min(k, n) < 2:
+        # Too few coins to split: all in cluster 0, at distance 0 from it.
+        return vectors.select("coin_name", F.lit(0).alias("cluster"), "observations", F.lit(0.0).alias("distance"))
+    k = min(k, n)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=20).fit(vectors)
     centres = model.clusterCenters()
     scored = model.transform(vectors)
@@ -112,6 +117,9 @@ def direction_model(refined: DataFrame, holdout_days: int = 14):
             assembler, model = _fit(train)
             pred = model.transform(assembler.transform(test))
             accuracy = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    if last_day is None:
+        empty = refined.sparkSession.createDataFrame([], "coin_name string, date date, prob_up double, predicted_up boolean")
+        return empty, None
     assembler, model = _fit(labelled)
     latest = model.transform(assembler.transform(feats.where(F.col("is_latest"))))
     scores = latest.select(
