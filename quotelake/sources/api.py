@@ -66,16 +66,22 @@ class _Replay:
     def __init__(self, path: str):
         import pyarrow.parquet as pq
 
-        table = pq.read_table(path, columns=["endpoint", "requested_day", "symbols", "requested_at", "http_status", "body"])
+        names = pq.read_schema(path).names
+        if "endpoint" in names:
+            table = pq.read_table(path, columns=["endpoint", "requested_day", "symbols", "requested_at", "http_status", "body"])
+        else:
+            # Coin-list pages: one unit per call of the list endpoint.
+            table = pq.read_table(path, columns=["requested_at", "http_status", "body"])
         self.latest = {}
         for row in table.to_pylist():
-            day = row["requested_day"] if row["endpoint"] == "historical" else None
-            key = (row["endpoint"], day, row["symbols"])
+            endpoint = row.get("endpoint", "list")
+            day = row.get("requested_day") if endpoint == "historical" else None
+            key = (endpoint, day, row.get("symbols") or "")
             if key not in self.latest or row["requested_at"] > self.latest[key]["requested_at"]:
                 self.latest[key] = row
 
     def __call__(self, endpoint, day, symbols):
-        row = self.latest.get((endpoint, day, symbols))
+        row = self.latest.get((endpoint, day, symbols or ""))
         return (404, None) if row is None else (row["http_status"], row["body"])
 
 

@@ -56,3 +56,51 @@ def test_landing_files_round_trip(spark, tmp_path):
     assert back.where(F.col("landing_day") == F.lit(first_day)).count() == docs.where(
         F.col("landing_day") == F.lit(first_day)).count()
     assert isinstance(first_day, dt.date)
+
+
+def test_http_call_retries_rate_limits_then_returns_the_body(monkeypatch):
+    import io
+    import urllib.error
+    import urllib.request
+
+    calls = []
+
+    class Reply(io.BytesIO):
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(url, timeout):
+        calls.append(url)
+        if len(calls) == 1:
+            raise urllib.error.HTTPError(url, 429, "Too Many Requests", {}, io.BytesIO(b'{"success":false}'))
+        return Reply(b'{"success":true}')
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    # The URL and key are made up for the test; no request leaves the process.
+    assert api.http_call("http://rates.invalid/2023-03-01?access_key=made-up", 1.0, 2, 0.0) == (200, '{"success":true}')
+    assert len(calls) == 2
+
+
+def test_http_call_does_not_retry_client_errors(monkeypatch):
+    import io
+    import urllib.error
+    import urllib.request
+
+    def fake_urlopen(url, timeout):
+        raise urllib.error.HTTPError(url, 401, "Unauthorized", {}, io.BytesIO(b'{"success":false}'))
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    assert api.http_call("http://rates.invalid/list", 1.0, 3, 0.0) == (401, '{"success":false}')
+
+
+def test_replayed_coin_list_call(spark):
+    path = table_path(data_dir("sf0.01"), "list_responses")
+    latest = duckdb.connect().execute(
+        f"SELECT arg_max(http_status, requested_at), arg_max(body, requested_at) FROM read_parquet('{path}')").fetchone()
+    rows = api.read_coin_list_api(spark, transport="replay", replay_path=path).collect()
+    assert [(r.endpoint, r.http_status, r.body) for r in rows] == [("list", latest[0], latest[1])]
