@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,7 +39,22 @@ class Lake:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+        """Whether the table has been written, in this session or by an earlier run.
+
+        A folder written by an earlier application is attached to this
+        session's catalog (schema and day partitions are discovered from the
+        files), so merges see what earlier runs stored.
+        """
+        if self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            return True
+        try:
+            found = self.spark.read.parquet(self.path(name))
+        except AnalysisException:
+            return False
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING parquet LOCATION '{self.path(name)}'")
+        partitioned = bool(self.spark.sql(f"DESCRIBE TABLE {self.qualified(name)}").where("col_name = '# Partition Information'").count())
+        self.sync(name, partitioned=partitioned)
+        return len(found.columns) > 0
 
     def register(self, name: str, schema: T.StructType, partition_by: str | None = "DT_PARTITION") -> None:
         """Create the external table over its folder if it is not there yet."""

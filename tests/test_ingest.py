@@ -188,3 +188,20 @@ def test_attempts_and_extra_fields(spark, scale):
                 counts[("entry", k)] = counts.get(("entry", k), 0) + 1
     expected = [(lvl, f, n) for (lvl, f), n in counts.items()]
     assert_same_rows(spark_rows(ingest.extra_fields_report(spark, data_dir(scale))), expected, key=[0, 1])
+
+
+def test_separate_runs_over_one_lake_root_merge_with_stored_data(spark):
+    src = data_dir("sf0.01")
+    responses = rate_responses(spark, src)
+    root = Lake.scratch(spark, "runs").root
+    whole = Lake.scratch(spark, "one-run")
+    ingest.ingest_rates(whole, responses, dt.date(2023, 3, 1), dt.date(2023, 3, 6))
+    for i in range(6):
+        day = dt.date(2023, 3, 1) + dt.timedelta(days=i)
+        # A new Lake over the same root, as a separate daily application would open it.
+        ingest.ingest_rates(Lake(spark, root), responses, day, day)
+    later = Lake(spark, root)
+    assert later.exists("raw_rates") and later.exists("landing_rates")
+    assert_same_rows(spark_rows(later.table("raw_rates")), spark_rows(whole.table("raw_rates")), key=[0, 1])
+    assert later.table("landing_rates").count() == whole.table("landing_rates").count()
+    assert not later.exists("no_such_table")
