@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.columns import safe_ratio, seconds_between, utc_day, utc_hour, utc_midnight
 from quotelake.operators.winners import latest_per_key
 from quotelake.plans.refine import ENTRY_ORDER, daily_keys, daily_rates, with_refined
-from quotelake.schemas import QUOTE_FIELDS, WATCHLIST
+from quotelake.schemas import QUOTE_FIELDS, REFINED_MEASURES, WATCHLIST
 from quotelake.sources.tables import rate_entries
 
 STALE_SECONDS = 120.0
@@ -241,7 +241,7 @@ def case_collisions_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_checks_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality_checks(daily_rates(spark, source_dir))
+    return quality_checks(daily_rates(spark, source_dir, columns=[m for m, _ in REFINED_MEASURES]))
 
 
 def poll_staleness_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -249,7 +249,7 @@ def poll_staleness_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def live_vs_close_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return live_vs_close(daily_rates(spark, source_dir), rate_entries(spark, source_dir))
+    return live_vs_close(daily_rates(spark, source_dir, columns=["exchange_rate"]), rate_entries(spark, source_dir))
 
 
 # Reference SQL (DuckDB) over the ``rate_entries`` view.

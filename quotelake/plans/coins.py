@@ -159,7 +159,8 @@ def unmatched_coins_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def with_coin_names_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return with_coin_names(daily_rates(spark, source_dir), coin_snapshots(spark, source_dir))
+    refined = daily_rates(spark, source_dir, columns=["exchange_rate", "market_cap"])
+    return with_coin_names(refined, coin_snapshots(spark, source_dir))
 
 
 # Reference SQL (DuckDB) over the ``coin_snapshots`` and ``rate_entries`` views.

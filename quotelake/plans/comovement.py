@@ -133,4 +133,4 @@ def correlated_groups(returns: DataFrame, threshold: float = THRESHOLD, min_days
 
 
 def correlated_groups_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return correlated_groups(daily_returns(daily_rates(spark, source_dir)))
+    return correlated_groups(daily_returns(daily_rates(spark, source_dir, columns=["exchange_rate"])))

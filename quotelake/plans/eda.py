@@ -166,39 +166,40 @@ def profile_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_market_cap_report(spark: SparkSession, source_dir: str, day: date = DEFAULT_DAY, k: int = DEFAULT_K) -> DataFrame:
-    return top_market_cap(daily_rates(spark, source_dir, day, day), day, k)
+    return top_market_cap(daily_rates(spark, source_dir, day, day, ["market_cap"]), day, k)
 
 
 def top_supply_report(spark: SparkSession, source_dir: str, day: date = DEFAULT_DAY, k: int = DEFAULT_K) -> DataFrame:
-    return top_supply(daily_rates(spark, source_dir, day, day), day, k)
+    return top_supply(daily_rates(spark, source_dir, day, day, ["supply_ammount"]), day, k)
 
 
 def top_volume_report(spark: SparkSession, source_dir: str, day: date = DEFAULT_DAY, k: int = DEFAULT_K) -> DataFrame:
-    return top_volume(daily_rates(spark, source_dir, day, day), day, k)
+    return top_volume(daily_rates(spark, source_dir, day, day, ["volume_exchanged"]), day, k)
 
 
 def top_price_report(spark: SparkSession, source_dir: str, day: date = DEFAULT_DAY, k: int = DEFAULT_K) -> DataFrame:
-    return top_price(daily_rates(spark, source_dir, day, day), day, k)
+    return top_price(daily_rates(spark, source_dir, day, day, ["exchange_rate"]), day, k)
 
 
 def top_coins_report(spark: SparkSession, source_dir: str, day: date = DEFAULT_DAY, k: int = DEFAULT_K) -> DataFrame:
-    return top_coins(daily_rates(spark, source_dir, day, day), day, k)
+    return top_coins(daily_rates(spark, source_dir, day, day, ["market_cap"]), day, k)
 
 
-def _series_report(spark, source_dir, day, k, fn):
+def _series_report(spark, source_dir, day, k, fn, columns):
     # The leaders come from a one-day refinement, the history from all days.
-    leaders = top_coins(daily_rates(spark, source_dir, day, day), day, k)
-    return fn(restrict_to(daily_rates(spark, source_dir), leaders))
+    leaders = top_coins(daily_rates(spark, source_dir, day, day, ["market_cap"]), day, k)
+    return fn(restrict_to(daily_rates(spark, source_dir, columns=columns), leaders))
 
 
 def price_series_report(spark: SparkSession, source_dir: str, day: date = DEFAULT_DAY, k: int = DEFAULT_K) -> DataFrame:
-    return _series_report(spark, source_dir, day, k, lambda d: d.select("date", "coin_name", "exchange_rate"))
+    return _series_report(spark, source_dir, day, k, lambda d: d.select("date", "coin_name", "exchange_rate"),
+                          ["exchange_rate"])
 
 
 def market_cap_series_report(spark: SparkSession, source_dir: str, day: date = DEFAULT_DAY, k: int = DEFAULT_K) -> DataFrame:
     return _series_report(
         spark, source_dir, day, k,
-        lambda d: d.select("date", "coin_name", scaled("market_cap", BILLION).alias("market_cap")),
+        lambda d: d.select("date", "coin_name", scaled("market_cap", BILLION).alias("market_cap")), ["market_cap"],
     )
 
 
@@ -206,6 +207,7 @@ def supply_series_report(spark: SparkSession, source_dir: str, day: date = DEFAU
     return _series_report(
         spark, source_dir, day, k,
         lambda d: d.select("date", "coin_name", scaled("supply_ammount", BILLION).alias("supply_ammount")),
+        ["supply_ammount"],
     )
 
 
@@ -213,6 +215,7 @@ def volume_series_report(spark: SparkSession, source_dir: str, day: date = DEFAU
     return _series_report(
         spark, source_dir, day, k,
         lambda d: d.select("date", "coin_name", scaled("volume_exchanged", BILLION).alias("volume_exchanged")),
+        ["volume_exchanged"],
     )
 
 
@@ -220,19 +223,22 @@ def spread_series_report(spark: SparkSession, source_dir: str, day: date = DEFAU
     return _series_report(
         spark, source_dir, day, k,
         lambda d: d.select("date", "coin_name", spread("highest_rate", "lowest_rate").alias("spread")),
+        ["highest_rate", "lowest_rate"],
     )
 
 
 def leaders_history_report(spark: SparkSession, source_dir: str, day: date = DEFAULT_DAY, k: int = DEFAULT_K) -> DataFrame:
-    return _series_report(spark, source_dir, day, k, leader_measures)
+    return _series_report(spark, source_dir, day, k, leader_measures,
+                          ["exchange_rate", "market_cap", "supply_ammount", "volume_exchanged", "highest_rate",
+                           "lowest_rate"])
 
 
 def watchlist_returns_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return daily_returns(daily_rates(spark, source_dir), WATCHLIST)
+    return daily_returns(daily_rates(spark, source_dir, columns=["exchange_rate"]), WATCHLIST)
 
 
 def all_returns_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return daily_returns(daily_rates(spark, source_dir))
+    return daily_returns(daily_rates(spark, source_dir, columns=["exchange_rate"]))
 
 
 # Reference SQL (DuckDB) of the reports, over ``d`` = the refined rows.

@@ -148,35 +148,35 @@ def approx_return_quantiles(returns: DataFrame, accuracy: int = 10_000) -> DataF
 
 
 def leaderboards_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return leaderboards(daily_rates(spark, source_dir))
+    return leaderboards(daily_rates(spark, source_dir, columns=["market_cap"]))
 
 
 def rank_changes_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rank_changes(daily_rates(spark, source_dir))
+    return rank_changes(daily_rates(spark, source_dir, columns=["market_cap"]))
 
 
 def movers_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return movers(daily_returns(daily_rates(spark, source_dir)))
+    return movers(daily_returns(daily_rates(spark, source_dir, columns=["exchange_rate"])))
 
 
 def leaderboard_membership_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return leaderboard_membership(leaderboards(daily_rates(spark, source_dir)))
+    return leaderboard_membership(leaderboards(daily_rates(spark, source_dir, columns=["market_cap"])))
 
 
 def cap_deciles_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cap_deciles(daily_rates(spark, source_dir))
+    return cap_deciles(daily_rates(spark, source_dir, columns=["market_cap"]))
 
 
 def market_totals_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return market_totals(daily_rates(spark, source_dir))
+    return market_totals(daily_rates(spark, source_dir, columns=["market_cap", "volume_exchanged"]))
 
 
 def btc_dominance_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return btc_dominance(daily_rates(spark, source_dir))
+    return btc_dominance(daily_rates(spark, source_dir, columns=["market_cap"]))
 
 
 def volume_shares_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return volume_shares(daily_rates(spark, source_dir))
+    return volume_shares(daily_rates(spark, source_dir, columns=["volume_exchanged"]))
 
 
 def new_coins_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -184,7 +184,7 @@ def new_coins_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def in_btc_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return in_btc(daily_rates(spark, source_dir))
+    return in_btc(daily_rates(spark, source_dir, columns=["exchange_rate"]))
 
 
 def approx_distinct_coins_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -192,7 +192,7 @@ def approx_distinct_coins_report(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def approx_return_quantiles_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_return_quantiles(daily_returns(daily_rates(spark, source_dir)))
+    return approx_return_quantiles(daily_returns(daily_rates(spark, source_dir, columns=["exchange_rate"])))
 
 
 # Reference SQL (DuckDB) over ``d`` = the refined rows.

@@ -132,9 +132,9 @@ def direction_model(refined: DataFrame, holdout_days: int = 14):
 
 
 def return_clusters_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return return_clusters(daily_returns(daily_rates(spark, source_dir)))
+    return return_clusters(daily_returns(daily_rates(spark, source_dir, columns=["exchange_rate"])))
 
 
 def direction_model_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    scores, _ = direction_model(daily_rates(spark, source_dir))
+    scores, _ = direction_model(daily_rates(spark, source_dir, columns=["exchange_rate", "volume_exchanged"]))
     return scores

@@ -32,23 +32,37 @@ def entry_order():
     return [(name, F.col(name)) for name in ENTRY_ORDER]
 
 
-def refine_entries(entries: DataFrame) -> DataFrame:
-    """The refined daily rows of landed entries (columns of :data:`REFINED_COLUMNS`)."""
+KEY_COLUMNS = ("coin_name", "date", "DT_PARTITION")
+
+
+def refine_entries(entries: DataFrame, columns=None) -> DataFrame:
+    """The refined daily rows of landed entries (columns of :data:`REFINED_COLUMNS`).
+
+    ``columns`` narrows the output to the keys plus the named columns.  Only
+    those measures ride in the winner struct, so the Parquet scan reads just
+    those fields of ``rates``: Catalyst cannot prune fields from inside the
+    aggregate by itself.
+    """
+    wanted = set(REFINED_COLUMNS if columns is None else columns) | set(KEY_COLUMNS)
+    out = [c for c in REFINED_COLUMNS if c in wanted]
+    payload = [("target", F.col("target"))] if "currency" in wanted else []
+    payload += [(name, F.col(f"rates.{field}")) for name, field in REFINED_MEASURES if name in wanted]
     valid = entries.where(F.col("timestamp").isNotNull())
     best = latest_per_key(
         valid,
         keys=[F.col("name").alias("coin_name"), utc_day("timestamp").alias("date")],
         order=entry_order(),
-        payload=[("target", F.col("target")), ("rates", F.col("rates"))],
-    )
-    return best.select(
-        "coin_name",
-        F.col("_w.timestamp").alias("timestamp_data_collected"),
-        F.col("_w.target").alias("currency"),
-        "date",
-        *[F.col(f"_w.rates.{field}").alias(name) for name, field in REFINED_MEASURES],
-        F.col("date").alias("DT_PARTITION"),
+        payload=payload,
     )
+    exprs = {
+        "coin_name": F.col("coin_name"),
+        "timestamp_data_collected": F.col("_w.timestamp").alias("timestamp_data_collected"),
+        "currency": F.col("_w.target").alias("currency"),
+        "date": F.col("date"),
+        "DT_PARTITION": F.col("date").alias("DT_PARTITION"),
+    }
+    exprs.update({name: F.col(f"_w.{name}").alias(name) for name, _ in REFINED_MEASURES})
+    return best.select(*[exprs[c] for c in out])
 
 
 def daily_keys(entries: DataFrame) -> DataFrame:
@@ -83,15 +97,16 @@ def entries_between(entries: DataFrame, start: date | None = None, end: date | N
     return entries
 
 
-def daily_rates(spark: SparkSession, source_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+def daily_rates(spark: SparkSession, source_dir: str, start: date | None = None, end: date | None = None,
+                columns=None) -> DataFrame:
     """Refined daily rows computed from ``rate_entries`` of a lake folder.
 
     With ``start``/``end`` only those UTC days are refined; a day's rows are the
     same as in the full refinement because a (coin, day) group only ever holds
-    entries of that day.
+    entries of that day.  ``columns`` keeps only the keys and those columns.
     """
     entries = entries_between(rate_entries(spark, source_dir), start, end)
-    return refine_entries(entries).select(*REFINED_COLUMNS)
+    return refine_entries(entries, columns)
 
 
 #: Reference SQL (DuckDB) for the refined daily rows over a ``rate_entries``

@@ -149,27 +149,27 @@ def gaps_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weekly_bars_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return weekly_bars(daily_rates(spark, source_dir))
+    return weekly_bars(daily_rates(spark, source_dir, columns=["exchange_rate", "highest_rate", "lowest_rate"]))
 
 
 def monthly_returns_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monthly_returns(daily_rates(spark, source_dir))
+    return monthly_returns(daily_rates(spark, source_dir, columns=["exchange_rate"]))
 
 
 def calendar_filled_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return calendar_filled(daily_rates(spark, source_dir))
+    return calendar_filled(daily_rates(spark, source_dir, columns=["exchange_rate"]))
 
 
 def moving_average_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return moving_average(daily_rates(spark, source_dir))
+    return moving_average(daily_rates(spark, source_dir, columns=["exchange_rate"]))
 
 
 def supply_changes_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return supply_changes(daily_rates(spark, source_dir))
+    return supply_changes(daily_rates(spark, source_dir, columns=["supply_ammount"]))
 
 
 def volume_spikes_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return volume_spikes(daily_rates(spark, source_dir))
+    return volume_spikes(daily_rates(spark, source_dir, columns=["volume_exchanged"]))
 
 
 # Reference SQL (DuckDB) over ``d`` = the refined rows.

@@ -64,13 +64,14 @@ def watchlist_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def leaders_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every refined row of the coins that lead by market cap on one day (broadcast semi join)."""
-    leaders = eda.top_coins(daily_rates(spark, source_dir, eda.DEFAULT_DAY, eda.DEFAULT_DAY))
+    leaders = eda.top_coins(daily_rates(spark, source_dir, eda.DEFAULT_DAY, eda.DEFAULT_DAY, ["market_cap"]))
     return restrict_to(daily_rates(spark, source_dir), leaders)
 
 
 def open_close(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each coin's previous observed rate (open) next to its rate (close), every day."""
-    rows = daily_rates(spark, source_dir).select("date", "coin_name", F.col("exchange_rate").alias("close"))
+    rows = daily_rates(spark, source_dir, columns=["exchange_rate"]).select(
+        "date", "coin_name", F.col("exchange_rate").alias("close"))
     return with_previous(rows, "close", "open").select("date", "coin_name", "open", "close")
 
 
