@@ -52,7 +52,8 @@ class Lake:
         except AnalysisException:
             return False
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING parquet LOCATION '{self.path(name)}'")
-        partitioned = bool(self.spark.sql(f"DESCRIBE TABLE {self.qualified(name)}").where("col_name = '# Partition Information'").count())
+        described = self.spark.sql(f"DESCRIBE TABLE {self.qualified(name)}")
+        partitioned = bool(described.where("col_name = '# Partition Information'").count())
         self.sync(name, partitioned=partitioned)
         return len(found.columns) > 0
 

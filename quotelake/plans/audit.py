@@ -274,7 +274,8 @@ FROM k GROUP BY name, requested_day HAVING count(*) > 1"""
 
 DUPLICATE_ENTRIES_SQL = """
 SELECT response_id, name, count(DISTINCT pos) AS entries,
-       count(DISTINCT (rates.rate, rates.high, rates.low, rates.vol, rates.cap, rates.sup, rates.change, rates.change_pct)) > 1 AS values_differ,
+       count(DISTINCT (rates.rate, rates.high, rates.low, rates.vol, rates.cap, rates.sup,
+                       rates.change, rates.change_pct)) > 1 AS values_differ,
        max(pos) AS kept_pos
 FROM (SELECT DISTINCT * FROM rate_entries)
 GROUP BY response_id, name HAVING count(DISTINCT pos) > 1"""

@@ -112,7 +112,8 @@ def upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 LATEST_QUOTES_SQL = """
-SELECT coin_name, timezone('UTC', "timestamp") AS timestamp_data_collected, CAST(timezone('UTC', "timestamp") AS DATE) AS as_of_date,
+SELECT coin_name, timezone('UTC', "timestamp") AS timestamp_data_collected,
+       CAST(timezone('UTC', "timestamp") AS DATE) AS as_of_date,
        rates.rate AS exchange_rate, rates.high AS highest_rate, rates.low AS lowest_rate,
        rates.vol AS volume_exchanged, rates.cap AS market_cap, rates.sup AS supply_ammount
 FROM (SELECT e.*, e.name AS coin_name,

@@ -214,7 +214,8 @@ MOVERS_SQL = with_refined(f"""
           (exchange_rate - lag(exchange_rate) OVER w) / nullif(lag(exchange_rate) OVER w, 0e0) AS perc_diff
         FROM d WINDOW w AS (PARTITION BY coin_name ORDER BY date))
 SELECT date, side, rank, coin_name, perc_diff FROM (
-  SELECT date, 'gainer' AS side, CAST(row_number() OVER (PARTITION BY date ORDER BY perc_diff DESC, coin_name) AS INTEGER) AS rank,
+  SELECT date, 'gainer' AS side,
+         CAST(row_number() OVER (PARTITION BY date ORDER BY perc_diff DESC, coin_name) AS INTEGER) AS rank,
          coin_name, perc_diff FROM r WHERE perc_diff IS NOT NULL
   UNION ALL
   SELECT date, 'loser', CAST(row_number() OVER (PARTITION BY date ORDER BY perc_diff ASC, coin_name) AS INTEGER),

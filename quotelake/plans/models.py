@@ -118,7 +118,8 @@ def direction_model(refined: DataFrame, holdout_days: int = 14):
             pred = model.transform(assembler.transform(test))
             accuracy = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     if last_day is None:
-        empty = refined.sparkSession.createDataFrame([], "coin_name string, date date, prob_up double, predicted_up boolean")
+        schema = "coin_name string, date date, prob_up double, predicted_up boolean"
+        empty = refined.sparkSession.createDataFrame([], schema)
         return empty, None
     assembler, model = _fit(labelled)
     latest = model.transform(assembler.transform(feats.where(F.col("is_latest"))))

@@ -68,7 +68,8 @@ class _Replay:
 
         names = pq.read_schema(path).names
         if "endpoint" in names:
-            table = pq.read_table(path, columns=["endpoint", "requested_day", "symbols", "requested_at", "http_status", "body"])
+            columns = ["endpoint", "requested_day", "symbols", "requested_at", "http_status", "body"]
+            table = pq.read_table(path, columns=columns)
         else:
             # Coin-list pages: one unit per call of the list endpoint.
             table = pq.read_table(path, columns=["requested_at", "http_status", "body"])

@@ -89,7 +89,8 @@ def _landed(scale):
         if _reason(r, "rates") is not None:
             continue
         unit = (r["requested_day"], r["symbols"]) if r["endpoint"] == "historical" else ("live", r["response_id"])
-        if unit not in units or (r["requested_at"], r["response_id"]) > (units[unit]["requested_at"], units[unit]["response_id"]):
+        best = units.get(unit)
+        if best is None or (r["requested_at"], r["response_id"]) > (best["requested_at"], best["response_id"]):
             units[unit] = r
     return list(units.values())
 
