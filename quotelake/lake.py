@@ -67,15 +67,21 @@ class Lake:
             f"CREATE TABLE {self.qualified(name)} ({cols}) USING parquet{parts} LOCATION '{self.path(name)}'"
         )
 
-    def overwrite_partitions(self, df: DataFrame, name: str, partition_by: str = "DT_PARTITION") -> None:
+    def overwrite_partitions(
+        self, df: DataFrame, name: str, partition_by: str = "DT_PARTITION", sort_by: tuple = ()
+    ) -> None:
         """Replace exactly the partitions present in ``df``; other days stay as they were.
 
         ``rebalance`` lets adaptive execution split a large day over several
-        writers and merge small days, instead of one task per day.
+        writers and merge small days, instead of one task per day.  ``sort_by``
+        orders rows inside each file so Parquet row-group statistics on those
+        columns let filters skip data.
         """
+        out = df.hint("rebalance", partition_by)
+        if sort_by:
+            out = out.sortWithinPartitions(partition_by, *sort_by)
         (
-            df.hint("rebalance", partition_by)
-            .write.mode("overwrite")
+            out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_by)
             .parquet(self.path(name))
@@ -91,9 +97,11 @@ class Lake:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(self.qualified(name))
 
-    def write_partitions(self, df: DataFrame, name: str, schema: T.StructType, partition_by: str = "DT_PARTITION") -> None:
+    def write_partitions(
+        self, df: DataFrame, name: str, schema: T.StructType, partition_by: str = "DT_PARTITION", sort_by: tuple = ()
+    ) -> None:
         """Write, register and sync in one step."""
-        self.overwrite_partitions(df.select(*schema.fieldNames()), name, partition_by)
+        self.overwrite_partitions(df.select(*schema.fieldNames()), name, partition_by, sort_by)
         self.register(name, schema, partition_by)
         self.sync(name)
 

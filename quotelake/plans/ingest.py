@@ -217,7 +217,7 @@ def ingest_rates(
     pairs = landed.select("landing_day", "payload_day").where(F.col("payload_day").isin(payload_days))
     docs = lake.partitions("landing_rates", "landing_day", lake.days_of(pairs.select("landing_day")))
     docs = docs.where(F.col("payload_day").isin(payload_days))
-    lake.write_partitions(unnest_rates(docs), raw, RAW_RATES)
+    lake.write_partitions(unnest_rates(docs), raw, RAW_RATES, sort_by=("name",))
     return lake.table(raw)
 
 

@@ -151,7 +151,7 @@ def refine_into(lake, entries: DataFrame, start: date | None = None, end: date |
     from quotelake.schemas import REFINED
 
     rows = refine_entries(entries_between(entries, start, end))
-    lake.write_partitions(rows, REFINED_TABLE, REFINED)
+    lake.write_partitions(rows, REFINED_TABLE, REFINED, sort_by=("coin_name",))
     return lake.table(REFINED_TABLE)
 
 
