@@ -24,7 +24,7 @@ from quotelake.session import stable
 MIN_DAYS = 30
 THRESHOLD = 0.9
 SCREEN_SLACK = 1e-6
-BLOCK_SIZE = 256
+BLOCK_SIZE = 2048
 MAX_PROPAGATION_ROUNDS = 100
 
 CANDIDATES = "coin_a string, coin_b string"
@@ -34,11 +34,19 @@ def _screen(threshold: float, min_days: int):
     def screen(pdf: pd.DataFrame) -> pd.DataFrame:
         """Candidate pairs of one block pair (coins of block ``lo`` with those of ``hi``)."""
         lo_block, hi_block = pdf["_lo"].iloc[0], pdf["_hi"].iloc[0]
-        wide = pdf.pivot_table(index="_day", columns="coin_name", values="perc_diff", aggfunc="first")
-        a_cols = sorted(pdf.loc[pdf["_block"] == lo_block, "coin_name"].unique())
-        b_cols = sorted(pdf.loc[pdf["_block"] == hi_block, "coin_name"].unique())
-        x = wide.reindex(columns=a_cols).to_numpy(dtype=float)
-        y = wide.reindex(columns=b_cols).to_numpy(dtype=float)
+        days = sorted({d for ds in pdf["_days"] for d in ds})
+        col = {d: i for i, d in enumerate(days)}
+
+        def matrix(rows):
+            m = np.full((len(days), len(rows)), np.nan)
+            for j, (ds, vs) in enumerate(zip(rows["_days"], rows["_values"])):
+                m[[col[d] for d in ds], j] = vs
+            return m
+
+        a_rows = pdf[pdf["_block"] == lo_block].drop_duplicates("coin_name").sort_values("coin_name")
+        b_rows = pdf[pdf["_block"] == hi_block].drop_duplicates("coin_name").sort_values("coin_name")
+        a_cols, b_cols = list(a_rows["coin_name"]), list(b_rows["coin_name"])
+        x, y = matrix(a_rows), matrix(b_rows)
         mx, my = ~np.isnan(x), ~np.isnan(y)
         x0, y0 = np.where(mx, x, 0.0), np.where(my, y, 0.0)
         fx, fy = mx.astype(float), my.astype(float)
@@ -62,17 +70,27 @@ def _screen(threshold: float, min_days: int):
 
 def candidate_pairs(returns: DataFrame, threshold: float = THRESHOLD, min_days: int = MIN_DAYS,
                     block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Coin pairs whose correlation may reach ``threshold``, screened block pair by block pair."""
-    valid = returns.where(F.col("perc_diff").isNotNull()).select("coin_name", "date", "perc_diff")
-    coins = valid.select("coin_name").distinct()
-    n_coins = coins.count()
+    """Coin pairs whose correlation may reach ``threshold``, screened block pair by block pair.
+
+    Each coin's returns travel as one pair of arrays (at most one value per
+    calendar day) to every block pair its block belongs to; a task then holds
+    two blocks of ``block_size`` coins as day-by-coin matrices.
+    """
+    valid = returns.where(F.col("perc_diff").isNotNull())
+    series = valid.groupBy("coin_name").agg(
+        F.array_sort(F.collect_list(F.struct(F.unix_date("date").alias("d"), F.col("perc_diff").alias("r")))).alias("_s")
+    )
+    n_coins = series.count()
     blocks = max(1, -(-n_coins // block_size))
-    rows = valid.withColumn("_block", F.pmod(F.xxhash64("coin_name"), F.lit(blocks)).cast("int"))
-    # Each coin's series goes to every block pair its block belongs to.
-    partners = F.sequence(F.lit(0), F.lit(blocks - 1))
-    rows = rows.withColumn("_other", F.explode(partners))
+    rows = series.select(
+        "coin_name",
+        F.col("_s.d").alias("_days"),
+        F.col("_s.r").alias("_values"),
+        F.pmod(F.xxhash64("coin_name"), F.lit(blocks)).cast("int").alias("_block"),
+    )
+    rows = rows.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     rows = rows.select(
-        "coin_name", F.unix_date("date").alias("_day"), "perc_diff", "_block",
+        "coin_name", "_days", "_values", "_block",
         F.least("_block", "_other").alias("_lo"), F.greatest("_block", "_other").alias("_hi"),
     )
     return rows.groupBy("_lo", "_hi").applyInPandas(_screen(threshold, min_days), CANDIDATES)
