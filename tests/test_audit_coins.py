@@ -55,3 +55,23 @@ def test_case_collisions_brute_force(spark, scale):
         groups.setdefault(norm(name), []).append(name)
     expected = [(k, n, per_name[n]) for k, names in groups.items() if len(names) >= 2 for n in names]
     assert_same_rows(spark_rows(audit.case_collisions_report(spark, data_dir(scale))), expected, key=[1])
+
+
+def test_dimension_merges_incrementally(spark):
+    from pyspark.sql import functions as F
+
+    from quotelake.lake import Lake
+    from quotelake.sources.tables import coin_snapshots
+
+    snaps = coin_snapshots(spark, data_dir("odd"))
+    days = sorted(r[0] for r in snaps.select("DT_PARTITION").distinct().collect())
+    lake = Lake.scratch(spark, "dimension")
+    coins.merge_dimension(lake, coins.dimension_versions(snaps.where(F.col("DT_PARTITION") <= days[len(days) // 2])))
+    merged = coins.merge_dimension(lake, coins.dimension_versions(snaps))
+    # Versions closed before the cut keep their rows; open ones are replaced by the full history's.
+    full = spark_rows(coins.dimension_versions(snaps))
+    got = spark_rows(merged)
+    full_keys = {(r[0], r[5]) for r in full}
+    assert_same_rows([r for r in got if (r[0], r[5]) in full_keys], full, key=[0, 5])
+    stale = [r for r in got if (r[0], r[5]) not in full_keys]
+    assert stale == []
