@@ -104,3 +104,21 @@ def test_replayed_coin_list_call(spark):
         f"SELECT arg_max(http_status, requested_at), arg_max(body, requested_at) FROM read_parquet('{path}')").fetchone()
     rows = api.read_coin_list_api(spark, transport="replay", replay_path=path).collect()
     assert [(r.endpoint, r.http_status, r.body) for r in rows] == [("list", latest[0], latest[1])]
+
+
+def test_reader_plans_one_call_per_day_and_batch_and_keeps_the_key_out_of_rows(spark, monkeypatch):
+    # The key is made up for the test.
+    monkeypatch.setenv("RATES_API_KEY", "made-up-key")
+    reader = api.RatesApiReader({"start": "2023-03-01", "end": "2023-03-03", "batches": "BTC,ETH|DOGE",
+                                 "base_url": "https://rates.invalid/api/"})
+    parts = reader.partitions()
+    assert [(p.day.isoformat(), p.symbols) for p in parts] == [
+        (d, b) for d in ("2023-03-01", "2023-03-02", "2023-03-03") for b in ("BTC,ETH", "DOGE")]
+    url = reader._url(parts[0])
+    assert url.startswith("https://rates.invalid/api/2023-03-01?") and "access_key=made-up-key" in url
+    assert "symbols=BTC%2CETH" in url and "expand=1" in url
+    live = api.RatesApiReader({"endpoint": "live", "batches": "BTC"}).partitions()
+    assert [(p.endpoint, p.day, p.symbols) for p in live] == [("live", None, "BTC")]
+    row = next(api.RatesApiReader({"transport": "replay", "replay_path": table_path(data_dir("sf0.01"), "rate_responses")})
+               .read(parts[0]))
+    assert all("made-up-key" not in str(v) for v in row)
