@@ -208,9 +208,31 @@ def watchlist_gaps(keys: DataFrame, coins: list[str] | None = None) -> DataFrame
     return expected.join(keys.select("date", "coin_name"), ["date", "coin_name"], "left_anti")
 
 
+STALE_DAYS = 7
+
+
+def stale_coins(keys: DataFrame, stale_days: int = STALE_DAYS) -> DataFrame:
+    """Coins whose last refined day lies ``stale_days`` or more before the table's last day.
+
+    A dead feed or a delisting shows up here before it silently shortens the
+    analyses.  The table's last day is one value, read first and used as a
+    literal.
+    """
+    last_day = keys.agg(F.max("date")).first()[0]
+    per_coin = keys.groupBy("coin_name").agg(F.max("date").alias("last_date"))
+    if last_day is None:
+        return per_coin.withColumn("days_silent", F.lit(None).cast("int"))
+    silent = F.datediff(F.lit(last_day), F.col("last_date"))
+    return per_coin.withColumn("days_silent", silent).where(F.col("days_silent") >= F.lit(stale_days))
+
+
 # Reports over the landed entries of a lake folder.
 
 
+def stale_coins_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stale_coins(daily_keys(rate_entries(spark, source_dir)))
+
+
 def watchlist_gaps_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return watchlist_gaps(daily_keys(rate_entries(spark, source_dir)))
 
@@ -332,3 +354,8 @@ SELECT days.date, w.coin_name
 FROM (SELECT DISTINCT date FROM d) days
 CROSS JOIN (VALUES """ + ", ".join(f"('{c}')" for c in WATCHLIST) + """) AS w(coin_name)
 WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.date = days.date AND d.coin_name = w.coin_name)""")
+
+STALE_COINS_SQL = with_refined(f"""
+SELECT coin_name, max(date) AS last_date, CAST((SELECT max(date) FROM d) - max(date) AS INTEGER) AS days_silent
+FROM d GROUP BY coin_name
+HAVING (SELECT max(date) FROM d) - max(date) >= {STALE_DAYS}""")

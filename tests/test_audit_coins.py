@@ -17,6 +17,7 @@ CASES = [
     (audit.live_vs_close_report, audit.LIVE_VS_CLOSE_SQL, [0, 1]),
     (audit.close_sources_report, audit.CLOSE_SOURCES_SQL, [0]),
     (audit.watchlist_gaps_report, audit.WATCHLIST_GAPS_SQL, [0, 1]),
+    (audit.stale_coins_report, audit.STALE_COINS_SQL, [0]),
     (audit.payload_day_shifts_report, audit.PAYLOAD_DAY_SHIFTS_SQL, [0, 1]),
     (coins.list_changes_report, coins.LIST_CHANGES_SQL, [0, 1]),
     (coins.dimension_job, coins.DIMENSION_SQL, [0, 5]),
