@@ -2,10 +2,22 @@
 
 from quotelake.functions.columns import (
     relative_change,
+    safe_ratio,
     scaled,
+    seconds_between,
     spread,
     utc_day,
     utc_hour,
+    utc_midnight,
 )
 
-__all__ = ["relative_change", "scaled", "spread", "utc_day", "utc_hour"]
+__all__ = [
+    "relative_change",
+    "safe_ratio",
+    "scaled",
+    "seconds_between",
+    "spread",
+    "utc_day",
+    "utc_hour",
+    "utc_midnight",
+]
