@@ -88,8 +88,12 @@ class Lake:
         )
 
     def overwrite(self, df: DataFrame, name: str) -> None:
-        """Replace an unpartitioned table's files as a whole."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        """Replace an unpartitioned table's files as a whole.
+
+        ``rebalance`` lets adaptive execution merge small shuffle partitions,
+        so a small merge table is not written as one tiny file per partition.
+        """
+        df.hint("rebalance").write.mode("overwrite").parquet(self.path(name))
 
     def sync(self, name: str, partitioned: bool = True) -> None:
         """Register new partitions and drop stale file listings."""
