@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotelake.session import work_dir
 
@@ -12,3 +13,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Keys sent to every executor at most, about 100 MB as a hash table; more are joined by a shuffle.
+BROADCAST_KEYS = 2_000_000
+
+
+def rows_with(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is among ``keys`` (stored, distinct, one column of numbers).
+
+    Wide rows such as texts stay where they are unless there are too many keys to broadcast.
+    """
+    few = keys.count() <= BROADCAST_KEYS
+    return df.join(F.broadcast(keys) if few else keys, column, "left_semi")
