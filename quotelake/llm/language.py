@@ -236,6 +236,17 @@ def identify(docs: DataFrame, model: Model, *keep: str) -> DataFrame:
     return rows.mapInArrow(partial(_predict, model=model), schema)
 
 
+def keep_identified(docs: DataFrame, model: Model, surest: float = 0.5) -> DataFrame:
+    """Drop documents whose language can't be told, and set ``lang`` to the one found.
+
+    Dropped are ``und`` texts and those in which no language reaches the probability ``surest``.
+    """
+    names = ["text" if c == "text" else f"_{i}" for i, c in enumerate(docs.columns)]
+    found = identify(docs.toDF(*names), model, *names).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= surest))
+    back = [F.col("lang_pred" if c == "lang" else n).alias(c) for c, n in zip(docs.columns, names, strict=True)]
+    return found.select(*back)
+
+
 def held_out(key: Column) -> Column:
     """A quarter of the rows, chosen by key, that the report doesn't learn from."""
     return F.crc32(key.cast("string")) % 4 == 2

@@ -19,10 +19,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 BROADCAST_KEYS = 2_000_000
 
 
-def rows_with(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+def rows_with(df: DataFrame, keys: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
     """Rows of ``df`` whose ``column`` is among ``keys`` (stored, distinct, one column of numbers).
 
-    Wide rows such as texts stay where they are unless there are too many keys to broadcast.
+    With ``how="left_anti"``, the other rows.  Wide rows such as texts stay
+    where they are unless there are too many keys to broadcast.
     """
     few = keys.count() <= BROADCAST_KEYS
-    return df.join(F.broadcast(keys) if few else keys, column, "left_semi")
+    return df.join(F.broadcast(keys) if few else keys, column, how)
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without those whose ``doc_id`` is in ``rejected``; the columns stay as they are."""
+    keys = stored(rejected.select("doc_id").where("doc_id IS NOT NULL").distinct(), "rejected")
+    return rows_with(docs, keys, "doc_id", "left_anti").select(*docs.columns)
