@@ -34,8 +34,9 @@ from quotelake.sources.tables import read_table
 
 #: Tokens on every path before buckets are looked at, and on the longest path.
 FIRST_DEPTH, LAST_DEPTH = 4, 12
-#: Sets compared with each other at once; larger buckets are split or compared block by block.
-BUCKET_SETS = 400
+#: Tokens compared with each other at once, a set counting for SMALL_SET tokens at
+#: least; larger buckets grow further tokens or are compared block by block.
+BUCKET_TOKENS, SMALL_SET = 400_000, 200
 #: Numbers in a block of the matrix of sets by tokens.
 BLOCK_CELLS = 4 << 20
 
@@ -88,7 +89,7 @@ def _sign(batches, size: int, threshold: float, runs: int):
             paths[row] = grown
         none = sizes == 0
         yield pa.record_batch(
-            {"doc_id": batch.column("doc_id").cast(pa.int64()), "set_id": pa.array(ids, mask=none), "paths": _lists(paths)}
+            {"doc_id": batch.column("doc_id").cast(pa.int64()), "set_id": pa.array(ids, mask=none), "size": pa.array(sizes), "paths": _lists(paths)}
         )
 
 
@@ -100,20 +101,23 @@ def _tokens(batches, size: int):
 
 def _grow_further(batches, threshold: float):
     for batch in batches:
-        ids, paths = [], []
+        ids, sizes, paths = [], [], []
         for set_id, old, tokens in zip(*(batch.column(c).to_pylist() for c in ("set_id", "paths", "tokens")), strict=True):
             new = grow(np.array(old, np.int64).view(np.uint64), np.array(tokens, np.int64).view(np.uint64), threshold)
             ids.append(np.full(len(new), set_id))
+            sizes.append(np.full(len(new), len(tokens), np.int32))
             paths.append(new)
         if ids:
             paths = np.concatenate(paths).view(np.int64)
-            yield pa.record_batch({"path": pa.array(paths), "set_id": pa.array(np.concatenate(ids))})
+            columns = {"path": paths, "set_id": np.concatenate(ids), "size": np.concatenate(sizes)}
+            yield pa.record_batch({name: pa.array(values) for name, values in columns.items()})
 
 
 def _meetings(members: DataFrame) -> DataFrame:
-    """Buckets of two sets or more as ``path``, ``set_id`` and ``met`` (sets in the bucket)."""
+    """Buckets of two sets or more as ``path``, ``set_id``, ``size`` and ``weight`` (tokens in the bucket)."""
     members = members.distinct()
-    met = members.groupBy("path").agg(F.count("*").alias("met")).where("met > 1")
+    weight = F.sum(F.greatest("size", F.lit(SMALL_SET))).alias("weight")
+    met = members.groupBy("path").agg(weight, F.count("*").alias("met")).where("met > 1").drop("met")
     return members.join(met, "path")
 
 
@@ -138,7 +142,10 @@ def _shared(values: list[np.ndarray]) -> np.ndarray:
 
 
 def _compare(rows: pa.Table, threshold: float) -> pa.Table:
-    """Links within one bucket, or between two blocks of one: per set their number and smallest connected set."""
+    """Links within one bucket, or between two blocks of one, that no earlier bucket has.
+
+    Sets with such links are returned with their number and the smallest set they connect to.
+    """
     numbers = lambda name: rows[name].combine_chunks().to_numpy(zero_copy_only=False)
     lists = lambda name: [np.asarray(x.values) for x in rows[name].combine_chunks()]
     tokens, ids, block = lists("tokens"), numbers("set_id"), numbers("block")
@@ -149,17 +156,18 @@ def _compare(rows: pa.Table, threshold: float) -> pa.Table:
     if rows["low"][0].as_py() != rows["high"][0].as_py():
         linked &= block[:, None] != block
     path = rows["path"][0].as_py()
-    seen = _shared([x[x < path] for x in lists("buckets")]) > 0
+    linked &= _shared([x[x < path] for x in lists("buckets")]) == 0
     root, before = ids.copy(), None
     while before is None or (root != before).any():
         before = root
         root = np.minimum(root, np.where(linked, root, np.iinfo(np.int64).max).min(axis=1))
-    links = (linked & ~seen) @ numbers("copies")
-    return pa.table({"set_id": ids, "links": links.astype(np.int64), "root": root})
+    any_link = linked.any(axis=1)
+    links = (linked @ numbers("copies")).astype(np.int64)
+    return pa.table({"set_id": ids[any_link], "links": links[any_link], "root": root[any_link]})
 
 
 def similar_documents(
-    docs: DataFrame, threshold: float = 0.8, size: int = 5, recall: float = 0.99, bucket_sets: int = BUCKET_SETS
+    docs: DataFrame, threshold: float = 0.8, size: int = 5, recall: float = 0.99, bucket_tokens: int = BUCKET_TOKENS
 ) -> DataFrame:
     """Group documents whose sets of ``size`` consecutive words have a Jaccard similarity of ``threshold`` or more.
 
@@ -170,21 +178,26 @@ def similar_documents(
     """
     text = docs.select("doc_id", "text")
     sign = partial(_sign, size=size, threshold=threshold, runs=runs_for(recall))
-    signed = stored(text.mapInArrow(sign, "doc_id long, set_id long, paths array<long>"), "signed")
+    signed = stored(text.mapInArrow(sign, "doc_id long, set_id long, size int, paths array<long>"), "signed")
     known = signed.where("doc_id IS NOT NULL AND set_id IS NOT NULL")
     sets = stored(
-        known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("paths").alias("paths")),
+        known.groupBy("set_id").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
+            F.first("size").alias("size"),
+            F.first("paths").alias("paths"),
+        ),
         "sets",
     )
-    met = stored(_meetings(sets.select(F.explode("paths").alias("path"), "set_id")), "met")
+    met = stored(_meetings(sets.select(F.explode("paths").alias("path"), "set_id", "size")), "met")
     active = stored(met.select("set_id").distinct(), "active")
     owners = stored(rows_with(sets.select("set_id", "doc_id"), active, "set_id").select("doc_id").distinct(), "owners")
     tokens = rows_with(text, owners, "doc_id").mapInArrow(partial(_tokens, size=size), "set_id long, tokens array<long>")
     tokens = stored(tokens.join(active, "set_id", "left_semi").dropDuplicates(["set_id"]), "tokens")
 
-    small = [met.where(F.col("met") <= bucket_sets)]
+    small = [met.where(F.col("weight") <= bucket_tokens)]
     for depth in range(FIRST_DEPTH, LAST_DEPTH + 1):
-        large = met.where(F.col("met") > bucket_sets)
+        large = met.where(F.col("weight") > bucket_tokens)
         if large.isEmpty():
             break
         if depth == LAST_DEPTH:  # alike throughout: all pairs, block by block
@@ -192,9 +205,9 @@ def similar_documents(
             break
         paths = large.groupBy("set_id").agg(F.collect_list("path").alias("paths"))
         further = paths.join(tokens, "set_id").select("set_id", "paths", "tokens")
-        further = further.mapInArrow(partial(_grow_further, threshold=threshold), "path long, set_id long")
+        further = further.mapInArrow(partial(_grow_further, threshold=threshold), "path long, set_id long, size int")
         met = stored(_meetings(further), "met")
-        small.append(met.where(F.col("met") <= bucket_sets))
+        small.append(met.where(F.col("weight") <= bucket_tokens))
     buckets = small[0]
     for more in small[1:]:
         buckets = buckets.union(more)
@@ -202,7 +215,7 @@ def similar_documents(
     alike = buckets.groupBy("path").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set_id").cast("decimal(38)")).alias("sum"))
     buckets = stored(buckets.join(alike.groupBy("n", "sum").agg(F.min("path").alias("path")), "path", "left_semi"), "buckets")
 
-    blocks = F.ceil(F.col("met") / bucket_sets).cast("int")
+    blocks = F.ceil(F.col("weight") / bucket_tokens).cast("int")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     rows = (
         buckets.join(buckets.groupBy("set_id").agg(F.collect_list("path").alias("buckets")), "set_id")

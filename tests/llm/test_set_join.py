@@ -44,7 +44,7 @@ def test_finds_nearly_all_links(spark):
 
 def test_large_buckets_are_split_and_compared_in_blocks(spark):
     docs = corpus(2, 2, 70)
-    found, want = run(spark, docs, bucket_sets=12), expected(docs)
+    found, want = run(spark, docs, bucket_tokens=2500), expected(docs)
     assert all(found[d][1] <= want[d][1] for d in want)
     assert sum(x[1] for x in found.values()) >= 0.9 * sum(x[1] for x in want.values())
 
