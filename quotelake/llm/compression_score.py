@@ -8,7 +8,13 @@ its tokens, which are runs of non-white-space bytes with A-Z lower-cased, and
 one end mark.  Contexts start anew with each token, so a token's code length is
 worked out once per block of text, however often it occurs.
 
-All documents marked for training are counted.  The trie keeps every node that
+Above the bytes stand whole tokens: the corpus's token counts are mixed with the
+trie, and each document adapts as it goes: a token is predicted from the
+document's earlier ones, with an escape to the pretrained model that is the
+likelier the more distinct tokens the document has had.
+
+All documents marked for training are counted; in the trie, a token counts once
+for every few megabytes of text that hold it.  The trie keeps every node that
 makes up at least RAREST of the training bytes, hence at most 1 / RAREST nodes
 per context length; what is dropped counts towards escapes.  Next to the
 model's score stands a baseline of smoothed token counts, which are joined to
@@ -32,6 +38,11 @@ from quotelake.sources.tables import read_table
 
 #: Bytes of the longest context, and the rarest node's share of the training bytes.
 ORDER, RAREST = 5, 2e-6
+#: Share of tokens that the pretrained model leaves to the trie.
+NOVEL = 0.2
+#: What a document takes off each of its own tokens' counts for escapes to the
+#: pretrained model, and the count with which escapes begin.
+DISCOUNT, FIRST = 0.95, 20
 #: Text scored together, in bytes.
 BLOCK_BYTES = 12 << 20
 #: Distinct contexts that a task gathers before it passes them on.
@@ -41,6 +52,8 @@ GATHERED = 1_500_000
 _TOKEN_END, _TEXT_END = 0x20, 0x0A
 #: The hash under which the end mark is counted.
 _END = np.int64(-1)
+#: The code under which all tokens are counted, end marks included.
+_ALL = np.int64(-1)
 
 
 def _codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,10 +89,10 @@ def _count_contexts(batches):
     codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in chunks(batches):
         words, (data, _) = tokens_of(batch.column("text")), text_bytes(batch.column("text"))
-        _, token, n = np.unique(words.hashes, return_index=True, return_counts=True)
-        new, first = _codes(data, words.starts[token], words.ends[token])
-        n = np.append(np.repeat(n, np.diff(first)), batch.num_rows)
-        new, n = _merge(new, n)
+        # The trie has to predict new tokens, which resemble the distinct ones, not the frequent ones.
+        token = np.unique(words.hashes, return_index=True)[1]
+        new, _ = _codes(data, words.starts[token], words.ends[token])
+        new, n = _merge(np.append(new, _ALL), np.append(np.ones(len(new), np.int64), len(words.hashes) + batch.num_rows))
         codes, counts = _merge(np.concatenate([codes, new]), np.concatenate([counts, n]))
         if len(codes) > GATHERED:
             yield pa.record_batch({"code": pa.array(codes), "n": pa.array(counts)})
@@ -90,7 +103,9 @@ def _count_contexts(batches):
 class Trie:
     """The contexts of one length or more, with their bytes' counts, as sorted arrays per length."""
 
-    def __init__(self, nodes: pa.Table):
+    def __init__(self, nodes: pa.Table, tokens: int = 0):
+        #: Tokens learned from, end marks included.
+        self.n_tokens = tokens
         order, codes, counts, totals = (nodes[c].to_numpy() for c in ("length", "code", "n", "total"))
         self.levels = []
         for k in range(ORDER + 1):
@@ -145,12 +160,14 @@ def fit(docs: DataFrame, rarest: float = RAREST) -> Trie:
     """Count the contexts of all texts of ``docs``."""
     codes = docs.select("text").mapInArrow(_count_contexts, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
     codes = stored(codes, "contexts")
-    least = (codes.agg(F.sum("n")).first()[0] or 0) * rarest
+    every = F.col("code") == int(_ALL)
+    size, tokens = codes.agg(F.sum(F.when(~every, F.col("n"))), F.sum(F.when(every, F.col("n")))).first()
+    codes, least = codes.where(~every), (size or 0) * rarest
     lengths = F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("length")
     shortened = F.expr("code & (shiftleft(1L, 8 * (length + 1)) - 1)")
     nodes = codes.select("code", "n", lengths).groupBy("length", shortened.alias("code")).agg(F.sum("n").alias("n"))
     totals = F.sum("n").over(Window.partitionBy("length", F.shiftright("code", 8)))
-    return Trie(nodes.withColumn("total", totals).where(F.col("n") >= least).toArrow())
+    return Trie(nodes.withColumn("total", totals).where(F.col("n") >= least).toArrow(), tokens or 0)
 
 
 def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -168,6 +185,21 @@ def _count_tokens(rows: pa.Table) -> pa.Table:
     return pa.table({"block": pa.array(np.full(len(n), rows["block"][0].as_py())), "token": np.append(hashes, _END), "n": n})
 
 
+def _adaptive(rows: np.ndarray, doc: np.ndarray, token: np.ndarray, chance: np.ndarray, end: float) -> np.ndarray:
+    """Log probability of each text's tokens and end mark, learning from its earlier tokens."""
+    order = np.argsort(doc << 32 | token, kind="stable")
+    key = doc[order] << 32 | token[order]
+    group = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+    before = np.empty(len(key), dtype=np.int64)  # earlier places of the same token in the text
+    before[order] = np.arange(len(key)) - np.repeat(group, np.diff(np.append(group, len(key))))
+    distinct = np.append(0, np.cumsum(before == 0))
+    place = np.arange(len(key)) - rows[doc]
+    escape = FIRST + DISCOUNT * (distinct[:-1] - distinct[rows[doc]])
+    each = (np.maximum(before - DISCOUNT, 0) + escape * chance[token]) / (place + FIRST)
+    last = (FIRST + DISCOUNT * np.diff(distinct[rows])) * end / (np.diff(rows) + FIRST)
+    return np.bincount(doc, np.log10(each), len(last)) + np.log10(last)
+
+
 def _score(rows: pa.Table, known: pa.Table, trie: Trie) -> pa.Table:
     """Scores of a block's texts, and in a row without them the block's part of the corpus totals."""
     words, (data, _) = tokens_of(rows["text"]), text_bytes(rows["text"])
@@ -176,7 +208,9 @@ def _score(rows: pa.Table, known: pa.Table, trie: Trie) -> pa.Table:
     token, count = known["token"].to_numpy()[order], known["count"].to_numpy()[order]
     own = count[np.searchsorted(token, hashes)]
     end = count[np.searchsorted(token, _END)]
-    model, model_end = trie.tokens(data, words.starts[first], words.ends[first])
+    model, model_end = (10**x for x in trie.tokens(data, words.starts[first], words.ends[first]))
+    learned = max(1, trie.n_tokens)
+    model, model_end = ((1 - NOVEL) * n / learned + NOVEL * m for n, m in ((own, model), (end, model_end)))
     doc = np.repeat(np.arange(len(rows)), words.counts())
     add = lambda values: np.bincount(doc, values[which], len(rows))
     columns = {
@@ -185,7 +219,7 @@ def _score(rows: pa.Table, known: pa.Table, trie: Trie) -> pa.Table:
         "n_tokens": words.counts() + 1,
         "n_known": add((own > 0).astype(float)).astype(np.int64) + int(end > 0),
         "counts": add(np.log10(own + 1.0)) + np.log10(end + 1.0),
-        "score": add(model) + model_end,
+        "score": _adaptive(words.rows, doc, which, model, model_end),
     }
     scores = pa.table(columns)
     nothing = pa.nulls(len(scores), pa.int64())

@@ -1,4 +1,5 @@
 import math
+import os
 import re
 from collections import Counter
 
@@ -62,14 +63,13 @@ def plain_chance(counts, context, symbol):
 
 
 def test_trie_matches_a_plain_reading_and_sums_to_one(docs):
-    trie = ppm.fit(docs.where("train"), rarest=0)
+    trie = ppm.fit(docs.where("train").coalesce(1), rarest=0)
     counts, pad = {}, b" " * ppm.ORDER
-    for _, text, train in ROWS:
-        for token in tokens(text) if train else []:
-            data = pad + (token.encode() + b" " if token else b"\n")
-            for i in range(ppm.ORDER, len(data)):
-                for k in range(ppm.ORDER + 1):
-                    counts.setdefault(data[i - k : i], Counter())[data[i]] += 1
+    for token in {t for _, text, train in ROWS if train for t in tokens(text)}:
+        data = pad + (token.encode() + b" " if token else b"\n")
+        for i in range(ppm.ORDER, len(data)):
+            for k in range(ppm.ORDER + 1):
+                counts.setdefault(data[i - k : i], Counter())[data[i]] += 1
     for context in (pad, b"   th", b" the ", b"zzzzz", b"zzzca", b"  cat"):
         code = int.from_bytes(context, "big") << 8
         found = 10 ** trie.log10(code + np.arange(256))
@@ -87,3 +87,19 @@ def test_pruned_trie_still_sums_to_one(docs):
 def test_no_rows(docs):
     assert ppm.score(docs.limit(0), F.col("train")).count() == 0
     assert ppm.score(docs, F.lit(False)).count() == len(ROWS)
+
+
+def test_documents_adapt(monkeypatch):
+    monkeypatch.setattr(ppm, "FIRST", 2)
+    monkeypatch.setattr(ppm, "DISCOUNT", 0.5)
+    chance = np.array([0.2, 0.05, 0.01])
+    token = np.array([0, 1, 0, 2, 1])
+    rows, doc = np.array([0, 4, 4, 5]), np.array([0, 0, 0, 0, 2])
+    first = 0.2 * (2.5 * 0.05 / 3) * ((0.5 + 3 * 0.2) / 4) * (3 * 0.01 / 5) * (3.5 * 0.1 / 6)
+    assert np.allclose(10 ** ppm._adaptive(rows, doc, token, chance, 0.1), [first, 0.1, 0.05 * (2.5 * 0.1 / 3)])
+
+
+def test_held_out_texts_score_above_the_baseline(spark):
+    found = ppm.score_report(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).where("held_out")
+    score, base = found.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > base
