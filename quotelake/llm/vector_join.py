@@ -1,10 +1,12 @@
-"""Near-duplicate vectors by product quantisation, without missing a link.
+"""Near-duplicate vectors by product quantisation.
 
 Vectors of one label are compared by cosine.  Each unit vector belongs to the
 inverted list of its nearest coarse centre and is stored there as a code: for
 each subspace, the number of the centre nearest to its residual.  A query looks
-into every list that can hold a vector within the wanted distance, which the
-triangle inequality decides, and estimates distances from lookup tables of
+into every list whose border it comes close to: a vector within the wanted
+distance may lie beyond it.  In many dimensions such a vector rarely lies
+straight across the border, so the limit is PROBE_DEVIATIONS standard deviations
+of a random direction.  Distances are estimated from lookup tables of
 query-to-centre distances.  A code keeps its rounding error, so a candidate is
 only discarded if it can't be near.  The rest are compared exactly, in double
 precision.
@@ -34,8 +36,10 @@ FIT_ROWS = 8000
 #: Centres per subspace, dimensions per subspace, and rounds of k-means.
 SUB_CENTRES, SUB_DIMENSIONS, ROUNDS = 64, 8, 8
 #: Vectors per inverted list that is aimed at, members of a block, and queries looked up at once.
-LIST_ROWS, BLOCK_ROWS, QUERIES = 300, 2000, 500
+LIST_ROWS, BLOCK_ROWS, QUERIES = 1000, 2000, 500
 MOST_LISTS = 2048
+#: At 3, fewer than one link in a hundred is missed; at the root of the number of dimensions, none.
+PROBE_DEVIATIONS = 3.0
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -64,14 +68,21 @@ class Codebook:
         self.cuts = [slice(i, i + SUB_DIMENSIONS) for i in range(0, sample.shape[1], SUB_DIMENSIONS)]
         self.fine = [_centres(rest[:, cut], SUB_CENTRES) for cut in self.cuts]
 
-    def encode(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """List, codes and rounding error of each point, and its distances to all coarse centres."""
-        away = _distances(points, self.coarse)
-        home = away.argmin(axis=1)
+    def encode(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """List, codes and rounding error of each point."""
+        home = _distances(points, self.coarse).argmin(axis=1)
         rest = points - self.coarse[home]
         codes = np.stack([_distances(rest[:, c], f).argmin(axis=1) for c, f in zip(self.cuts, self.fine, strict=True)], axis=1)
         error = np.linalg.norm(rest - self.decode(codes), axis=1)
-        return home, codes.astype(np.uint8), error, np.sqrt(away)
+        return home, codes.astype(np.uint8), error
+
+    def probes(self, points: np.ndarray, home: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point and a list that may hold points within ``reach`` of it, its own list included."""
+        away = _distances(points, self.coarse)
+        # Twice the distance to the border between two lists, times the distance of their centres.
+        border = away - away[np.arange(len(points)), home][:, None]
+        part = min(1.0, PROBE_DEVIATIONS / math.sqrt(points.shape[1]))
+        return np.nonzero(border <= 2 * reach * part * np.sqrt(_distances(self.coarse, self.coarse))[home] + 1e-9)
 
     def decode(self, codes: np.ndarray) -> np.ndarray:
         return np.concatenate([f[codes[:, i]] for i, f in enumerate(self.fine)], axis=1)
@@ -99,9 +110,8 @@ def _indexer(codebook, reach: float):
             if not batch.num_rows:
                 continue
             points = _matrix(batch.column("vector"))
-            home, codes, error, away = codebook.value.encode(points)
-            # A neighbour within reach is at most that much closer to its own centre than to this one's.
-            row, probe = np.nonzero(away <= away.min(axis=1)[:, None] + 2 * reach + 1e-9)
+            home, codes, error = codebook.value.encode(points)
+            row, probe = codebook.value.probes(points, home, reach)
             ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
             probes = pa.ListArray.from_arrays(pa.array(ends), pa.array(probe.astype(np.int32)))
             for rows, lists, member in ((np.arange(len(points)), home, True), (row, probe, False)):
@@ -115,9 +125,9 @@ def _indexer(codebook, reach: float):
                         "id": taken.column("id"),
                         "copies": taken.column("copies"),
                         "vector": taken.column("vector"),
-                        "code": pa.array([c.tobytes() for c in codes[rows]], pa.binary()),
-                        "error": pa.array(error[rows]),
-                        "probes": probes.take(pa.array(rows)),
+                        "code": pa.array([c.tobytes() for c in codes] if member else [None] * len(rows), pa.binary()),
+                        "error": pa.array(error) if member else pa.nulls(len(rows), pa.float64()),
+                        "probes": probes if member else pa.nulls(len(rows), probes.type),
                     }
                 )
 

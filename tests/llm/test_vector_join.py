@@ -27,6 +27,7 @@ def run(spark, rows):
 def test_every_link_is_found(spark, monkeypatch, block_rows):
     monkeypatch.setattr(vector_join, "LIST_ROWS", 20)
     monkeypatch.setattr(vector_join, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(vector_join, "PROBE_DEVIATIONS", 20**0.5)
     rng = np.random.default_rng(7)
     rows, centre = [], rng.normal(size=(12, 20))
     for key in range(400):
@@ -44,3 +45,15 @@ def test_odd_rows(spark):
 def test_no_rows(spark):
     assert run(spark, []) == {}
     assert run(spark, [(1, None, None)]) == {1: (0, 1)}
+
+
+def test_recall_in_many_dimensions(spark, monkeypatch):
+    monkeypatch.setattr(vector_join, "LIST_ROWS", 20)
+    rng = np.random.default_rng(2)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    base = unit(rng.normal(size=(300, 64)))
+    near = [unit(base + 0.13 * unit(rng.normal(size=base.shape))) for _ in range(3)]
+    rows = [(i, np.float32(v).tolist(), 1) for i, v in enumerate(np.concatenate([base, *near]))]
+    want = sum(x[0] for x in expected(rows).values())
+    assert want > 1500
+    assert want * 0.99 <= sum(x[0] for x in run(spark, rows).values()) <= want
