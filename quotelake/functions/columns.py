@@ -35,6 +35,11 @@ def utc_midnight(day) -> Column:
     return F.timestamp_micros(F.unix_date(_col(day)).cast("long") * F.lit(MICROS_PER_DAY))
 
 
+def epoch_instant(seconds) -> Column:
+    """The instant of epoch seconds with a fraction; NULL if out of range."""
+    return F.timestamp_micros(F.round(_col(seconds) * F.lit(1e6)).try_cast("long"))
+
+
 def seconds_between(later, earlier) -> Column:
     """``later - earlier`` in fractional seconds."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(1e6)

@@ -93,9 +93,5 @@ def ntile_from_rank(rank: str, count: str, tiles: int) -> Column:
 
 
 def restrict_to(df: DataFrame, coins: DataFrame, key: str = "coin_name") -> DataFrame:
-    """Rows of ``df`` whose key is in ``coins``: a broadcast left-semi join.
-
-    ``coins`` must be small by construction (a top-k result holds at most k
-    rows), which is what makes the broadcast safe at any input size.
-    """
-    return df.join(F.broadcast(coins.select(key).distinct()), on=key, how="left_semi")
+    """Rows of ``df`` whose key is in ``coins``; adaptive execution broadcasts ``coins`` if it is small."""
+    return df.join(coins.select(key).distinct(), on=key, how="left_semi")

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from quotelake.lake import Lake
 from quotelake.operators.winners import latest_per_key
 from quotelake.plans.refine import daily_key_rows, daily_rates, with_refined
+from quotelake.schemas import COIN_FIELDS
 from quotelake.sources.tables import coin_snapshots
 
 ATTRIBUTES = ["symbol", "display_name", "name_full", "icon_url"]
@@ -80,12 +81,28 @@ def dimension_versions(snapshots: DataFrame) -> DataFrame:
                            "is_current")
 
 
-def merge_dimension(lake: Lake, versions: DataFrame, name: str = "coin_dimension") -> DataFrame:
-    """Merge versions into the dimension table keyed by (name, valid_from); incoming rows win."""
-    if lake.exists(name):
-        kept = lake.table(name).join(versions, ["name", "valid_from"], "left_anti")
-        versions = lake.stable(kept.select(*DIMENSION.fieldNames()).unionByName(versions.select(*DIMENSION.fieldNames())))
-    lake.write_table(versions, name, DIMENSION)
+SNAPSHOTS = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("crypto_info", T.StructType([T.StructField(f, T.StringType()) for f in COIN_FIELDS])),
+        T.StructField("DT_PARTITION", T.DateType()),
+    ]
+)
+
+
+def merge_dimension(lake: Lake, snapshots: DataFrame, name: str = "coin_dimension") -> DataFrame:
+    """Add snapshots, in any order and number, to the lake and bring the dimension up to date.
+
+    A snapshot can extend, split or end versions on both sides of its date, so
+    the snapshots are kept and the versions made anew from all of them.
+    """
+    kept = f"{name}_snapshots"
+    rows = snapshots.select("name", F.col("crypto_info").cast(SNAPSHOTS["crypto_info"].dataType), "DT_PARTITION")
+    if lake.exists(kept):
+        days = lake.days_of(rows.select("DT_PARTITION"))
+        rows = lake.stable(rows.unionByName(lake.partitions(kept, "DT_PARTITION", days)).distinct())
+    lake.write_partitions(rows, kept, SNAPSHOTS)
+    lake.write_table(dimension_versions(lake.table(kept)), name, DIMENSION)
     return lake.table(name)
 
 
@@ -147,7 +164,7 @@ def with_coin_names(refined: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lake.scratch(spark, "coin-dimension")
-    return merge_dimension(lake, dimension_versions(coin_snapshots(spark, source_dir)))
+    return merge_dimension(lake, coin_snapshots(spark, source_dir))
 
 
 def list_changes_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 Finding every pair above a correlation threshold needs a look at every pair
 of coins.  Instead of emitting pairs as rows (a self-join on the date would
 create every pair of every day), coins are dealt into blocks and each pair of
-blocks is screened in one task with matrix products over the day axis.  The
-screen uses a slightly lower threshold than asked, so floating-point noise can
-never hide a link; the few candidates are then checked exactly with Spark
-aggregates.  Groups are the connected components of the links, found by
-iterative minimum-label propagation.
+blocks is compared in one task with matrix products over the day axis.  Series
+are centred and scaled first; pairs near the threshold, or nearly constant over
+their common days, are computed again one by one.  A task returns each linked
+coin with the smallest coin it reaches there, not every pair, and the groups are
+the connected components of those links.
 """
 
 from __future__ import annotations
@@ -17,71 +17,103 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.operators.components import connected_components
 from quotelake.plans.eda import daily_returns
 from quotelake.plans.refine import daily_rates
 from quotelake.session import stable
 
 MIN_DAYS = 30
 THRESHOLD = 0.9
-SCREEN_SLACK = 1e-6
-BLOCK_SIZE = 2048
-MAX_PROPAGATION_ROUNDS = 100
-
-CANDIDATES = "coin_a string, coin_b string"
-
-
-def _screen(threshold: float, min_days: int):
-    def screen(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Candidate pairs of one block pair (coins of block ``lo`` with those of ``hi``)."""
-        lo_block, hi_block = pdf["_lo"].iloc[0], pdf["_hi"].iloc[0]
-        days = sorted({d for ds in pdf["_days"] for d in ds})
-        col = {d: i for i, d in enumerate(days)}
-
-        def matrix(rows):
-            m = np.full((len(days), len(rows)), np.nan)
-            for j, (ds, vs) in enumerate(zip(rows["_days"], rows["_values"])):
-                m[[col[d] for d in ds], j] = vs
-            return m
-
-        a_rows = pdf[pdf["_block"] == lo_block].drop_duplicates("coin_name").sort_values("coin_name")
-        b_rows = pdf[pdf["_block"] == hi_block].drop_duplicates("coin_name").sort_values("coin_name")
-        a_cols, b_cols = list(a_rows["coin_name"]), list(b_rows["coin_name"])
-        x, y = matrix(a_rows), matrix(b_rows)
-        mx, my = ~np.isnan(x), ~np.isnan(y)
-        x0, y0 = np.where(mx, x, 0.0), np.where(my, y, 0.0)
-        fx, fy = mx.astype(float), my.astype(float)
-        n = fx.T @ fy
-        sx, sy = x0.T @ fy, fx.T @ y0
-        sxx, syy = (x0 * x0).T @ fy, fx.T @ (y0 * y0)
-        sxy = x0.T @ y0
-        with np.errstate(divide="ignore", invalid="ignore"):
-            vx = n * sxx - sx * sx
-            vy = n * syy - sy * sy
-            r = (n * sxy - sx * sy) / np.sqrt(vx * vy)
-        keep = (n >= min_days) & np.isfinite(r) & (r >= threshold - SCREEN_SLACK)
-        ia, ib = np.nonzero(keep)
-        pairs = [(a_cols[i], b_cols[j]) for i, j in zip(ia, ib) if a_cols[i] < b_cols[j]]
-        if lo_block != hi_block:
-            pairs += [(b_cols[j], a_cols[i]) for i, j in zip(ia, ib) if b_cols[j] < a_cols[i]]
-        return pd.DataFrame(pairs, columns=["coin_a", "coin_b"])
-
-    return screen
-
-
-def candidate_pairs(returns: DataFrame, threshold: float = THRESHOLD, min_days: int = MIN_DAYS,
-                    block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Coin pairs whose correlation may reach ``threshold``, screened block pair by block pair.
+#: Correlations this close to the threshold, and variances this small next to
+#: the series' own, are computed again exactly.
+CLOSE, SMALL = 1e-6, 1e-6
+#: Coins per block.
+BLOCK_SIZE = 256
+
+LINKS = "coin_a string, coin_b string"
+
+
+def _series_matrix(rows: pd.DataFrame, days: np.ndarray) -> np.ndarray:
+    out = np.full((len(days), len(rows)), np.nan)
+    for j, (when, values) in enumerate(zip(rows["_days"], rows["_values"])):
+        out[np.searchsorted(days, when), j] = values
+    return out
+
+
+def _linked_exactly(x: np.ndarray, y: np.ndarray, threshold: float) -> bool:
+    """Whether two series correlate over their common days, by two passes."""
+    both = ~(np.isnan(x) | np.isnan(y))
+    x, y = x[both], y[both]
+    if x.min() == x.max() or y.min() == y.max():
+        return False
+    x, y = x - x.mean(), y - y.mean()
+    x, y = x / np.abs(x).max(), y / np.abs(y).max()
+    return (x @ y) / np.sqrt((x @ x) * (y @ y)) >= threshold
+
+
+def linked_pairs(x: np.ndarray, y: np.ndarray, threshold: float, min_days: int) -> np.ndarray:
+    """Which columns of ``x`` and ``y`` (days by coins, NaN where missing) are linked."""
+
+    def scaled(m):
+        spread = np.nanmax(m, axis=0) - np.nanmin(m, axis=0)
+        return (m - np.nanmean(m, axis=0)) / np.where(spread > 0, spread, 1.0)
+
+    here, there = ~np.isnan(x), ~np.isnan(y)
+    fx, fy = here.astype(float), there.astype(float)
+    x0, y0 = np.where(here, scaled(x), 0.0), np.where(there, scaled(y), 0.0)
+    n = fx.T @ fy
+    sx, sy = x0.T @ fy, fx.T @ y0
+    sxx, syy = (x0 * x0).T @ fy, fx.T @ (y0 * y0)
+    vx, vy = n * sxx - sx * sx, n * syy - sy * sy
+    enough = n >= min_days
+    clear = enough & (vx > SMALL * n) & (vy > SMALL * n)
+    r = np.where(clear, n * (x0.T @ y0) - sx * sy, 0.0) / np.sqrt(np.where(clear, vx * vy, 1.0))
+    linked = clear & (r >= threshold)
+    varied = np.nanmin(x, axis=0) < np.nanmax(x, axis=0), np.nanmin(y, axis=0) < np.nanmax(y, axis=0)
+    doubtful = enough & (~clear | (np.abs(r - threshold) < CLOSE)) & varied[0][:, None] & varied[1]
+    for i, j in np.argwhere(doubtful):
+        linked[i, j] = _linked_exactly(x[:, i], y[:, j], threshold)
+    return linked
+
+
+def _compare(threshold: float, min_days: int):
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Each linked coin of one block pair with the smallest coin it reaches there."""
+        lo, hi = pdf["_lo"].iloc[0], pdf["_hi"].iloc[0]
+        days = np.unique(np.concatenate(pdf["_days"].tolist()))
+        a, b = pdf[pdf["_block"] == lo], pdf[pdf["_block"] == hi]
+        linked = linked_pairs(_series_matrix(a, days), _series_matrix(b, days), threshold, min_days)
+        coins = np.array(sorted({*a["coin_name"], *b["coin_name"]}), dtype=object)
+        i, j = np.nonzero(linked)
+        i, j = np.searchsorted(coins, a["coin_name"].to_numpy())[i], np.searchsorted(coins, b["coin_name"].to_numpy())[j]
+        root, before = np.arange(len(coins)), None
+        while before is None or (root != before).any():
+            before = root.copy()
+            least = np.minimum(root[i], root[j])
+            np.minimum.at(root, i, least)
+            np.minimum.at(root, j, least)
+            root = root[root]
+        moved = root != np.arange(len(coins))
+        return pd.DataFrame({"coin_a": coins[moved], "coin_b": coins[root[moved]]})
+
+    return compare
+
+
+def coin_links(
+    returns: DataFrame, threshold: float = THRESHOLD, min_days: int = MIN_DAYS, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Pairs of coins whose connected components are those of all links.
 
     Each coin's returns travel as one pair of arrays (at most one value per
     calendar day) to every block pair its block belongs to; a task then holds
-    two blocks of ``block_size`` coins as day-by-coin matrices.
+    two blocks of about ``block_size`` coins as day-by-coin matrices.
     """
     valid = returns.where(F.col("perc_diff").isNotNull())
     series = valid.groupBy("coin_name").agg(
         F.array_sort(F.collect_list(F.struct(F.unix_date("date").alias("d"), F.col("perc_diff").alias("r")))).alias("_s")
     )
-    n_coins = series.count()
-    blocks = max(1, -(-n_coins // block_size))
+    series = stable(series)
+    blocks = max(1, -(-series.count() // block_size))
     rows = series.select(
         "coin_name",
         F.col("_s.d").alias("_days"),
@@ -93,60 +125,17 @@ def candidate_pairs(returns: DataFrame, threshold: float = THRESHOLD, min_days:
         "coin_name", "_days", "_values", "_block",
         F.least("_block", "_other").alias("_lo"), F.greatest("_block", "_other").alias("_hi"),
     )
-    return rows.groupBy("_lo", "_hi").applyInPandas(_screen(threshold, min_days), CANDIDATES)
-
-
-def verified_links(returns: DataFrame, candidates: DataFrame, threshold: float = THRESHOLD,
-                   min_days: int = MIN_DAYS) -> DataFrame:
-    """Candidates whose exact Pearson correlation over common days reaches ``threshold``."""
-    valid = returns.where(F.col("perc_diff").isNotNull()).select("coin_name", "date", "perc_diff")
-    a = valid.select(F.col("coin_name").alias("coin_a"), "date", F.col("perc_diff").alias("x"))
-    b = valid.select(F.col("coin_name").alias("coin_b"), "date", F.col("perc_diff").alias("y"))
-    joined = candidates.join(a, "coin_a").join(b, ["coin_b", "date"])
-    stats = joined.groupBy("coin_a", "coin_b").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("x").alias("_x0"), F.max("x").alias("_x1"), F.min("y").alias("_y0"), F.max("y").alias("_y1"),
-        F.corr("x", "y").alias("r"),
-    )
-    ok = (F.col("n") >= F.lit(min_days)) & (F.col("_x0") < F.col("_x1")) & (F.col("_y0") < F.col("_y1"))
-    return stats.where(ok & (F.col("r") >= F.lit(threshold))).select("coin_a", "coin_b")
-
+    return rows.groupBy("_lo", "_hi").applyInPandas(_compare(threshold, min_days), LINKS)
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_PROPAGATION_ROUNDS) -> DataFrame:
-    """(node, label) with label = smallest node of its component, by min-label propagation.
 
-    Each round a node takes the smallest label among itself and its
-    neighbours; rounds stop when no label changes.  Lineage is cut every round
-    with a reliable checkpoint.
-    """
-    both = edges.select(F.col("coin_a").alias("src"), F.col("coin_b").alias("dst")).unionByName(
-        edges.select(F.col("coin_b").alias("src"), F.col("coin_a").alias("dst"))
-    )
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = stable(labels)
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        updated = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        updated = stable(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
-
-
-def correlated_groups(returns: DataFrame, threshold: float = THRESHOLD, min_days: int = MIN_DAYS) -> DataFrame:
-    valid = returns.where(F.col("perc_diff").isNotNull())
-    valid = stable(valid)
-    links = verified_links(valid, candidate_pairs(valid, threshold, min_days), threshold, min_days)
-    labels = stable(connected_components(links))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("coin_name"), F.col("label").alias("group_id"), "group_size"
+def correlated_groups(
+    returns: DataFrame, threshold: float = THRESHOLD, min_days: int = MIN_DAYS, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Every coin that is linked with another, its group's smallest coin and the group's size."""
+    groups = connected_components(coin_links(returns, threshold, min_days, block_size))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("coin_name"), F.col("component").alias("group_id"), "group_size"
     )
 
 

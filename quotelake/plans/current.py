@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from quotelake.functions.columns import utc_day
 from quotelake.lake import Lake
 from quotelake.operators.winners import latest_per_key
-from quotelake.plans.ingest import ingest_rates
+from quotelake.plans.ingest import ingest_rates, take_changed
 from quotelake.plans.refine import ENTRY_ORDER, REFINED_TABLE, refine_entries
 from quotelake.schemas import QUOTE_FIELDS, REFINED, REFINED_COLUMNS, REFINED_MEASURES
 from quotelake.sources.tables import rate_entries, rate_responses
@@ -98,16 +98,8 @@ def merge_latest(lake: Lake, entries: DataFrame, name: str = CURRENT_TABLE) -> D
 
 
 def upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the current-rates table by merging the landed entries month by month."""
-    entries = rate_entries(spark, source_dir)
-    month = F.trunc(utc_day("requested_at"), "month")
-    months = sorted(r[0] for r in entries.select(month.alias("m")).distinct().collect())
-    lake = Lake.scratch(spark, "current-rates")
-    table = None
-    for m in months:
-        table = merge_latest(lake, entries.where(month == F.lit(m)))
-    if table is None:
-        table = merge_latest(lake, entries)
+    """Merge all landed entries into a new current-rates table."""
+    table = merge_latest(Lake.scratch(spark, "current-rates"), rate_entries(spark, source_dir))
     return table.select(*CURRENT_COLUMNS)
 
 
@@ -143,16 +135,28 @@ def raw_as_entries(raw: DataFrame) -> DataFrame:
     )
 
 
+def refine_changed(lake: Lake, raw: str = "raw_rates") -> None:
+    """Refine the payload days whose raw rows changed, however old, from the raw table."""
+
+    def refine(days: list) -> None:
+        rows = refine_entries(raw_as_entries(lake.partitions(raw, "DT_PARTITION", days)))
+        lake.replace_days(rows, REFINED_TABLE, REFINED, days, sort_by=("coin_name",))
+
+    take_changed(lake, refine)
+
+
 def run_day(lake: Lake, responses: DataFrame, day: date) -> DataFrame:
-    """Ingest responses, refine the day's raw partition and publish it.
+    """Ingest responses, refine every payload day they changed and publish ``day``.
 
     Every step replaces what it writes (quarantine set, landing documents per
-    unit, raw and refined partitions per day), so a run stopped after any step
-    and started again publishes the same rows without duplicates.
+    unit, raw and refined partitions per day), and changed days stay marked
+    until they are refined, so a run stopped after any step and started again
+    publishes the same rows without duplicates.
     """
-    raw = ingest_rates(lake, responses)
-    day_rows = refine_entries(raw_as_entries(raw.where(F.col("DT_PARTITION") == F.lit(day))))
-    lake.write_partitions(day_rows, REFINED_TABLE, REFINED)
+    ingest_rates(lake, responses)
+    refine_changed(lake)
+    if not lake.exists(REFINED_TABLE):
+        lake.write_partitions(lake.spark.createDataFrame([], REFINED), REFINED_TABLE, REFINED)
     return lake.table(REFINED_TABLE).where(F.col("DT_PARTITION") == F.lit(day)).select(*REFINED_COLUMNS)
 
 

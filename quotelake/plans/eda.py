@@ -143,20 +143,7 @@ def daily_returns(df: DataFrame, coins: list[str] | None = None) -> DataFrame:
 
 
 def preview_report(spark: SparkSession, source_dir: str, n: int = 100) -> DataFrame:
-    """``n`` refined rows without refining the whole history when one day suffices.
-
-    A refined row needs only the entries of its own day, so the latest payload
-    day is refined first (its timestamp range reaches the Parquet scan); only
-    when that day has fewer than ``n`` rows is every day refined.
-    """
-    from quotelake.functions.columns import utc_day
-    from quotelake.sources.tables import rate_entries
-
-    last = rate_entries(spark, source_dir).agg(F.max(utc_day("timestamp"))).first()[0]
-    if last is not None:
-        recent = daily_rates(spark, source_dir, last, last)
-        if recent.limit(n).count() >= n:
-            return preview(recent, n)
+    """``n`` refined rows; over a stored refined table, :func:`preview` reads only what it shows."""
     return preview(daily_rates(spark, source_dir), n)
 
 

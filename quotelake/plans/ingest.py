@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.functions.columns import utc_day
+from quotelake.functions.columns import epoch_instant, utc_day
 from quotelake.lake import Lake
 from quotelake.operators.winners import latest_per_key
-from quotelake.schemas import QUOTE_FIELDS, RATES_PAYLOAD, RAW_RATES
+from quotelake.schemas import PAYLOAD_OPTIONS, QUOTE_FIELDS, RATES_PAYLOAD, RAW_RATES
 from quotelake.sources.responses import inspect_response
 from quotelake.sources.tables import list_responses, rate_responses
 
@@ -87,6 +87,11 @@ def accepted_documents(inspected: DataFrame) -> DataFrame:
     return accepted(inspected).select(*DOCUMENT_COLUMNS)
 
 
+def landing_day() -> Column:
+    """The requested day, or for live polls the day of the call."""
+    return F.coalesce(F.col("requested_day"), utc_day("requested_at"))
+
+
 def latest_documents(docs: DataFrame) -> DataFrame:
     """The winning document of every request unit.
 
@@ -106,10 +111,8 @@ def latest_documents(docs: DataFrame) -> DataFrame:
         payload=[(c, F.col(c)) for c in ("requested_day", "symbols", "body")],
     )
     out = best.select(*[F.col(f"_w.{c}").alias(c) if c != "endpoint" else F.col(c) for c in DOCUMENT_COLUMNS])
-    payload_ts = F.from_json("body", "timestamp timestamp").getField("timestamp")
-    return out.withColumn("payload_day", utc_day(payload_ts)).withColumn(
-        "landing_day", F.coalesce(F.col("requested_day"), utc_day("requested_at"))
-    )
+    payload_ts = epoch_instant(F.from_json("body", "timestamp double", PAYLOAD_OPTIONS).getField("timestamp"))
+    return out.withColumn("payload_day", utc_day(payload_ts)).withColumn("landing_day", landing_day())
 
 
 def land(lake: Lake, inspected: DataFrame, name: str = "landing_rates") -> DataFrame:
@@ -128,19 +131,39 @@ def land(lake: Lake, inspected: DataFrame, name: str = "landing_rates") -> DataF
     return lake.table(name)
 
 
-def touched_payload_days(lake: Lake, inspected: DataFrame, name: str = "landing_rates") -> DataFrame:
-    """Payload days whose raw rows a landing of ``inspected`` can change.
+def changed_payload_days(lake: Lake, landing_days: list, raw: str, name: str = "landing_rates") -> list:
+    """Payload days to rebuild after documents of ``landing_days`` were landed.
 
-    Those of the new documents, plus those of the documents already landed for
-    the same landing days, which a newer document may replace.  One row per
-    day, so the result is small and broadcast.
+    Those of the documents landed for these days, and those of raw rows whose
+    response is no longer landed.  Both come from stored tables, so a run that
+    stopped after landing finds them again.
     """
-    new_docs = latest_documents(accepted_documents(inspected))
-    days = new_docs.select("payload_day")
-    if lake.exists(name):
-        old = lake.partitions(name, "landing_day", lake.days_of(new_docs.select("landing_day")))
-        days = days.unionByName(old.select("payload_day"))
-    return days.distinct()
+    docs = lake.partitions(name, "landing_day", landing_days)
+    days = docs.select(F.col("payload_day").alias("day"))
+    if lake.exists(raw):
+        stored = lake.table(raw).where(landing_day().isin(landing_days)).select("response_id", "DT_PARTITION").distinct()
+        replaced = stored.join(docs.select("response_id"), "response_id", "left_anti")
+        days = days.union(replaced.select("DT_PARTITION"))
+    return lake.days_of(days)
+
+
+#: Payload days whose raw rows changed since they were last refined.
+CHANGED_DAYS = "changed_days"
+_CHANGED = T.StructType([T.StructField("day", T.DateType())])
+
+
+def mark_changed(lake: Lake, days: list) -> None:
+    known = lake.days_of(lake.table(CHANGED_DAYS)) if lake.exists(CHANGED_DAYS) else []
+    if set(days) - set(known):
+        rows = [(day,) for day in sorted({*known, *days})]
+        lake.write_table(lake.spark.createDataFrame(rows, _CHANGED), CHANGED_DAYS, _CHANGED)
+
+
+def take_changed(lake: Lake, refine) -> None:
+    """Call ``refine(days)`` for the changed days; they stay marked until it has returned."""
+    if lake.exists(CHANGED_DAYS) and (days := lake.days_of(lake.table(CHANGED_DAYS))):
+        refine(days)
+        lake.write_table(lake.spark.createDataFrame([], _CHANGED), CHANGED_DAYS, _CHANGED)
 
 
 def record_quarantine(lake: Lake, rejected: DataFrame, name: str) -> None:
@@ -159,14 +182,19 @@ def landing_summary(landed: DataFrame) -> DataFrame:
 # Raw rates.
 
 
+def rates_document(body: str) -> Column:
+    """A rates body by the declared schema, its ``timestamp`` as an instant."""
+    doc = F.from_json(body, RATES_PAYLOAD, PAYLOAD_OPTIONS)
+    return doc.withField("timestamp", epoch_instant(doc.getField("timestamp")))
+
+
 def unnest_rates(documents: DataFrame) -> DataFrame:
     """One row per coin entry of each document; a repeated key keeps its last occurrence.
 
     The duplicate check sorts each document's entries by key and position and
     keeps the last of every key, inside the row: no shuffle.
     """
-    doc = F.from_json("body", RATES_PAYLOAD)
-    parsed = documents.select("response_id", "requested_day", "requested_at", doc.alias("_doc"))
+    parsed = documents.select("response_id", "requested_day", "requested_at", rates_document("body").alias("_doc"))
     entries = F.transform(
         F.map_entries("_doc.rates"), lambda e, i: F.struct(e["key"].alias("name"), i.alias("pos"), e["value"].alias("q"))
     )
@@ -199,25 +227,28 @@ def ingest_rates(
 
     With ``start``/``end`` only units requested in that range are inspected and
     landed.  Each payload day touched is then rebuilt from every landed
-    document of that day, so a range load equals loading its days one by one
-    and a rerun is idempotent.
+    document of that day, and cleared if none is left, so a range load equals
+    loading its days one by one, a rerun is idempotent and a replaced document
+    leaves no rows behind, also if a run stops part-way and is started again.
     """
     if start is not None or end is not None:
-        day = F.coalesce(F.col("requested_day"), utc_day("requested_at"))
+        day = landing_day()
         if start is not None:
             responses = responses.where(day >= F.lit(start))
         if end is not None:
             responses = responses.where(day <= F.lit(end))
     inspected = lake.stable(inspect_rates(responses))
     record_quarantine(lake, quarantined(inspected), "quarantine_rates")
-    payload_days = lake.days_of(touched_payload_days(lake, inspected))
     landed = land(lake, inspected)
+    landing_days = lake.days_of(accepted(inspected).select(landing_day()))
+    payload_days = changed_payload_days(lake, landing_days, raw)
+    mark_changed(lake, payload_days)
     # Landing partitions holding documents of those payload days, found from
     # two date columns only; then only those partitions' bodies are read.
     pairs = landed.select("landing_day", "payload_day").where(F.col("payload_day").isin(payload_days))
     docs = lake.partitions("landing_rates", "landing_day", lake.days_of(pairs.select("landing_day")))
     docs = docs.where(F.col("payload_day").isin(payload_days))
-    lake.write_partitions(unnest_rates(docs), raw, RAW_RATES, sort_by=("name",))
+    lake.replace_days(unnest_rates(docs), raw, RAW_RATES, payload_days, sort_by=("name",))
     return lake.table(raw)
 
 
@@ -225,13 +256,15 @@ def ingest_rates(
 
 
 def _string_field(entry: Column, field: str) -> Column:
-    value = F.try_variant_get(entry, f"$.{field}", "variant")
-    return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.try_variant_get(entry, f"$.{field}", "string"))
+    """The last occurrence of a field, if it is a string."""
+    same = F.filter(F.map_entries(entry), lambda e: e["key"] == F.lit(field))
+    value = F.try_element_at(same, F.lit(-1))["value"]
+    return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
 
 
 def unnest_coin_list(pages: DataFrame) -> DataFrame:
     """One row per coin of each accepted page; fields that are not strings become NULL."""
-    doc = F.from_json("body", "crypto map<string, variant>")
+    doc = F.from_json("body", "crypto map<string, map<string, variant>>")
     parsed = pages.select("response_id", "requested_at", doc.getField("crypto").alias("_crypto"))
     rows = parsed.select("response_id", "requested_at", F.posexplode("_crypto").alias("pos", "name", "_entry"))
     return rows.select(
@@ -247,9 +280,9 @@ def unnest_coin_list(pages: DataFrame) -> DataFrame:
     )
 
 
-def coin_list_rows(inspected: DataFrame) -> DataFrame:
-    """One row per (coin, snapshot day): the latest page, then the key's last occurrence."""
-    rows = unnest_coin_list(accepted(inspected))
+def coin_list_rows(pages: DataFrame) -> DataFrame:
+    """One row per (coin, snapshot day) of accepted pages: the latest page, then the key's last occurrence."""
+    rows = unnest_coin_list(pages)
     best = latest_per_key(
         rows,
         keys=["name", "DT_PARTITION"],
@@ -260,14 +293,33 @@ def coin_list_rows(inspected: DataFrame) -> DataFrame:
                        "DT_PARTITION")
 
 
+LANDED_LISTS = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("page", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("DT_PARTITION", T.DateType()),
+    ]
+)
+
+
 def ingest_coin_list(lake: Lake, pages: DataFrame, raw: str = "raw_coins") -> DataFrame:
+    """Quarantine, land and load coin-list pages; returns the raw coin table.
+
+    Pages are added to those landed before, and each snapshot day touched is
+    rebuilt from all its pages, so they may arrive one by one or be retried.
+    """
     inspected = lake.stable(inspect_lists(pages))
     record_quarantine(lake, quarantined(inspected), "quarantine_lists")
     landed = accepted(inspected).select(
         "response_id", "requested_at", "page", "body", utc_day("requested_at").alias("DT_PARTITION")
     )
-    lake.overwrite_partitions(landed.dropDuplicates(["response_id"]), "landing_lists")
-    lake.write_partitions(coin_list_rows(inspected), raw, RAW_COINS)
+    days = lake.days_of(landed.select("DT_PARTITION"))
+    if lake.exists("landing_lists"):
+        landed = lake.stable(landed.unionByName(lake.partitions("landing_lists", "DT_PARTITION", days)))
+    lake.write_partitions(landed.dropDuplicates(["response_id"]), "landing_lists", LANDED_LISTS)
+    lake.write_partitions(coin_list_rows(lake.partitions("landing_lists", "DT_PARTITION", days)), raw, RAW_COINS)
     return lake.table(raw)
 
 

@@ -145,13 +145,17 @@ REFINED_TABLE = "daily_rates"
 def refine_into(lake, entries: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """Refine entries into the lake's refined table, replacing only the days refined.
 
-    With ``start``/``end`` only those days are rebuilt, from all the entries
-    given; every other day keeps its files.  Rerunning writes the same rows.
+    With ``start``/``end`` exactly those days are rebuilt, from all the entries
+    given, and cleared if they have none; every other day keeps its files.
+    Rerunning writes the same rows.
     """
     from quotelake.schemas import REFINED
 
     rows = refine_entries(entries_between(entries, start, end))
-    lake.write_partitions(rows, REFINED_TABLE, REFINED, sort_by=("coin_name",))
+    days = []
+    if start is not None or end is not None:
+        days = [d for d in lake.stored_days(REFINED_TABLE) if (start or d) <= d <= (end or d)]
+    lake.replace_days(rows, REFINED_TABLE, REFINED, days, sort_by=("coin_name",))
     return lake.table(REFINED_TABLE)
 
 

@@ -15,8 +15,9 @@ from quotelake.lake import Lake
 from quotelake.operators.ranking import restrict_to
 from quotelake.operators.series import with_previous
 from quotelake.plans import eda, ingest
+from quotelake.plans.ingest import rates_document
 from quotelake.plans.refine import daily_rates, refine_into, with_refined
-from quotelake.schemas import COIN_LIST_PAYLOAD, RATES_PAYLOAD, WATCHLIST
+from quotelake.schemas import COIN_LIST_PAYLOAD, WATCHLIST
 from quotelake.sources.tables import list_responses, rate_entries, rate_responses
 
 
@@ -27,7 +28,7 @@ def _landed_rate_documents(spark, source_dir):
 def parsed_rate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each landed rates document read with the declared schema, envelope fields flattened."""
     docs = _landed_rate_documents(spark, source_dir)
-    parsed = docs.select("response_id", F.from_json("body", RATES_PAYLOAD).alias("d"))
+    parsed = docs.select("response_id", rates_document("body").alias("d"))
     return parsed.select(
         "response_id", "d.success", "d.terms", "d.privacy", "d.timestamp", "d.target",
         F.size("d.rates").cast("long").alias("entries"),

@@ -8,18 +8,21 @@ QUOTE_FIELDS = ["rate", "high", "low", "vol", "cap", "sup", "change", "change_pc
 QUOTE = T.StructType([T.StructField(name, T.DoubleType(), True) for name in QUOTE_FIELDS])
 
 #: The rates payload as the lake reads it: undeclared fields are ignored and
-#: ``timestamp`` is epoch seconds.
+#: ``timestamp`` is epoch seconds, possibly with a fraction.
 RATES_PAYLOAD = T.StructType(
     [
         T.StructField("success", T.StringType(), True),
         T.StructField("terms", T.StringType(), True),
         T.StructField("privacy", T.StringType(), True),
-        T.StructField("timestamp", T.TimestampType(), True),
+        T.StructField("timestamp", T.DoubleType(), True),
         T.StructField("target", T.StringType(), True),
         T.StructField("rates", T.MapType(T.StringType(), QUOTE), True),
     ]
 )
 
+#: Only JSON numbers are numbers: ``"NaN"`` in quotes isn't one.
+PAYLOAD_OPTIONS = {"allowNonNumericNumbers": "false"}
+
 #: Top-level and per-entry field names the rates schema reads.
 RATES_DOCUMENT_FIELDS = ["success", "terms", "privacy", "timestamp", "target", "rates"]
 

@@ -66,13 +66,11 @@ def test_dimension_merges_incrementally(spark):
 
     snaps = coin_snapshots(spark, data_dir("odd"))
     days = sorted(r[0] for r in snaps.select("DT_PARTITION").distinct().collect())
-    lake = Lake.scratch(spark, "dimension")
-    coins.merge_dimension(lake, coins.dimension_versions(snaps.where(F.col("DT_PARTITION") <= days[len(days) // 2])))
-    merged = coins.merge_dimension(lake, coins.dimension_versions(snaps))
-    # Versions closed before the cut keep their rows; open ones are replaced by the full history's.
     full = spark_rows(coins.dimension_versions(snaps))
-    got = spark_rows(merged)
-    full_keys = {(r[0], r[5]) for r in full}
-    assert_same_rows([r for r in got if (r[0], r[5]) in full_keys], full, key=[0, 5])
-    stale = [r for r in got if (r[0], r[5]) not in full_keys]
-    assert stale == []
+    lake = Lake.scratch(spark, "dimension")
+    # The newest half first, then single snapshots out of order, then everything again.
+    merged = coins.merge_dimension(lake, snaps.where(F.col("DT_PARTITION") >= days[len(days) // 2]))
+    for day in days[1 : len(days) // 2 : 2] + days[0 : len(days) // 2 : 2]:
+        merged = coins.merge_dimension(lake, snaps.where(F.col("DT_PARTITION") == day))
+    assert_same_rows(spark_rows(merged), full, key=[0, 5])
+    assert_same_rows(spark_rows(coins.merge_dimension(lake, snaps)), full, key=[0, 5])

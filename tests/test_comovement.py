@@ -1,8 +1,11 @@
+import datetime as dt
 import math
+import random
 
 import pytest
 
 from quotelake.plans import comovement, eda
+from quotelake.plans.refine import daily_rates
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck, spark_rows
 
@@ -49,11 +52,33 @@ def test_groups_match_brute_force(spark, scale):
     assert_same_rows(got, expected, key=[0])
 
 
-def test_small_blocks_give_the_same_links(spark):
-    from quotelake.plans.eda import daily_returns
-    from quotelake.plans.refine import daily_rates
+def _returns(spark, series):
+    start = dt.date(2023, 1, 1)
+    rows = [(start + dt.timedelta(days=i), coin, v) for coin, values in series.items() for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "date date, coin_name string, perc_diff double")
 
-    r = daily_returns(daily_rates(spark, data_dir("sf0.01"))).where("perc_diff IS NOT NULL")
-    big = comovement.verified_links(r, comovement.candidate_pairs(r))
-    small = comovement.verified_links(r, comovement.candidate_pairs(r, block_size=7))
-    assert_same_rows(spark_rows(small), spark_rows(big))
+
+def test_small_blocks_give_the_same_groups(spark):
+    returns = eda.daily_returns(daily_rates(spark, data_dir("sf0.01")))
+    big, small = comovement.correlated_groups(returns), comovement.correlated_groups(returns, block_size=7)
+    assert_same_rows(spark_rows(small), spark_rows(big), key=[0])
+
+
+def test_nearly_constant_series_and_chains_of_links(spark):
+    rng = random.Random(4)
+    noise = [rng.random() for _ in range(40)]
+    series = {"N1": [0.5 + 1e-9 * x for x in noise], "N2": [0.7 + 2e-9 * x for x in noise], "flat": [0.1] * 40}
+    # Made-up coins, each 0.95 correlated with the next one only.
+    walk = [rng.gauss(0, 1) for _ in range(40)]
+    for i in range(12):
+        series[f"W{i:02}"] = walk
+        walk = [0.95 * x + 0.28 * rng.gauss(0, 1) for x in walk]
+    returns = _returns(spark, series)
+    found = {r.coin_name: r.group_id for r in comovement.correlated_groups(returns, block_size=5).collect()}
+    assert found == {c: g for c, g, _ in _brute_force_groups([(d, c, v) for c, x in series.items() for d, v in enumerate(x)])}
+    assert found["N2"] == "N1" and "flat" not in found
+
+
+def test_identical_coins_do_not_emit_all_pairs(spark):
+    series = {f"C{i:03}": [0.1 * ((d * 7) % 5) for d in range(31)] for i in range(300)}
+    assert comovement.coin_links(_returns(spark, series)).count() < 2000
