@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from quotelake.lake import Lake
-from quotelake.plans import ingest
+from quotelake.plans import current, ingest
 from quotelake.sources.tables import rate_responses, table_path
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, spark_rows
@@ -206,3 +206,63 @@ def test_separate_runs_over_one_lake_root_merge_with_stored_data(spark):
     assert_same_rows(spark_rows(later.table("raw_rates")), spark_rows(whole.table("raw_rates")), key=[0, 1])
     assert later.table("landing_rates").count() == whole.table("landing_rates").count()
     assert not later.exists("no_such_table")
+
+
+def _response(key, body, day=dt.date(2023, 3, 4), hour=1, symbols="AAA"):
+    """A made-up successful answer."""
+    at = dt.datetime(2023, 3, 5, hour)
+    return (key, "historical", day, symbols, at, 200, body)
+
+
+def _body(day, rate, name="AAA"):
+    instant = dt.datetime(2023, 3, day, 12, tzinfo=UTC).timestamp()
+    return json.dumps({"success": True, "timestamp": instant, "target": "USD", "rates": {name: {"rate": rate}}})
+
+
+RESPONSES = (
+    "response_id long, endpoint string, requested_day date, symbols string, requested_at timestamp, http_status int, body string"
+)
+
+
+def test_a_replaced_document_leaves_no_rows_on_its_old_day(spark, monkeypatch):
+    first = spark.createDataFrame([_response(1, _body(6, 1.0))], RESPONSES)
+    second = spark.createDataFrame([_response(2, _body(5, 2.0), hour=2), _response(3, _body(6, 3.0, "BBB"), symbols="BBB")], RESPONSES)
+    lake = Lake.scratch(spark, "replace")
+    current.run_day(lake, first, dt.date(2023, 3, 6))
+
+    def stopped(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    # Stop after landing, before and after the raw table is written, and while refining; each time start again.
+    for module, step in ((ingest, "changed_payload_days"), (ingest, "unnest_rates"), (current, "take_changed"), (current, "refine_entries")):
+        with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+            m.setattr(module, step, stopped)
+            current.run_day(lake, second, dt.date(2023, 3, 6))
+    published = current.run_day(lake, second, dt.date(2023, 3, 6))
+    assert [(r.coin_name, r.exchange_rate) for r in published.collect()] == [("BBB", 3.0)]
+    assert {(r.response_id, r.DT_PARTITION.day) for r in lake.table("raw_rates").collect()} == {(2, 5), (3, 6)}
+    assert {(r.coin_name, r.date.day) for r in lake.table("daily_rates").collect()} == {("AAA", 5), ("BBB", 6)}
+
+
+def test_fractional_timestamps_and_quoted_numbers(spark):
+    body = '{"success":true,"timestamp":1678017600.5,"target":"USD","rates":{"AAA":{"rate":1.5,"high":"NaN","low":"2"}}}'
+    lake = Lake.scratch(spark, "numbers")
+    (row,) = ingest.ingest_rates(lake, spark.createDataFrame([_response(1, body)], RESPONSES)).collect()
+    assert (row.rate, row.high, row.low) == (1.5, None, None)
+    assert row.timestamp == dt.datetime(2023, 3, 5, 12, 0, 0, 500_000)
+
+
+def test_coin_list_pages_arrive_one_by_one(spark):
+    pages = [
+        (1, dt.datetime(2023, 3, 8, 1), 1, 200, '{"success":true,"crypto":{"AAA":{"symbol":"x","symbol":"A","name":"Aa"}}}'),
+        (2, dt.datetime(2023, 3, 8, 2), 2, 500, None),
+        (3, dt.datetime(2023, 3, 8, 3), 2, 200, '{"success":true,"crypto":{"BBB":{"symbol":5,"name":"Bb"}}}'),
+    ]
+    frame = lambda rows: spark.createDataFrame(rows, "response_id long, requested_at timestamp, page int, http_status int, body string")
+    lake = Lake.scratch(spark, "pages")
+    for page in pages:
+        table = ingest.ingest_coin_list(lake, frame([page]))
+    found = {(r.name, r.symbol, r.display_name) for r in table.collect()}
+    assert found == {("AAA", "A", "Aa"), ("BBB", None, "Bb")}
+    together = ingest.ingest_coin_list(Lake.scratch(spark, "together"), frame(pages))
+    assert_same_rows(spark_rows(together), spark_rows(table), key=[0])

@@ -1,6 +1,8 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotelake.lake import Lake
 from quotelake.plans import current, refine
@@ -103,3 +105,26 @@ def test_lake_sql_sees_new_partitions_after_sync(spark):
     assert lake.sql(q, day=dt.date(2023, 1, 11)).first().n == expected > 0
     parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {lake.qualified('daily_rates')}").collect()}
     assert parts == {"DT_PARTITION=2023-01-10", "DT_PARTITION=2023-01-11"}
+
+
+def test_a_failed_write_leaves_the_old_table_readable(spark):
+    lake = Lake.scratch(spark, "failure")
+    schema = T.StructType([T.StructField("a", T.LongType())])
+    lake.write_table(spark.range(3).toDF("a"), "numbers", schema)
+    with pytest.raises(Exception, match="made to fail"):
+        lake.write_table(spark.range(9).select(F.raise_error(F.lit("made to fail")).cast("long").alias("a")), "numbers", schema)
+    assert lake.table("numbers").count() == 3
+    again = Lake(spark, lake.root)
+    assert again.exists("numbers") and again.table("numbers").count() == 3
+    again.write_table(again.table("numbers").union(spark.range(1)), "numbers", schema)
+    assert again.table("numbers").count() == 4
+
+
+def test_reload_clears_days_without_entries(spark):
+    entries = rate_entries(spark, data_dir("sf0.01"))
+    lake = Lake.scratch(spark, "clear")
+    refine.refine_into(lake, entries, dt.date(2023, 1, 10), dt.date(2023, 1, 12))
+    gone = entries.where("timestamp < timestamp'2023-01-11 00:00:00Z' OR timestamp >= timestamp'2023-01-12 00:00:00Z'")
+    refine.refine_into(lake, gone, dt.date(2023, 1, 11), dt.date(2023, 1, 12))
+    assert {r[0].day for r in lake.table("daily_rates").select("date").distinct().collect()} == {10, 12}
+    assert lake.stored_days("daily_rates") == [dt.date(2023, 1, 10), dt.date(2023, 1, 12)]
