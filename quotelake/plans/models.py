@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,60 +22,76 @@ from quotelake.plans.eda import daily_returns
 from quotelake.plans.refine import daily_rates
 from quotelake.session import stable
 
-CLUSTERS = 8
+#: Numbers of clusters that are tried.
+CLUSTERS = (2, 4, 8)
 MIN_RETURNS = 10
+#: Standard deviations at which a single day's return stops counting for more.
+SPIKE = 3.0
 SEED = 7
 
 
 def shape_vectors(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """One vector per coin: its z-scored returns on the calendar axis, 0 where missing.
+    """Every coin's ``observations`` and, where it has a shape, a vector of its returns on the calendar axis.
 
-    Z-scoring removes level and scale, so distance reflects the shape of the
-    history: for two series over the same days, squared distance is
-    proportional to one minus their correlation.  The calendar axis comes from
-    the data's own first and last day; a coin holds at most one value per day.
+    Returns are centred, measured in standard deviations, limited to SPIKE so
+    that one wild day can't decide, set to 0 where missing and scaled to unit
+    length, so distance reflects the shape of the history alone.  Coins with
+    fewer than ``min_returns`` returns or constant ones have a NULL vector.
     """
-    valid = returns.where(F.col("perc_diff").isNotNull())
-    first, last = valid.agg(F.min("date"), F.max("date")).first()
+    first, last = returns.where("perc_diff IS NOT NULL").agg(F.min("date"), F.max("date")).first()
     w = Window.partitionBy("coin_name")
-    z = (F.col("perc_diff") - F.avg("perc_diff").over(w)) / F.stddev_pop("perc_diff").over(w)
-    scored = valid.select("coin_name", "date", F.count(F.lit(1)).over(w).alias("_n"), z.alias("_z"))
-    scored = scored.where((F.col("_n") >= F.lit(min_returns)) & F.col("_z").isNotNull() & ~F.isnan("_z"))
-    per_coin = scored.groupBy("coin_name").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.datediff("date", F.lit(first)), "_z"))).alias("_m"),
-        F.count(F.lit(1)).alias("observations"),
+    z = (F.col("perc_diff") - F.avg("perc_diff").over(w)) / F.nullif(F.stddev_pop("perc_diff").over(w), F.lit(0.0))
+    limited = F.greatest(F.least(z, F.lit(SPIKE)), F.lit(-SPIKE))
+    day = F.when(F.col("_z").isNotNull(), F.struct(F.datediff("date", F.lit(first)).alias("d"), "_z"))
+    per_coin = returns.withColumn("_z", limited).groupBy("coin_name").agg(
+        F.map_from_entries(F.collect_list(day)).alias("_m"), F.count("perc_diff").alias("observations")
+    )
+    axis = F.sequence(F.lit(0), F.lit((last - first).days if first is not None else 0))
+    dense = F.transform(axis, lambda i: F.coalesce(F.try_element_at("_m", i), F.lit(0.0)))
+    length = F.sqrt(F.aggregate("_dense", F.lit(0.0), lambda total, v: total + v * v))
+    shaped = (F.col("observations") >= min_returns) & (F.col("_length") > 0)
+    return per_coin.withColumn("_dense", dense).withColumn("_length", length).select(
+        "coin_name", "observations", F.when(shaped, F.transform("_dense", lambda v: v / F.col("_length"))).alias("shape")
+    )
+
+
+def return_clusters(returns: DataFrame, clusters: tuple = CLUSTERS, seed: int = SEED) -> DataFrame:
+    """k-means clusters of coins by return shape.
+
+    One row per coin: ``coin_name``, ``cluster`` and ``distance`` to its centre
+    (NULL if the coin has too few or constant returns), ``observations``, and
+    ``silhouette``, the quality from -1 to 1 of the clustering, which is the
+    best of those tried.
+    """
+    coins = stable(shape_vectors(returns))
+    vectors = coins.where("shape IS NOT NULL").select("coin_name", array_to_vector("shape").alias("features"))
+    n, best = vectors.count(), None
+    for k in sorted({min(k, n - 1) for k in clusters}):
+        if k >= 2:
+            model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=20).fit(vectors)
+            quality = ClusteringEvaluator(predictionCol="cluster").evaluate(model.transform(vectors))
+            if best is None or quality > best[0]:
+                best = quality, model
+    if best is None:  # too few coins to split
+        nothing = {"cluster": F.lit(None).cast("int"), "distance": F.lit(None).cast("double"), "silhouette": F.lit(None).cast("double")}
+        return coins.withColumns(nothing).select("coin_name", "cluster", "observations", "distance", "silhouette")
+    quality, model = best
+    centres = [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
+    # At most as many rows as clusters.
+    centres = F.broadcast(returns.sparkSession.createDataFrame(centres, "cluster int, centre array<double>"))
+    scored = model.transform(vectors).select("coin_name", "cluster").join(centres, "cluster")
+    apart = F.zip_with("shape", "centre", lambda a, b: (a - b) * (a - b))
+    distance = F.sqrt(F.aggregate(apart, F.lit(0.0), lambda total, v: total + v))
+    return coins.join(scored, "coin_name", "left").select(
+        "coin_name", "cluster", "observations", distance.alias("distance"), F.lit(quality).alias("silhouette")
     )
-    axis = F.sequence(F.lit(0), F.lit((last - first).days if first is not None else -1))
-    dense = F.transform(axis, lambda i: F.coalesce(F.element_at("_m", i), F.lit(0.0)))
-    return per_coin.select("coin_name", "observations", array_to_vector(dense).alias("features"))
-
-
-def return_clusters(returns: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
-    """k-means clusters of coins by return shape: coin_name, cluster, observations, distance."""
-    vectors = stable(shape_vectors(returns))
-    n = vectors.count()
-    if min(k, n) < 2:
-        # Too few coins to split: all in cluster 0, at distance 0 from it.
-        return vectors.select("coin_name", F.lit(0).alias("cluster"), "observations", F.lit(0.0).alias("distance"))
-    k = min(k, n)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=20).fit(vectors)
-    centres = model.clusterCenters()
-    scored = model.transform(vectors)
-    spark = returns.sparkSession
-    centre_df = spark.createDataFrame([(i, [float(v) for v in c]) for i, c in enumerate(centres)],
-                                      "cluster int, centre array<double>")
-    # k centres: a bounded broadcast.
-    scored = scored.join(F.broadcast(centre_df), "cluster")
-    diff = F.zip_with(vector_to_array("features"), F.col("centre"), lambda a, b: (a - b) * (a - b))
-    distance = F.sqrt(F.aggregate(diff, F.lit(0.0), lambda acc, v: acc + v))
-    return scored.select("coin_name", F.col("cluster").cast("int"), "observations", distance.alias("distance"))
 
 
 FEATURES = ["r0", "r1", "r2", "vol_change", "ma_gap", "abs_r_mean"]
 
 
 def direction_features(refined: DataFrame) -> DataFrame:
-    """Per coin-day features from the history up to that day, and the next day's direction."""
+    """Per coin-day features from the history up to that day, whether they are ``complete``, and the next day's direction."""
     w = coin_window()
     rows = refined.select("coin_name", "date", "exchange_rate", "volume_exchanged")
     rows = rows.withColumn("r0", relative_change("exchange_rate", F.lag("exchange_rate").over(w)))
@@ -89,7 +106,7 @@ def direction_features(refined: DataFrame) -> DataFrame:
     complete = F.lit(True)
     for c in FEATURES:
         complete = complete & F.col(c).isNotNull() & ~F.isnan(c)
-    return rows.where(complete)
+    return rows.withColumn("complete", complete)
 
 
 def _fit(train: DataFrame):
@@ -99,37 +116,44 @@ def _fit(train: DataFrame):
     return assembler, lr.fit(assembler.transform(train))
 
 
-def direction_model(refined: DataFrame, holdout_days: int = 14):
+def direction_model(refined: DataFrame, holdout_days: int = 14) -> DataFrame:
     """Fit on history and score each coin's latest day.
 
-    Returns (scores, holdout_accuracy): the model is first fitted on days
-    before the last ``holdout_days`` days and measured on those, then refitted
-    on every labelled day to score the latest days.
+    One row per coin: ``coin_name``, its last ``date``, ``prob_up`` and
+    ``predicted_up`` (NULL if its history is too short for all features), and
+    how far the scores can be trusted: ``holdout_accuracy``, the share of right
+    predictions for the last ``holdout_days`` days by a model of the days
+    before, next to ``majority_share``, what always naming the more frequent
+    direction would have reached.  Both are NULL if there is nothing to hold out.
     """
     feats = stable(direction_features(refined))
-    labelled = feats.where(F.col("label").isNotNull())
+    labelled = feats.where("complete AND label IS NOT NULL")
     last_day = labelled.agg(F.max("date")).first()[0]
-    accuracy = None
-    if last_day is not None:
+    latest = feats.where("is_latest").select("coin_name", "date", "complete", *FEATURES)
+    accuracy = majority = None
+    if last_day is None:
+        scores = latest.withColumns({"prob_up": F.lit(None).cast("double"), "predicted_up": F.lit(None).cast("boolean")})
+    else:
         cut = F.date_sub(F.lit(last_day), holdout_days)
         train, test = labelled.where(F.col("date") <= cut), labelled.where(F.col("date") > cut)
-        if train.limit(1).count() and test.limit(1).count():
+        if not train.isEmpty():
             assembler, model = _fit(train)
-            pred = model.transform(assembler.transform(test))
-            accuracy = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    if last_day is None:
-        schema = "coin_name string, date date, prob_up double, predicted_up boolean"
-        empty = refined.sparkSession.createDataFrame([], schema)
-        return empty, None
-    assembler, model = _fit(labelled)
-    latest = model.transform(assembler.transform(feats.where(F.col("is_latest"))))
-    scores = latest.select(
+            right = F.avg((F.col("prediction") == F.col("label")).cast("double"))
+            accuracy, up = model.transform(assembler.transform(test)).agg(right, F.avg("label")).first()
+            majority = max(up, 1 - up)
+        assembler, model = _fit(labelled)
+        predicted = model.transform(assembler.transform(latest.where("complete"))).select(
+            "coin_name", vector_to_array("probability")[1].alias("prob_up"), (F.col("prediction") == 1.0).alias("predicted_up")
+        )
+        scores = latest.join(predicted, "coin_name", "left")
+    return scores.select(
         "coin_name",
         "date",
-        vector_to_array("probability")[1].alias("prob_up"),
-        (F.col("prediction") == F.lit(1.0)).alias("predicted_up"),
+        "prob_up",
+        "predicted_up",
+        F.lit(accuracy).cast("double").alias("holdout_accuracy"),
+        F.lit(majority).cast("double").alias("majority_share"),
     )
-    return scores, accuracy
 
 
 def return_clusters_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -137,5 +161,4 @@ def return_clusters_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def direction_model_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    scores, _ = direction_model(daily_rates(spark, source_dir, columns=["exchange_rate", "volume_exchanged"]))
-    return scores
+    return direction_model(daily_rates(spark, source_dir, columns=["exchange_rate", "volume_exchanged"]))

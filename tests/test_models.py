@@ -5,7 +5,9 @@ import math
 import random
 
 from quotelake.plans import models
+from quotelake.plans.refine import daily_rates
 from quotelake.schemas import REFINED
+from tests.conftest import data_dir
 
 
 def _history(spark, coins, days, rate_fn):
@@ -32,11 +34,23 @@ def test_clusters_separate_planted_shapes(spark):
     df = _history(spark, [f"P{i}" for i in range(10)], 60, rate)
     from quotelake.plans.eda import daily_returns
 
-    out = {r.coin_name: r.cluster for r in models.return_clusters(daily_returns(df), k=2).collect()}
+    out = {r.coin_name: r.cluster for r in models.return_clusters(daily_returns(df), clusters=(2,)).collect()}
     assert len(out) == 10
     assert len({out[f"P{i}"] for i in range(5)}) == 1
     assert len({out[f"P{i}"] for i in range(5, 10)}) == 1
     assert out["P0"] != out["P9"]
+    assert models.return_clusters(daily_returns(df)).first().silhouette > 0.8
+    short = _history(spark, ["P0", "flat"], 5, lambda c, i: 1.0)
+    assert {(r.coin_name, r.cluster) for r in models.return_clusters(daily_returns(short)).collect()} == {("P0", None), ("flat", None)}
+
+
+def test_every_coin_of_the_folder_is_returned(spark):
+    folder = data_dir("sf0.01")
+    coins = {r[0] for r in daily_rates(spark, folder).select("coin_name").distinct().collect()}
+    clusters = models.return_clusters_report(spark, folder).collect()
+    assert {r.coin_name for r in clusters} == coins
+    assert {r.coin_name for r in models.direction_model_report(spark, folder).collect()} == coins
+    assert -1 <= clusters[0].silhouette <= 1
 
 
 def test_direction_model_learns_a_planted_rule(spark):
@@ -55,9 +69,8 @@ def test_direction_model_learns_a_planted_rule(spark):
         return rates[(k, i)]
 
     df = _history(spark, [f"Q{i}" for i in range(20)], 80, rate)
-    scores, accuracy = models.direction_model(df, holdout_days=14)
-    assert accuracy is not None and accuracy > 0.9
-    rows = scores.collect()
+    rows = models.direction_model(df, holdout_days=14).collect()
+    assert rows[0].holdout_accuracy > 0.9 > rows[0].majority_share
     assert {r.coin_name for r in rows} == {f"Q{i}" for i in range(20)}
     assert all(r.date == dt.date(2023, 1, 1) + dt.timedelta(days=79) for r in rows)
     # Day 79 is odd-indexed, so it rose; the rule says the next day falls.
