@@ -44,7 +44,7 @@ NOVEL = 0.2
 #: pretrained model, and the count with which escapes begin.
 DISCOUNT, FIRST = 0.95, 20
 #: Text scored together, in bytes.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 5 << 20
 #: Distinct contexts that a task gathers before it passes them on.
 GATHERED = 1_500_000
 

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotelake.functions.columns import utc_day
 from quotelake.lake import Lake
 from quotelake.operators.winners import latest_per_key
+from quotelake.plans.ingest import ingest_coin_list, inspect_lists
 from quotelake.plans.refine import daily_key_rows, daily_rates, with_refined
 from quotelake.schemas import COIN_FIELDS
-from quotelake.sources.tables import coin_snapshots
+from quotelake.sources.tables import coin_snapshots, list_responses
 
 ATTRIBUTES = ["symbol", "display_name", "name_full", "icon_url"]
 
@@ -90,15 +92,16 @@ SNAPSHOTS = T.StructType(
 )
 
 
-def merge_dimension(lake: Lake, snapshots: DataFrame, name: str = "coin_dimension") -> DataFrame:
+def merge_dimension(lake: Lake, snapshots: DataFrame, name: str = "coin_dimension", replace: bool = False) -> DataFrame:
     """Add snapshots, in any order and number, to the lake and bring the dimension up to date.
 
     A snapshot can extend, split or end versions on both sides of its date, so
-    the snapshots are kept and the versions made anew from all of them.
+    the snapshots are kept and the versions made anew from all of them.  Rows of
+    a date that is already known are added to it, or ``replace`` it.
     """
     kept = f"{name}_snapshots"
     rows = snapshots.select("name", F.col("crypto_info").cast(SNAPSHOTS["crypto_info"].dataType), "DT_PARTITION")
-    if lake.exists(kept):
+    if lake.exists(kept) and not replace:
         days = lake.days_of(rows.select("DT_PARTITION"))
         rows = lake.stable(rows.unionByName(lake.partitions(kept, "DT_PARTITION", days)).distinct())
     lake.write_partitions(rows, kept, SNAPSHOTS)
@@ -159,6 +162,42 @@ def with_coin_names(refined: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def with_coin_versions(refined: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each refined row with the version of its coin in the latest snapshot on or before its day.
+
+    The snapshot calendar (one date per week) is looked up in place, so the
+    dimension is joined by name, with few versions to choose from.  A coin
+    missing from that snapshot has no version.
+    """
+    dates = sorted(r[0] for r in snapshots.select("DT_PARTITION").distinct().collect())
+    calendar = F.array(*[F.lit(d) for d in dates]).cast("array<date>")
+    snapshot = F.array_max(F.filter(calendar, lambda d: d <= F.col("date")))
+    versions = dimension_versions(snapshots).withColumnRenamed("name", "_name")
+    rows = refined.select("coin_name", "date", "exchange_rate", "market_cap", snapshot.alias("_snapshot"))
+    valid = (F.col("coin_name") == F.col("_name")) & F.col("_snapshot").between(F.col("valid_from"), F.col("valid_to"))
+    return rows.join(versions, valid, "left").select(
+        "coin_name", "date", "exchange_rate", "market_cap", *ATTRIBUTES, "valid_from", "valid_to"
+    )
+
+
+def complete_snapshots(pages: DataFrame, coins: DataFrame) -> DataFrame:
+    """Raw coin rows, in the snapshots' layout, of the days on which every page asked for was answered.
+
+    ``pages`` are inspected responses.  A day with a page that never succeeded
+    would read as delistings, so it waits until the page has been loaded.
+    """
+    day = utc_day("requested_at").alias("DT_PARTITION")
+    answered = pages.groupBy(day, "page").agg(F.max(F.col("_inspect.reason").isNull()).alias("ok"))
+    complete = answered.groupBy("DT_PARTITION").agg(F.min("ok").alias("ok")).where("ok").select("DT_PARTITION")
+    info = F.struct("symbol", F.col("display_name").alias("name"), "name_full", "icon_url").alias("crypto_info")
+    return coins.join(complete, "DT_PARTITION", "left_semi").select("name", info, "DT_PARTITION")
+
+
+def weekly_run(lake: Lake, responses: DataFrame) -> DataFrame:
+    """Ingest coin-list pages and merge the complete snapshot days into the dimension."""
+    return merge_dimension(lake, complete_snapshots(inspect_lists(responses), ingest_coin_list(lake, responses)), replace=True)
+
+
 # Reports over the tables of a lake folder.
 
 
@@ -167,6 +206,18 @@ def dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge_dimension(lake, coin_snapshots(spark, source_dir))
 
 
+def weekly_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The folder's coin-list pages on top of the dimension made from its earlier snapshots."""
+    lake = Lake.scratch(spark, "weekly-run")
+    merge_dimension(lake, coin_snapshots(spark, source_dir))
+    return weekly_run(lake, list_responses(spark, source_dir))
+
+
+def with_coin_versions_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    refined = daily_rates(spark, source_dir, columns=["exchange_rate", "market_cap"])
+    return with_coin_versions(refined, coin_snapshots(spark, source_dir))
+
+
 def list_changes_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return list_changes(coin_snapshots(spark, source_dir))
 
@@ -227,3 +278,11 @@ SELECT d.coin_name, d.date, d.exchange_rate, d.market_cap,
        max(res.snapshot_date) AS snapshot_date
 FROM d LEFT JOIN res ON res.name = d.coin_name AND res.snapshot_date <= d.date
 GROUP BY d.coin_name, d.date, d.exchange_rate, d.market_cap""")
+
+WITH_COIN_VERSIONS_SQL = with_refined(f"""
+, v AS ({DIMENSION_SQL}),
+s AS (SELECT d.coin_name, d.date, d.exchange_rate, d.market_cap,
+             (SELECT max(DT_PARTITION) FROM coin_snapshots WHERE DT_PARTITION <= d.date) AS snapshot FROM d)
+SELECT s.coin_name, s.date, s.exchange_rate, s.market_cap, v.symbol, v.display_name, v.name_full, v.icon_url,
+       v.valid_from, v.valid_to
+FROM s LEFT JOIN v ON v.name = s.coin_name AND s.snapshot BETWEEN v.valid_from AND v.valid_to""")

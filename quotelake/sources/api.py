@@ -6,9 +6,8 @@ Each call is one row shaped like the raw response tables (status and body
 verbatim), ready for inspection and landing.  The access key is read from the
 executor's environment and never enters rows, options or error text.
 
-Transports: ``http`` (timeout and bounded retries with back-off) and
-``replay``, which answers from a recorded response table for offline runs and
-tests.
+Calls have a timeout and bounded retries with back-off.  Offline runs take
+recorded answers instead (:mod:`quotelake.sources.recorded`).
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ RESPONSE_SCHEMA = (
     "response_id bigint, endpoint string, requested_day date, symbols string, "
     "requested_at timestamp, http_status int, body string"
 )
+LIST_SCHEMA = "response_id bigint, requested_at timestamp, page int, http_status int, body string"
 RETRY_STATUS = {429, 500, 502, 503, 504}
 
 
@@ -60,32 +60,6 @@ def http_call(url: str, timeout: float, retries: int, backoff: float):
     return status, body
 
 
-class _Replay:
-    """Answers a call with the latest recorded response of the same unit."""
-
-    def __init__(self, path: str):
-        import pyarrow.parquet as pq
-
-        names = pq.read_schema(path).names
-        if "endpoint" in names:
-            columns = ["endpoint", "requested_day", "symbols", "requested_at", "http_status", "body"]
-            table = pq.read_table(path, columns=columns)
-        else:
-            # Coin-list pages: one unit per call of the list endpoint.
-            table = pq.read_table(path, columns=["requested_at", "http_status", "body"])
-        self.latest = {}
-        for row in table.to_pylist():
-            endpoint = row.get("endpoint", "list")
-            day = row.get("requested_day") if endpoint == "historical" else None
-            key = (endpoint, day, row.get("symbols") or "")
-            if key not in self.latest or row["requested_at"] > self.latest[key]["requested_at"]:
-                self.latest[key] = row
-
-    def __call__(self, endpoint, day, symbols):
-        row = self.latest.get((endpoint, day, symbols or ""))
-        return (404, None) if row is None else (row["http_status"], row["body"])
-
-
 class RatesApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
@@ -93,6 +67,8 @@ class RatesApiReader(DataSourceReader):
     def partitions(self):
         o = self.options
         endpoint = o.get("endpoint", "historical")
+        if endpoint == "list":
+            return [CallPartition(endpoint, None, str(page)) for page in range(1, int(o.get("pages", "1")) + 1)]
         batches = [b for b in o.get("batches", "").split("|") if b] or [""]
         if endpoint != "historical":
             return [CallPartition(endpoint, None, b) for b in batches]
@@ -106,22 +82,24 @@ class RatesApiReader(DataSourceReader):
 
         o = self.options
         params = {"access_key": os.environ.get(o.get("key_env", "RATES_API_KEY"), "")}
-        if p.endpoint != "list":
+        if p.endpoint == "list":
+            params["page"] = p.symbols
+        else:
             params["expand"] = "1"
-        if p.symbols:
-            params["symbols"] = p.symbols
+            if p.symbols:
+                params["symbols"] = p.symbols
         path = p.day.isoformat() if p.endpoint == "historical" else p.endpoint
         return f"{o.get('base_url', '').rstrip('/')}/{path}?{urlencode(params)}"
 
     def read(self, partition: CallPartition):
         o = self.options
         requested_at = dt.datetime.now(dt.timezone.utc)
-        if o.get("transport", "http") == "replay":
-            status, body = _Replay(o["replay_path"])(partition.endpoint, partition.day, partition.symbols)
-        else:
-            status, body = http_call(self._url(partition), float(o.get("timeout", "30")),
-                                     int(o.get("retries", "3")), float(o.get("backoff", "1.0")))
+        status, body = http_call(self._url(partition), float(o.get("timeout", "30")),
+                                 int(o.get("retries", "3")), float(o.get("backoff", "1.0")))
         rid = response_id(partition.endpoint, partition.day, partition.symbols, requested_at)
+        if partition.endpoint == "list":
+            yield (rid, requested_at, int(partition.symbols), status, body)
+            return
         yield (rid, partition.endpoint, partition.day, partition.symbols or None, requested_at, status, body)
 
 
@@ -133,7 +111,7 @@ class RatesApiSource(DataSource):
         return "rates_api"
 
     def schema(self):
-        return RESPONSE_SCHEMA
+        return LIST_SCHEMA if self.options.get("endpoint") == "list" else RESPONSE_SCHEMA
 
     def reader(self, schema):
         return RatesApiReader(self.options)
@@ -150,7 +128,7 @@ def read_rates_api(spark: SparkSession, start: dt.date, end: dt.date, batches: l
 
 
 def read_coin_list_api(spark: SparkSession, **options) -> DataFrame:
-    """One call of the coin-list endpoint."""
+    """One call of the coin-list endpoint for each of ``pages`` pages, in the shape its ingestion takes."""
     spark.dataSource.register(RatesApiSource)
     reader = spark.read.format("rates_api").option("endpoint", "list")
     for k, v in options.items():

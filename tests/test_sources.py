@@ -1,36 +1,36 @@
-"""The API data source (replay transport, no network) and the JSON landing files."""
+"""The API data source (no network) and the JSON landing files."""
 
 import datetime as dt
 
-import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from quotelake.lake import Lake
 from quotelake.plans import ingest
-from quotelake.sources import api, landing_files
-from quotelake.sources.tables import rate_responses, table_path
+from quotelake.sources import api, landing_files, recorded
+from quotelake.sources.tables import rate_responses
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, spark_rows
 
 
-def test_replayed_calls_answer_with_latest_recorded_response(spark):
-    path = table_path(data_dir("sf0.01"), "rate_responses")
-    con = duckdb.connect()
-    recorded = con.execute(
-        f"SELECT requested_day, symbols, arg_max(http_status, requested_at), arg_max(body, requested_at) "
-        f"FROM read_parquet('{path}') WHERE endpoint = 'historical' GROUP BY 1, 2").fetchall()
-    batches = sorted({r[1] for r in recorded})
-    days = sorted({r[0] for r in recorded})
-    df = api.read_rates_api(spark, days[0], days[-1], batches, transport="replay", replay_path=path)
-    assert df.rdd.getNumPartitions() == len(days) * len(batches)
-    got = {(r.requested_day, r.symbols): (r.http_status, r.body) for r in df.collect()}
-    for day, sym, status, body in recorded:
-        assert got[(day, sym)] == (status, body)
-    missing = [k for k in got if k not in {(r[0], r[1]) for r in recorded}]
-    assert all(got[k] == (404, None) for k in missing)
-    # Replayed calls go through the same ingestion as landed responses.
-    raw = ingest.ingest_rates(Lake.scratch(spark, "replayed"), df)
-    assert raw.count() > 0
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_recorded_answers_stop_at_the_first_usable_one(spark, scale):
+    responses = rate_responses(spark, data_dir(scale))
+    rejected = {r.response_id for r in ingest.quarantine_rates_job(spark, data_dir(scale)).collect()}
+    units = {}
+    for r in responses.where("endpoint = 'historical' AND requested_day IS NOT NULL").dropDuplicates(["response_id"]).collect():
+        units.setdefault((r.requested_day, r.symbols), []).append(r)
+    want = []
+    for answers in units.values():
+        for attempt, r in enumerate(sorted(answers, key=lambda r: (r.requested_at, r.response_id)), 1):
+            want.append((r.response_id, attempt))
+            if r.response_id not in rejected:
+                break
+    found = recorded.recorded_rates(responses, dt.date(2023, 3, 1), dt.date(2023, 3, 14))
+    assert sorted((r.response_id, r.attempt) for r in found.collect()) == sorted(want)
+    assert ingest.ingest_rates(Lake.scratch(spark, "recorded"), found).count() > 0
+    pages = recorded.recorded_coin_lists_job(spark, data_dir(scale))
+    assert ingest.ingest_coin_list(Lake.scratch(spark, "recorded"), pages).count() > 0
 
 
 def test_http_transport_reports_unreachable_host_as_no_response():
@@ -98,12 +98,13 @@ def test_http_call_does_not_retry_client_errors(monkeypatch):
     assert api.http_call("http://rates.invalid/list", 1.0, 3, 0.0) == (401, '{"success":false}')
 
 
-def test_replayed_coin_list_call(spark):
-    path = table_path(data_dir("sf0.01"), "list_responses")
-    latest = duckdb.connect().execute(
-        f"SELECT arg_max(http_status, requested_at), arg_max(body, requested_at) FROM read_parquet('{path}')").fetchone()
-    rows = api.read_coin_list_api(spark, transport="replay", replay_path=path).collect()
-    assert [(r.endpoint, r.http_status, r.body) for r in rows] == [("list", latest[0], latest[1])]
+def test_coin_list_calls_have_the_shape_of_their_ingestion(spark, monkeypatch):
+    monkeypatch.setattr(api, "http_call", lambda *args: (200, "{}"))
+    reader = api.RatesApiReader({"endpoint": "list", "pages": "2"})
+    rows = [row for p in reader.partitions() for row in reader.read(p)]
+    assert [(r[2], r[3], r[4]) for r in rows] == [(1, 200, "{}"), (2, 200, "{}")]
+    pages = spark.createDataFrame(rows, api.LIST_SCHEMA)
+    assert ingest.ingest_coin_list(Lake.scratch(spark, "api"), pages).count() == 0
 
 
 def test_reader_plans_one_call_per_day_and_batch_and_keeps_the_key_out_of_rows(spark, monkeypatch):
@@ -119,6 +120,6 @@ def test_reader_plans_one_call_per_day_and_batch_and_keeps_the_key_out_of_rows(s
     assert "symbols=BTC%2CETH" in url and "expand=1" in url
     live = api.RatesApiReader({"endpoint": "live", "batches": "BTC"}).partitions()
     assert [(p.endpoint, p.day, p.symbols) for p in live] == [("live", None, "BTC")]
-    row = next(api.RatesApiReader({"transport": "replay", "replay_path": table_path(data_dir("sf0.01"), "rate_responses")})
-               .read(parts[0]))
+    monkeypatch.setattr(api, "http_call", lambda *args: (None, None))
+    row = next(reader.read(parts[0]))
     assert all("made-up-key" not in str(v) for v in row)
