@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import safe_ratio, scaled, utc_day
-from quotelake.operators.ranking import ntile_from_rank, rank_by_sort, rank_within
+from quotelake.operators.ranking import ntile_from_rank, rank_by_sort, rank_within, restrict_to
 from quotelake.plans.eda import BILLION, daily_returns
 from quotelake.plans.refine import daily_key_rows, daily_rates, with_refined
+from quotelake.session import stable
 from quotelake.sources.tables import rate_entries
 
 LEADERBOARD_K = 10
@@ -256,3 +257,58 @@ FROM (SELECT coin_name, min(date) AS first_day FROM d GROUP BY coin_name) GROUP
 IN_BTC_SQL = with_refined("""
 SELECT d.coin_name, d.date, d.exchange_rate / nullif(b.exchange_rate, 0e0) AS rate_in_btc
 FROM d JOIN d b ON b.date = d.date AND b.coin_name = 'BTC'""")
+
+
+# A market index.
+
+INDEX_MEMBERS = 10
+
+
+def market_index(refined: DataFrame, k: int = INDEX_MEMBERS) -> DataFrame:
+    """An index of the ``k`` leading coins, starting at 100 and reweighted by market cap each month.
+
+    Members are chosen on a month's first day with rows.  Until the next choice
+    the index moves with their weighted rates, a coin without a quote keeping
+    its last one.  Returns ``date``, ``index_value`` and ``members``.
+
+    All joins are between the calendar, the members of each month and those
+    coins' own rows; windows over all days hold one row per calendar day.
+    """
+    rows = refined.select("coin_name", "date", "exchange_rate", "market_cap")
+    days = stable(rows.select("date").distinct())
+    month = F.trunc("date", "month")
+    first = days.groupBy(month).agg(F.min("date").alias("date")).select("date")
+    leading = Window.partitionBy("date").orderBy(F.desc("market_cap"), "coin_name")
+    chosen = rows.where("market_cap > 0 AND exchange_rate > 0").join(first, "date")
+    chosen = chosen.withColumn("_rank", F.row_number().over(leading)).where(F.col("_rank") <= k)
+    share = F.col("market_cap") / F.sum("market_cap").over(Window.partitionBy("date"))
+    chosen = stable(
+        chosen.select(F.col("date").alias("base"), "coin_name", share.alias("weight"), F.col("exchange_rate").alias("base_rate"))
+    )
+
+    # Each day belongs to the last choice before it; the day of a choice still to the one before.
+    bases = chosen.groupBy("base").agg(F.count("*").cast("int").alias("chosen"))
+    by_day = Window.orderBy("date")
+    calendar = days.join(bases, F.col("date") == F.col("base"), "left")
+    calendar = calendar.withColumns(
+        {
+            "base": F.last("base", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+            "members": F.last("chosen", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0)),
+            "is_base": F.col("chosen").isNotNull(),
+        }
+    ).where("members IS NOT NULL")
+    held = calendar.join(chosen, "base").select("date", "coin_name", "weight", "base_rate")
+    quotes = restrict_to(rows.where("exchange_rate IS NOT NULL"), chosen).select("coin_name", "date", "exchange_rate")
+    known = Window.partitionBy("coin_name").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    rated = held.join(quotes, ["coin_name", "date"], "full").withColumn("rate", F.last("exchange_rate", ignorenulls=True).over(known))
+    growth = rated.groupBy("date").agg(F.sum(F.col("weight") * F.col("rate") / F.col("base_rate")).alias("growth"))
+
+    # The level at a day's base is the product of the growth up to each choice before the day.
+    moved = calendar.join(growth, "date", "left").withColumn("growth", F.coalesce("growth", F.lit(1.0)))
+    steps = F.collect_list(F.when(F.col("is_base"), F.col("growth"))).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    level = F.aggregate(steps, F.lit(100.0), lambda total, step: total * step)
+    return moved.select("date", (level * F.col("growth")).alias("index_value"), "members")
+
+
+def market_index_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market_index(daily_rates(spark, source_dir, columns=["exchange_rate", "market_cap"]))
