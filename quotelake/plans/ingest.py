@@ -25,6 +25,7 @@ from quotelake.functions.columns import epoch_instant, utc_day
 from quotelake.lake import Lake
 from quotelake.operators.winners import latest_per_key
 from quotelake.schemas import PAYLOAD_OPTIONS, QUOTE_FIELDS, RATES_PAYLOAD, RAW_RATES
+from quotelake.sources.landing_files import read_landing_files, unit_key, write_landing_files
 from quotelake.sources.responses import inspect_response
 from quotelake.sources.tables import list_responses, rate_responses
 
@@ -323,6 +324,31 @@ def ingest_coin_list(lake: Lake, pages: DataFrame, raw: str = "raw_coins") -> Da
     return lake.table(raw)
 
 
+def landed_files(lake: Lake, rates: DataFrame, lists: DataFrame) -> DataFrame:
+    """Land the accepted bodies of both endpoints as one JSON file per request unit, and read them back.
+
+    A rates unit is that of the landing table; a coin-list unit is a page on the
+    day of the call.  Returns ``source``, ``response_id``, ``landing_day`` and ``body``.
+    """
+    page = F.concat(F.lit("page-"), F.col("page").cast("string"))
+    pages = latest_per_key(
+        accepted(lake.stable(inspect_lists(lists))),
+        keys=[utc_day("requested_at").alias("landing_day"), "page"],
+        order=[("requested_at", F.col("requested_at")), ("response_id", F.col("response_id"))],
+        payload=[("body", F.col("body"))],
+    ).select("landing_day", "page", "_w.response_id", "_w.body")
+    out = []
+    for source, documents, unit in (
+        ("rates", land(lake, lake.stable(inspect_rates(rates))), unit_key()),
+        ("list", lake.stable(pages), page),
+    ):
+        write_landing_files(documents, lake.path(f"files_{source}"), unit)
+        calls = documents.select("landing_day", unit.alias("unit"), "response_id")
+        files = read_landing_files(lake.spark, lake.path(f"files_{source}")).join(calls, ["landing_day", "unit"])
+        out.append(files.select(F.lit(source).alias("source"), "response_id", "landing_day", "body"))
+    return out[0].union(out[1])
+
+
 # Audits of the responses.
 
 
@@ -372,6 +398,11 @@ def ingest_rates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_rates(lake, rate_responses(spark, source_dir))
 
 
+def landed_files_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = Lake.scratch(spark, "landed-files")
+    return landed_files(lake, rate_responses(spark, source_dir), list_responses(spark, source_dir))
+
+
 def quarantine_lists_job(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lake.scratch(spark, "quarantine-lists")
     lake.write_table(quarantined(inspect_lists(list_responses(spark, source_dir))), "quarantine_lists", QUARANTINE)

@@ -266,3 +266,17 @@ def test_coin_list_pages_arrive_one_by_one(spark):
     assert found == {("AAA", "A", "Aa"), ("BBB", None, "Bb")}
     together = ingest.ingest_coin_list(Lake.scratch(spark, "together"), frame(pages))
     assert_same_rows(spark_rows(together), spark_rows(table), key=[0])
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_one_landed_file_per_unit(spark, scale):
+    pages = {}
+    for r in sorted(_rows(scale, "list_responses"), key=lambda r: (r["requested_at"], r["response_id"])):
+        if _reason(r, "crypto") is None:
+            day = r["requested_at"].astimezone(UTC).date()
+            pages[day, r["page"]] = ("list", r["response_id"], day, r["body"])
+    rates = []
+    for r in _landed(scale):
+        day = r["requested_day"] or r["requested_at"].astimezone(UTC).date()
+        rates.append(("rates", r["response_id"], day, r["body"]))
+    assert_same_rows(spark_rows(ingest.landed_files_job(spark, data_dir(scale))), [*rates, *pages.values()], key=[0, 1])
