@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +108,10 @@ class Lake:
             .partitionBy(partition_by)
             .parquet(self.path(name))
         )
-        return sorted(written.get["days"] or [])
+        try:
+            return sorted(written.get["days"])
+        except Py4JJavaError:  # an input known to be empty is planned away, and its metrics with it
+            return []
 
     def overwrite(self, df: DataFrame, name: str) -> str:
         """Write a new version of an unpartitioned table and return its folder.
