@@ -74,7 +74,10 @@ def format_trees(messages: DataFrame, branches: int | None = None) -> DataFrame:
     """
     empty = F.lit("")
     details = F.struct(
-        F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"), "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")
+        F.coalesce("role", empty).alias("role"),
+        F.coalesce("text", empty).alias("text"),
+        "parent_id",
+        F.coalesce("score", F.lit(0.0)).alias("score"),
     )
     usable = messages.where("tree_id IS NOT NULL AND message_id IS NOT NULL")
     single = usable.groupBy("tree_id", "message_id").agg(F.min(details).alias("m")).select("tree_id", "message_id", "m.*")

@@ -109,12 +109,12 @@ class Group:
         at = np.minimum(np.searchsorted(self.known, grams), len(self.known) - 1)
         hit = np.flatnonzero(self.known[at] == grams)
         doc = np.searchsorted(rows, hit, side="right") - 1
+        place = hit - rows[doc]
         # Windows start every ``step`` n-grams of a document; take those that cover a hit.
-        last = (hit - rows[doc]) // self.step
         back = np.arange(-(-self.window // self.step))
-        start = (last[:, None] - back) * self.step
-        doc, start = np.repeat(doc, len(back)), start.ravel()
-        covers = (start >= 0) & (start + self.window > np.repeat(hit - rows[np.searchsorted(rows, hit, side="right") - 1], len(back)))
+        start = ((place // self.step)[:, None] - back) * self.step
+        doc, place, start = np.repeat(doc, len(back)), np.repeat(place, len(back)), start.ravel()
+        covers = (start >= 0) & (start + self.window > place)
         windows = np.unique(np.stack([doc[covers], start[covers]], axis=1), axis=0)
         for low in range(0, len(windows), 4096):
             doc, start = windows[low : low + 4096].T
@@ -123,7 +123,9 @@ class Group:
             content = grams[np.minimum(place, len(grams) - 1)]
             keys = _bands(content, used, self.count)
             left, right = np.searchsorted(self.keys, keys, "left"), np.searchsorted(self.keys, keys, "right")
-            pairs = {(w, int(self.owner[k])) for w, b in zip(*np.nonzero(right > left), strict=True) for k in range(left[w, b], right[w, b])}
+            pairs = set()
+            for w, band in np.argwhere(right > left):
+                pairs.update((w, int(template)) for template in self.owner[left[w, band] : right[w, band]])
             for w, template in sorted(pairs):
                 inside = np.isin(content[w], self.grams[template]) & used[w]
                 contained = len(np.unique(content[w][inside])) / len(self.grams[template])

@@ -81,15 +81,20 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
 def _sign(batches, size: int, threshold: float, runs: int):
     seeds = mix(np.arange(1, runs + 1, dtype=np.uint64))
     for batch in chunks(batches):
-        ids, sizes, paths = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int32), [seeds[:0]] * batch.num_rows
+        ids, sizes = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int32)
+        paths = [seeds[:0]] * batch.num_rows
         for row, tokens, ids[row] in _sets(batch, size):
             sizes[row], grown = len(tokens), seeds
             for _ in range(FIRST_DEPTH):
                 grown = grow(grown, tokens, threshold)
             paths[row] = grown
-        none = sizes == 0
         yield pa.record_batch(
-            {"doc_id": batch.column("doc_id").cast(pa.int64()), "set_id": pa.array(ids, mask=none), "size": pa.array(sizes), "paths": _lists(paths)}
+            {
+                "doc_id": batch.column("doc_id").cast(pa.int64()),
+                "set_id": pa.array(ids, mask=sizes == 0),
+                "size": pa.array(sizes),
+                "paths": _lists(paths),
+            }
         )
 
 
