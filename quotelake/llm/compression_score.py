@@ -45,6 +45,8 @@ NOVEL = 0.2
 DISCOUNT, FIRST = 0.95, 20
 #: Text scored together, in bytes.
 BLOCK_BYTES = 5 << 20
+#: Text in which a token counts once for the trie, in bytes.
+COUNTED_BYTES = 4 << 20
 #: Distinct contexts that a task gathers before it passes them on.
 GATHERED = 1_500_000
 
@@ -87,7 +89,7 @@ def _merge(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _count_contexts(batches):
     codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in chunks(batches):
+    for batch in chunks(batches, limit=COUNTED_BYTES):
         words, (data, _) = tokens_of(batch.column("text")), text_bytes(batch.column("text"))
         # The trie has to predict new tokens, which resemble the distinct ones, not the frequent ones.
         token = np.unique(words.hashes, return_index=True)[1]

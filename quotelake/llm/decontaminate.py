@@ -29,7 +29,7 @@ from quotelake.llm.words import chunks, words_of
 from quotelake.sources.tables import read_table
 
 #: Text of one index segment, in bytes.
-SEGMENT_BYTES = 6 << 20
+SEGMENT_BYTES = 4 << 20
 #: Word sequences searched for at once; more of them are searched in several passes.
 PHRASES_PER_PASS = 400_000
 #: Words of a benchmark item that must occur in a row to count as a leak.

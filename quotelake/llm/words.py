@@ -16,7 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text handled at once, in bytes; a longer document is still taken whole.
-CHUNK_BYTES = 4 << 20
+#: Hashing takes some 30 times as much memory.
+CHUNK_BYTES = 1 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -77,6 +78,8 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # Python workers outlive their task: give back what its batches took.
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass
