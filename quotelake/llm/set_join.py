@@ -7,7 +7,9 @@ each node a set follows each of its tokens with a chance of
 one next token on average, so they keep meeting in some bucket, while sets
 that only share a passage part after a few tokens.  Buckets that are still
 large grow further tokens; small ones are compared pair by pair, exactly.
-The number of runs follows from the wanted recall.
+The number of runs follows from the wanted recall.  Pairs also part by chance
+as their paths grow, so sets in large buckets get as many more runs as the
+longest path needs for the same recall.
 
 A pair is counted only in the first bucket that both sets share, so link
 counts are exact for the pairs found and no list of pairs is ever made.
@@ -51,6 +53,11 @@ def runs_for(recall: float, depth: int = FIRST_DEPTH) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - meets))
 
 
+def _seeds(first: int, end: int) -> np.ndarray:
+    """Where the paths of the runs from ``first`` up to ``end`` begin."""
+    return mix(np.arange(first + 1, end + 1, dtype=np.uint64))
+
+
 def grow(paths: np.ndarray, tokens: np.ndarray, threshold: float) -> np.ndarray:
     """The paths that a set with these tokens follows from ``paths``, one token further."""
     chance = min(1.0, 1 / (threshold * max(1, len(tokens))))
@@ -79,7 +86,7 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
 
 
 def _sign(batches, size: int, threshold: float, runs: int):
-    seeds = mix(np.arange(1, runs + 1, dtype=np.uint64))
+    seeds = _seeds(0, runs)
     for batch in chunks(batches):
         ids, sizes = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int32)
         paths = [seeds[:0]] * batch.num_rows
@@ -104,11 +111,13 @@ def _tokens(batches, size: int):
         yield pa.record_batch({"set_id": pa.array([x[2] for x in sets], pa.int64()), "tokens": _lists([x[1] for x in sets])})
 
 
-def _grow_further(batches, threshold: float):
+def _grow_further(batches, threshold: float, steps: int):
     for batch in batches:
         ids, sizes, paths = [], [], []
         for set_id, old, tokens in zip(*(batch.column(c).to_pylist() for c in ("set_id", "paths", "tokens")), strict=True):
-            new = grow(np.array(old, np.int64).view(np.uint64), np.array(tokens, np.int64).view(np.uint64), threshold)
+            new, own = np.array(old, np.int64).view(np.uint64), np.array(tokens, np.int64).view(np.uint64)
+            for _ in range(steps):
+                new = grow(new, own, threshold)
             ids.append(np.full(len(new), set_id))
             sizes.append(np.full(len(new), len(tokens), np.int32))
             paths.append(new)
@@ -200,6 +209,15 @@ def similar_documents(
     tokens = rows_with(text, owners, "doc_id").mapInArrow(partial(_tokens, size=size), "set_id long, tokens array<long>")
     tokens = stored(tokens.join(active, "set_id", "left_semi").dropDuplicates(["set_id"]), "tokens")
 
+    def grown(paths: DataFrame, steps: int) -> DataFrame:
+        further = paths.join(tokens, "set_id").select("set_id", "paths", "tokens")
+        further = further.mapInArrow(partial(_grow_further, threshold=threshold, steps=steps), "path long, set_id long, size int")
+        return stored(_meetings(further), "met")
+
+    crowded = met.where(F.col("weight") > bucket_tokens).select("set_id").distinct()
+    if not crowded.isEmpty():
+        more = _seeds(runs_for(recall), runs_for(recall, LAST_DEPTH)).view(np.int64).tolist()
+        met = met.union(grown(crowded.withColumn("paths", F.array(*map(F.lit, more))), FIRST_DEPTH))
     small = [met.where(F.col("weight") <= bucket_tokens)]
     for depth in range(FIRST_DEPTH, LAST_DEPTH + 1):
         large = met.where(F.col("weight") > bucket_tokens)
@@ -209,9 +227,7 @@ def similar_documents(
             small.append(large)
             break
         paths = large.groupBy("set_id").agg(F.collect_list("path").alias("paths"))
-        further = paths.join(tokens, "set_id").select("set_id", "paths", "tokens")
-        further = further.mapInArrow(partial(_grow_further, threshold=threshold), "path long, set_id long, size int")
-        met = stored(_meetings(further), "met")
+        met = grown(paths, 1)
         small.append(met.where(F.col("weight") <= bucket_tokens))
     buckets = small[0]
     for more in small[1:]:

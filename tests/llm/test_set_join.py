@@ -46,7 +46,16 @@ def test_large_buckets_are_split_and_compared_in_blocks(spark):
     docs = corpus(2, 2, 70)
     found, want = run(spark, docs, bucket_tokens=2500), expected(docs)
     assert all(found[d][1] <= want[d][1] for d in want)
-    assert sum(x[1] for x in found.values()) >= 0.9 * sum(x[1] for x in want.values())
+    assert sum(x[1] for x in found.values()) >= 0.97 * sum(x[1] for x in want.values())
+
+
+def test_links_survive_the_longest_paths(spark):
+    rng, docs = random.Random(5), []
+    for i in range(0, 800, 2):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(84)]
+        docs += [(i, " ".join(words), None), (i + 1, " ".join(words + [f"new{i}x{k}" for k in range(20)]), None)]
+    found = run(spark, docs, bucket_tokens=300)  # less than two sets, so that every bucket is large
+    assert sum(n for _, n in found.values()) >= 0.97 * len(docs)
 
 
 def test_odd_rows(spark):
