@@ -1,5 +1,6 @@
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -62,15 +63,20 @@ def plain_chance(counts, context, symbol):
     return chance / (256 - len(gone))
 
 
+def trie_of(docs, least):
+    blocked = docs.selectExpr("doc_id % 2 AS block", "text", "coalesce(train, false) AS learned")
+    return ppm.Trie(ppm.fit(ppm.count(blocked, 3)[1], least).toArrow())
+
+
 def test_trie_matches_a_plain_reading_and_sums_to_one(docs):
-    trie = ppm.fit(docs.where("train").coalesce(1), rarest=0)
+    trie = trie_of(docs, 1)
     counts, pad = {}, b" " * ppm.ORDER
-    for token in {t for _, text, train in ROWS if train for t in tokens(text)}:
-        data = pad + (token.encode() + b" " if token else b"\n")
+    for text in (text for _, text, train in ROWS if train):
+        data = pad + b"".join(t.encode() + b" " for t in tokens(text)[:-1]) + b"\n"
         for i in range(ppm.ORDER, len(data)):
             for k in range(ppm.ORDER + 1):
                 counts.setdefault(data[i - k : i], Counter())[data[i]] += 1
-    for context in (pad, b"   th", b" the ", b"zzzzz", b"zzzca", b"  cat"):
+    for context in (pad, b"   th", b" the ", b"zzzzz", b"zzzca", b"  cat", b"e cat", b"t, th"):
         code = int.from_bytes(context, "big") << 8
         found = 10 ** trie.log10(code + np.arange(256))
         assert np.isclose(found.sum(), 1)
@@ -78,7 +84,7 @@ def test_trie_matches_a_plain_reading_and_sums_to_one(docs):
 
 
 def test_pruned_trie_still_sums_to_one(docs):
-    trie = ppm.fit(docs.where("train"), rarest=0.02)
+    trie = trie_of(docs, 2)
     for context in (b"     ", b"   th"):
         code = int.from_bytes(context, "big") << 8
         assert np.isclose((10 ** trie.log10(code + np.arange(256))).sum(), 1)
@@ -96,7 +102,23 @@ def test_documents_adapt(monkeypatch):
     token = np.array([0, 1, 0, 2, 1])
     rows, doc = np.array([0, 4, 4, 5]), np.array([0, 0, 0, 0, 2])
     first = 0.2 * (2.5 * 0.05 / 3) * ((0.5 + 3 * 0.2) / 4) * (3 * 0.01 / 5) * (3.5 * 0.1 / 6)
-    assert np.allclose(10 ** ppm._adaptive(rows, doc, token, chance, 0.1), [first, 0.1, 0.05 * (2.5 * 0.1 / 3)])
+    assert np.allclose(10 ** ppm._adaptive(rows, doc, token, chance[token], 0.1), [first, 0.1, 0.05 * (2.5 * 0.1 / 3)])
+
+
+def test_word_order_and_rare_words_count(spark):
+    rng = random.Random(4)
+    names = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(60)]
+    fluent = " ".join(names)
+    docs = [(i, fluent, True) for i in range(3)]
+    docs += [(10, fluent, False), (11, " ".join(rng.sample(names, len(names))), False)]
+    found = {r.doc_id: r.score for r in ppm.score(spark.createDataFrame(docs, "doc_id long, text string, train boolean"), F.col("train")).collect()}
+    assert found[10] > found[11] + 20
+
+
+def test_nodes_seen_twice_are_kept_in_any_corpus(spark):
+    common = spark.range(2000).selectExpr("id AS doc_id", "repeat('the cat sat on the mat ', 100) AS text", "true AS train")
+    rare = spark.createDataFrame([(-1, "quixotry", True), (-2, "quixotry", True)], "doc_id long, text string, train boolean")
+    assert 10 ** trie_of(common.union(rare), ppm.LEAST).log10(np.array([int.from_bytes(b"uixotr", "big")]))[0] > 0.5
 
 
 def test_held_out_texts_score_above_the_baseline(spark):
