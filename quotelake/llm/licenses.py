@@ -58,7 +58,90 @@ TEMPLATES = [
         "permit persons to whom the Software is furnished to do so, subject to the following conditions",
     ),
     ("all-rights-reserved", "All rights reserved."),
+    (
+        "BSD-2-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution.",
+    ),
+    (
+        "BSD-3-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
+    ),
+    (
+        "0BSD",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0",
+    ),
+    (
+        "EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which "
+        "is available at https://www.eclipse.org/legal/epl-2.0",
+    ),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    (
+        "Zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter "
+        "it and redistribute it freely, subject to the following restrictions",
+    ),
+    (
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+        "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
+        "commercial or non-commercial, and by any means.",
+    ),
+    ("CC0-1.0", "waived all copyright and related or neighboring rights to"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+]
+
+#: Identifier, name, version and date of the GNU licenses.
+_GNU = [
+    ("GPL-2.0", "General Public License", "2", "June 1991"),
+    ("GPL-3.0", "General Public License", "3", "29 June 2007"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General Public License", "3", "19 November 2007"),
 ]
+for _id, _name, _version, _date in _GNU:
+    TEMPLATES += [
+        (_id, f"GNU {_name} Version {_version}, {_date}"),
+        (_id, f"This work is licensed under the GNU {_name}, version {_version}."),
+        (
+            _id,
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_name} as "
+            f"published by the Free Software Foundation, either version {_version} of the License, or (at your option) any "
+            "later version.",
+        ),
+    ]
+for _parts in ("", "-NonCommercial", "-NoDerivatives", "-ShareAlike", "-NonCommercial-NoDerivatives", "-NonCommercial-ShareAlike"):
+    _short = "BY" + _parts.replace("NonCommercial", "NC").replace("NoDerivatives", "ND").replace("ShareAlike", "SA")
+    for _version, _area in (("4.0", "International"), ("3.0", "Unported")):
+        TEMPLATES += [
+            (f"CC-{_short}-{_version}", f"Licensed under CC {_short} {_version}."),
+            (
+                f"CC-{_short}-{_version}",
+                f"This work is licensed under a Creative Commons Attribution{_parts} {_version} {_area} License.",
+            ),
+        ]
+for _id in sorted({name for name, _ in TEMPLATES} - {"all-rights-reserved"}):
+    TEMPLATES.append((_id, f"SPDX-License-Identifier: {_id}"))
+TEMPLATES = list(dict.fromkeys(TEMPLATES))
 
 SCHEMA = (
     "doc_id long, licenses array<string>, "
@@ -85,16 +168,17 @@ def _bands(grams: np.ndarray, used: np.ndarray, count: int) -> np.ndarray:
 
 @dataclass
 class Group:
-    """Templates of one n-gram size and number of n-grams, hence with the same windows."""
+    """Templates of one n-gram size, length and number of distinct n-grams, hence with the same windows."""
 
     size: int
+    length: int
     grams: list[np.ndarray] = field(default_factory=list)
     names: list[str] = field(default_factory=list)
 
     def prepare(self) -> None:
         n = len(self.grams[0])
-        self.step = -(-n // 3)
-        self.window = n + self.step
+        self.step = -(-self.length // 3)
+        self.window = self.length + self.step
         # A window that holds just enough of a template, and otherwise only foreign n-grams.
         self.count = bands_for(CONTAINED * n / (self.window + (1 - CONTAINED) * n))
         table = np.stack(self.grams)
@@ -136,13 +220,14 @@ class Group:
 
 def prepare(templates: list[tuple[str, str]]) -> list[Group]:
     """Group the templates' n-grams for search."""
-    groups: dict[tuple[int, int], Group] = {}
+    groups: dict[tuple[int, int, int], Group] = {}
     for name, text in templates:
         words = words_of(pa.array([text]))
         size = min(5, len(words.hashes))
         if size:
-            grams = np.unique(shingles(words, size)[0])
-            group = groups.setdefault((size, len(grams)), Group(size))
+            found = shingles(words, size)[0]
+            grams = np.unique(found)
+            group = groups.setdefault((size, len(found), len(grams)), Group(size, len(found)))
             group.grams.append(grams)
             group.names.append(name)
     for group in groups.values():
@@ -161,7 +246,8 @@ def _scan(batches, groups: list[Group]):
                 for template, doc, first, last, contained in group.matches(grams, rows):
                     begin, end = (words.rows[doc] + p - rows[doc] for p in (first, last))
                     place = words.starts[begin], words.ends[min(end + size, words.rows[doc + 1]) - 1]
-                    found.setdefault(doc, []).append((group.names[template], *place, contained))
+                    match = group.names[template], *place, contained, contained * len(group.grams[template])
+                    found.setdefault(doc, []).append(match)
         places = [[]] * batch.num_rows
         for doc, matches in found.items():
             places[doc] = [_in_characters(data[offsets[doc] : offsets[doc + 1]], offsets[doc], m) for m in _best(matches)]
@@ -176,10 +262,14 @@ def _scan(batches, groups: list[Group]):
 
 
 def _best(matches: list[tuple]) -> list[tuple]:
-    """Of overlapping matches of one license, the longest."""
+    """Of overlapping matches, the one with the most n-grams found.
+
+    Different licenses may touch, as statements next to each other share words; they exclude each other from half of the shorter.
+    """
     kept: list[tuple] = []
-    for name, start, end, contained in sorted(matches, key=lambda m: (m[0], m[1] - m[2], m[1], -m[3])):
-        if not any(name == k[0] and start < k[2] and k[1] < end for k in kept):
+    for name, start, end, contained, _ in sorted(matches, key=lambda m: (-m[4], -m[3], m[1] - m[2], m[1], m[0])):
+        shared = lambda k: min(end, k[2]) - max(start, k[1])
+        if not any(shared(k) > (0 if name == k[0] else min(end - start, k[2] - k[1]) / 2) for k in kept):
             kept.append((name, start, end, contained))
     return sorted(kept, key=lambda m: m[1:])
 

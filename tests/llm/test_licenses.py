@@ -36,6 +36,24 @@ def test_edited_notices_match_and_other_texts_do_not(spark):
     assert len(found[4].places) == 2
 
 
+def test_versions_and_relatives_are_told_apart(spark):
+    notice = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+        "Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    texts = {
+        "GPL-2.0": notice.format("program", "General Public License", 2),
+        "GPL-3.0": notice.format("program", "General Public License", 3),
+        "LGPL-2.1": notice.format("library", "Lesser General Public License", 2.1),
+        "AGPL-3.0": notice.format("program", "Affero General Public License", 3),
+        "BSD-2-Clause": next(t for n, t in licenses.TEMPLATES if n == "BSD-2-Clause"),
+        "BSD-3-Clause": next(t for n, t in licenses.TEMPLATES if n == "BSD-3-Clause"),
+        "CC-BY-3.0": "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
+    }
+    found = run(spark, [(i, text, None) for i, text in enumerate(texts.values())])
+    assert [found[i].licenses for i in range(len(texts))] == [[name] for name in texts]
+
+
 def test_odd_rows(spark):
     docs = [(1, None, "x"), (2, "", None), (3, "word", None), (None, "all rights reserved", None), (5, "x " * 90_000 + "All rights reserved", None)]
     found = run(spark, docs)
