@@ -34,7 +34,7 @@ OTHER = len(KINDS)
 
 #: Least probability of a label for a span that no pattern matched, and rounds of message passing.
 SURE, ROUNDS = 0.95, 12
-#: Digits at a token's end that make it similar to another.
+#: Last digits that make a token similar to another, those of the numbers right before it included.
 SAME_DIGITS = 7
 #: Pairs of equal and of different labels that each kind of edge is assumed to have been seen with.
 EQUAL_SEEN, DIFFERENT_SEEN = 20.0, 1.0
@@ -130,11 +130,16 @@ class Graph:
     edges: np.ndarray
 
 
-def _similar_by(token: str) -> str | None:
-    if "@" in token:
-        return token.lower()
-    digits = _NOT_DIGIT.sub("", token)
-    return digits[-SAME_DIGITS:] if len(digits) >= SAME_DIGITS else None
+def _similar_by(group: list[str]) -> tuple[str | None, int]:
+    """What makes the last token of a group of numbers similar to others, and how many tokens that takes."""
+    if "@" in group[-1]:
+        return group[-1].lower(), 1
+    digits = ""
+    for n, token in enumerate(reversed(group), 1):
+        digits = _NOT_DIGIT.sub("", token) + digits
+        if len(digits) >= SAME_DIGITS:
+            return digits[-SAME_DIGITS:], n
+    return None, 0
 
 
 def graph(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Graph:
@@ -142,6 +147,7 @@ def graph(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Graph:
     for doc, text in enumerate(texts):
         seen: dict[str, int] = {}
         known, last = iter(spans[doc]), None
+        group: list[str] = []  # numbers with only white space between them, as far as they can matter
         span = next(known, None)
         for m in _TOKEN.finditer(text) if "@" in text or _DIGIT.search(text) else ():
             core = m[0].strip(_EDGE)
@@ -154,9 +160,14 @@ def graph(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Graph:
             if last is not None and text[last : m.start()].isspace():
                 edges.append((number - 1, number, 0))
                 joined[number - 1] = True
-            last, key = m.end(), _similar_by(core)
+            else:
+                group = []
+            if any(map(str.isalpha, core)) or "@" in core:
+                group = []
+            group = [*group[1 - SAME_DIGITS :], core]
+            last, (key, n) = m.end(), _similar_by(group)
             if key in seen:
-                edges.append((seen[key], number, 1))
+                edges.extend((seen[key], number - back, 1) for back in range(n) if seen[key] < number - back)
             if key:
                 seen[key] = number
     columns = np.array(nodes, dtype=np.int64).reshape(-1, 5).T

@@ -52,6 +52,25 @@ def test_numbers_written_in_part_elsewhere_are_found(spark):
     assert all("," not in found[i].spans for i in found if i not in planted)
 
 
+def test_numbers_written_in_groups_are_found_again(spark):
+    rng = random.Random(8)
+    docs, planted = [], {}
+    for i in range(400):
+        a, b = rng.randrange(1000, 9999), rng.randrange(1000, 9999)
+        words = ["word"] * 30
+        words[5] = f"+44 20 {a} {b}"
+        words[9] = str(rng.randrange(10**3))
+        if i % 4 == 0:
+            words[20] = f"020{a}{b}"
+            planted[i] = " ".join(words).rindex(words[20])
+        docs.append((i, " ".join(words)))
+    found = {r.doc_id: r for r in pd.find_personal_data(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert all(f"phone:{start}:{start + 11}" in found[i].spans for i, start in planted.items())
+    card = "4111 1111 1111 1111"
+    text = f"{card} word 4111111111111111"
+    assert (pd.graph([text], [pd.patterns(text)]).edges[:, 2] == 1).any()
+
+
 def test_odd_rows(spark):
     docs = [(1, None), (2, ""), (3, "1" * 200_000 + "@"), (4, "a" * 200_000 + " x@y.example"), (None, "at 10.0.0.1!"), (6, "é" * 9 + " 10.0.0.1")]
     found = {r.doc_id: r for r in pd.find_personal_data(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
