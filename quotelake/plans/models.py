@@ -12,8 +12,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import relative_change
@@ -109,11 +109,19 @@ def direction_features(refined: DataFrame) -> DataFrame:
     return rows.withColumn("complete", complete)
 
 
-def _fit(train: DataFrame):
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01,
-                            standardization=True)
-    return assembler, lr.fit(assembler.transform(train))
+def rise_probability(train: DataFrame, features: list = FEATURES) -> Column:
+    """A logistic regression fitted on ``train`` (column ``label``), as an expression over the features.
+
+    The expression holds only the coefficients.  The fitted model itself keeps
+    the session it was trained in and can't always be sent to executors.
+    """
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01, standardization=True)
+    model = lr.fit(assembler.transform(train))
+    score = F.lit(float(model.intercept))
+    for name, weight in zip(features, model.coefficients, strict=True):
+        score = score + F.lit(float(weight)) * F.col(name)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-score))
 
 
 def direction_model(refined: DataFrame, holdout_days: int = 14) -> DataFrame:
@@ -137,15 +145,11 @@ def direction_model(refined: DataFrame, holdout_days: int = 14) -> DataFrame:
         cut = F.date_sub(F.lit(last_day), holdout_days)
         train, test = labelled.where(F.col("date") <= cut), labelled.where(F.col("date") > cut)
         if not train.isEmpty():
-            assembler, model = _fit(train)
-            right = F.avg((F.col("prediction") == F.col("label")).cast("double"))
-            accuracy, up = model.transform(assembler.transform(test)).agg(right, F.avg("label")).first()
+            right = (rise_probability(train) > 0.5) == (F.col("label") == 1.0)
+            accuracy, up = test.agg(F.avg(right.cast("double")), F.avg("label")).first()
             majority = max(up, 1 - up)
-        assembler, model = _fit(labelled)
-        predicted = model.transform(assembler.transform(latest.where("complete"))).select(
-            "coin_name", vector_to_array("probability")[1].alias("prob_up"), (F.col("prediction") == 1.0).alias("predicted_up")
-        )
-        scores = latest.join(predicted, "coin_name", "left")
+        scores = latest.withColumn("prob_up", F.when(F.col("complete"), rise_probability(labelled)))
+        scores = scores.withColumn("predicted_up", F.col("prob_up") > 0.5)
     return scores.select(
         "coin_name",
         "date",

@@ -4,7 +4,7 @@ import datetime as dt
 import math
 import random
 
-from quotelake.plans import models
+from quotelake.plans import models, refine
 from quotelake.plans.refine import daily_rates
 from quotelake.schemas import REFINED
 from tests.conftest import data_dir
@@ -75,3 +75,12 @@ def test_direction_model_learns_a_planted_rule(spark):
     assert all(r.date == dt.date(2023, 1, 1) + dt.timedelta(days=79) for r in rows)
     # Day 79 is odd-indexed, so it rose; the rule says the next day falls.
     assert sum(not r.predicted_up for r in rows) >= 18
+
+
+def test_models_run_after_a_table_was_written(spark):
+    # Writing a table registers a listener, after which a fitted model can't be sent to executors.
+    folder = data_dir("sf0.001")
+    refine.rows_per_day_job(spark, folder).count()
+    scored = models.direction_model_report(spark, folder).where("prob_up IS NOT NULL").collect()
+    assert scored and all(0 < r.prob_up < 1 and r.predicted_up == (r.prob_up > 0.5) for r in scored)
+    assert models.return_clusters_report(spark, folder).count() > 0
