@@ -138,9 +138,17 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_features(docs: DataFrame) -> Head:
-    """The HEAD_FEATURES most frequent words and pairs of all documents."""
+    """The most frequent words and pairs of all documents, HEAD_FEATURES at most."""
     counts = docs.select("text").mapInArrow(_frequent, "feature binary, n long").groupBy("feature").agg(F.sum("n").alias("n"))
-    found = [bytes(r.feature) for r in counts.orderBy(F.desc("n"), "feature").limit(HEAD_FEATURES).collect()]
+    counts = stored(counts.withColumn("doublings", F.floor(F.log2("n"))), "frequent")
+    # Whole powers of two from the top, as many as fit: a sort with such a limit would send that many rows per task.
+    least, taken = 64, 0
+    for r in counts.groupBy("doublings").count().orderBy(F.desc("doublings")).collect():
+        taken += r["count"]
+        if taken > HEAD_FEATURES:
+            break
+        least = r.doublings
+    found = [bytes(r.feature) for r in counts.where(F.col("doublings") >= least).select("feature").collect()]
     head = []
     for size in (1, 2):
         texts = [f for f in found if f.count(b" ") == size - 1]
