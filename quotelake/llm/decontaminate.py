@@ -47,13 +47,15 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
 def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     segment = TaskContext.get().partitionId() << 32
     for batch in chunks(batches, limit=SEGMENT_BYTES):
-        words = words_of(batch.column("text"))
-        terms = words.hashes.view(np.int64)
+        # Splitting needs far more memory than its result, so it takes a part of the segment at a time.
+        parts = [words_of(part.column("text")) for part in chunks(iter([batch]))]
+        terms = np.concatenate([words.hashes for words in parts]).view(np.int64)
+        counts = np.concatenate([words.counts() for words in parts])
         order = np.argsort(terms, kind="stable")
         terms = terms[order]
         first = np.flatnonzero(np.diff(terms, prepend=terms[:1] - 1))
         n, m = len(first), batch.num_rows
-        places = np.stack([words.rows[:-1], words.counts()], axis=1).ravel()
+        places = np.stack([np.cumsum(counts) - counts, counts], axis=1).ravel()
         yield pa.record_batch(
             {
                 "segment": pa.array(np.full(m, segment)),

@@ -8,6 +8,7 @@ Python string per word.  Words and word sequences are 64-bit hashes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -78,8 +79,15 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
-    # Python workers outlive their task: give back what its batches took.
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system: Python workers outlive their task and would keep it."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim is not None:
+        trim(0)
 
 
 @dataclass
