@@ -107,20 +107,35 @@ class _Phrases:
     def __init__(self, terms: pa.ChunkedArray, items: pa.DictionaryArray):
         #: Number of each phrase's item; items without an id share the last number.
         self.items = items.indices.fill_null(len(items.dictionary)).to_numpy().astype(np.int64)
-        terms = [np.array(t, dtype=np.int64) for t in terms.to_pylist()]
-        self.length = np.array([len(t) for t in terms], dtype=np.int64)
+        terms = terms.combine_chunks()
+        self.length = terms.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
         self.terms = np.zeros((len(terms), int(self.length.max(initial=1))), dtype=np.int64)
         self.used = np.arange(self.terms.shape[1]) < self.length[:, None]
-        self.terms[self.used] = np.concatenate([*terms, np.zeros(0, np.int64)])
-        self.vocabulary = np.unique(self.terms[self.used])
+        self.vocabulary, which, often = np.unique(terms.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        self.terms[self.used] = self.vocabulary[which]
+        # Phrases are grouped by the term that the fewest of them share.
+        share = np.full(self.terms.shape, np.iinfo(np.int64).max)
+        share[self.used] = often[which]
+        rarest = self.terms[np.arange(len(terms)), share.argmin(axis=1)]
+        self.by_rarest = np.argsort(rarest, kind="stable")
+        self.rarest, self.first = np.unique(rarest[self.by_rarest], return_index=True)
+
+    def possible(self, term: np.ndarray) -> np.ndarray:
+        """Phrases whose rarest term is among the sorted ``term``; the others can't match."""
+        found = np.minimum(np.searchsorted(self.rarest, term), len(self.rarest) - 1)
+        found = found[self.rarest[found] == term]
+        ends = np.append(self.first, len(self.by_rarest))
+        many = ends[found + 1] - ends[found]
+        return self.by_rarest[np.arange(many.sum()) + np.repeat(ends[found] - np.cumsum(many) + many, many)]
 
     def search(
         self, term: np.ndarray, ends: np.ndarray, positions: np.ndarray, docs: np.ndarray, slop: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Matches as (phrase, document, start); ``docs`` has each document's first position and end."""
-        slot = np.minimum(np.searchsorted(term, self.terms), len(term) - 1)
-        alive = np.flatnonzero(((term[slot] == self.terms) | ~self.used).all(axis=1))
-        slot = slot[alive]
+        some = self.possible(term)
+        slot = np.minimum(np.searchsorted(term, self.terms[some]), len(term) - 1)
+        full = ((term[slot] == self.terms[some]) | ~self.used[some]).all(axis=1)
+        alive, slot = some[full], slot[full]
         often = np.where(self.used[alive], np.diff(ends)[slot], np.iinfo(np.int64).max)
         order = np.argsort(often, axis=1, kind="stable")  # from the rarest term
         slot = np.take_along_axis(slot, order, axis=1)

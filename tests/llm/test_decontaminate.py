@@ -1,6 +1,8 @@
 import hashlib
 import random
 
+import numpy as np
+
 from quotelake.llm import decontaminate
 from tests.llm.brute import words
 
@@ -68,3 +70,12 @@ def test_many_passes_find_the_same(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "PHRASES_PER_PASS", 3)
     text = " ".join(f"w{i % 17}" for i in range(40))
     check(spark, [(1, text), (2, text[30:90])], [(1, text), (2, text[:70])])
+
+
+def test_a_segment_meets_only_phrases_it_may_hold(spark):
+    # All windows share common words; each also has one of its own.
+    _, items = frames(spark, [], [(i, f"the one and only w{i} of the many") for i in range(500)])
+    windows = decontaminate.word_windows(items).toArrow()
+    phrases = decontaminate._Phrases(windows["terms"], windows["item_id"].combine_chunks().dictionary_encode())
+    held = sorted({t for row in windows["terms"].to_pylist()[:3] for t in row})
+    assert len(phrases.possible(np.array(held))) == 3
