@@ -4,17 +4,17 @@ Vectors of one label are compared by cosine.  Each unit vector belongs to the
 inverted list of its nearest coarse centre and is stored there as a code: for
 each subspace, the number of the centre nearest to its residual.  A query looks
 into every list whose border it comes close to: a vector within the wanted
-distance may lie beyond it.  In many dimensions such a vector rarely lies
-straight across the border, so the limit is PROBE_DEVIATIONS standard deviations
-of a random direction.  Distances are estimated from lookup tables of
+distance may lie beyond it.  Such a vector rarely lies straight across the
+border, so the limit is PROBE_DEVIATIONS standard deviations of its distance in
+that direction, as measured on the sample.  Distances are estimated from lookup tables of
 query-to-centre distances.  A code keeps its rounding error, so a candidate is
 only discarded if it can't be near.  The rest are compared exactly, in double
 precision.
 
 Equal vectors (of one label and direction bytes) are compared once and count
-as copies.  Vectors that are null, zero, of another length than most or with
-null or non-finite components, and those without a label, are linked with
-nothing.
+as copies.  Only vectors of the same length are compared, each length with
+centres of its own.  Vectors that are null, zero or with null or non-finite
+components, and those without a label, are linked with nothing.
 """
 
 from __future__ import annotations
@@ -65,6 +65,9 @@ class Codebook:
     def __init__(self, sample: np.ndarray, lists: int):
         self.coarse = _centres(sample, lists)
         rest = sample - self.coarse[_distances(sample, self.coarse).argmin(axis=1)]
+        # How differences between close vectors spread over the directions, at least as evenly in part.
+        values, directions = np.linalg.eigh(rest.T @ rest / max((rest**2).sum(), 1e-300))
+        self.spread = (self.coarse @ directions) * np.sqrt(np.maximum(values, 1 / sample.shape[1]))
         self.cuts = [slice(i, i + SUB_DIMENSIONS) for i in range(0, sample.shape[1], SUB_DIMENSIONS)]
         self.fine = [_centres(rest[:, cut], SUB_CENTRES) for cut in self.cuts]
 
@@ -81,8 +84,8 @@ class Codebook:
         away = _distances(points, self.coarse)
         # Twice the distance to the border between two lists, times the distance of their centres.
         border = away - away[np.arange(len(points)), home][:, None]
-        part = min(1.0, PROBE_DEVIATIONS / math.sqrt(points.shape[1]))
-        return np.nonzero(border <= 2 * reach * part * np.sqrt(_distances(self.coarse, self.coarse))[home] + 1e-9)
+        across = np.minimum(_distances(self.coarse, self.coarse), PROBE_DEVIATIONS**2 * _distances(self.spread, self.spread))
+        return np.nonzero(border <= 2 * reach * np.sqrt(across)[home] + 1e-9)
 
     def decode(self, codes: np.ndarray) -> np.ndarray:
         return np.concatenate([f[codes[:, i]] for i, f in enumerate(self.fine)], axis=1)
@@ -198,12 +201,13 @@ def _blocked(entries: DataFrame) -> DataFrame:
 
 
 def _links(distinct: DataFrame, cosine: float) -> DataFrame:
-    """``id``, ``links`` and the ``least`` id reached, a row for each block in which a vector has links."""
+    """``id``, ``links`` and the ``least`` id reached, a row for each block in which a vector has links.
+
+    All vectors are equally long.
+    """
     n = distinct.count()
     fit_on = distinct if n <= FIT_ROWS else distinct.where(F.pmod(F.xxhash64("id"), F.lit(n)) < FIT_ROWS)
     sample = fit_on.select("vector").toArrow()["vector"]
-    if not len(sample):
-        return distinct.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("least")).limit(0)
     lists = min(MOST_LISTS, max(1, n // LIST_ROWS))
     codebook = distinct.sparkSession.sparkContext.broadcast(Codebook(_matrix(sample), lists))
     reach = math.sqrt(max(0.0, 2 - 2 * cosine))
@@ -218,14 +222,12 @@ def _links(distinct: DataFrame, cosine: float) -> DataFrame:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """Unit vectors that can have links, of the most frequent length."""
+    """Unit vectors that can have links."""
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     scaled = vectors.withColumn("norm", norm).where("vec_id IS NOT NULL AND label IS NOT NULL")
     # A null, NaN or infinite component carries over to the norm.
     scaled = scaled.where((F.col("norm") > 0) & (F.col("norm") < math.inf))
-    width = scaled.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    unit = F.transform("vector", lambda x: x / F.col("norm")).alias("vector")
-    return scaled.where(F.size("vector") == (width.width if width else 0)).select("vec_id", "label", unit)
+    return scaled.select("vec_id", "label", F.transform("vector", lambda x: x / F.col("norm")).alias("vector"))
 
 
 def similar_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
@@ -241,7 +243,11 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     own = stored(unit.withColumn("digest", F.sha2(F.to_json("vector"), 256)), "vectors")
     copies = F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     distinct = stored(own.groupBy("label", "digest").agg(*copies), "distinct")
-    found = stored(_links(distinct, cosine), "links")
+    length = F.size("vector")
+    found = distinct.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("least")).limit(0)
+    for r in distinct.select(length.alias("length")).distinct().collect():  # one, unless models are mixed
+        found = found.union(_links(distinct.where(length == r.length), cosine))
+    found = stored(found, "links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("id", "least")).withColumnRenamed("node", "id")
     classes = distinct.select("id", "label", "digest", "copies").join(links, "id", "left").join(components, "id", "left")

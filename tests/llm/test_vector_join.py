@@ -47,13 +47,22 @@ def test_no_rows(spark):
     assert run(spark, [(1, None, None)]) == {1: (0, 1)}
 
 
-def test_recall_in_many_dimensions(spark, monkeypatch):
+@pytest.mark.parametrize("dimensions, decay", [(64, 0), (768, 0.7), (1024, 0.7), (1024, 1.2)])
+def test_recall_in_many_dimensions(spark, monkeypatch, dimensions, decay):
     monkeypatch.setattr(vector_join, "LIST_ROWS", 20)
     rng = np.random.default_rng(2)
     unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
-    base = unit(rng.normal(size=(300, 64)))
-    near = [unit(base + 0.13 * unit(rng.normal(size=base.shape))) for _ in range(3)]
-    rows = [(i, np.float32(v).tolist(), 1) for i, v in enumerate(np.concatenate([base, *near]))]
+    # With decay, a few directions hold most of the differences, as in embeddings of real texts.
+    draw = lambda: unit(rng.normal(size=(300, dimensions)) * np.arange(1, dimensions + 1) ** -decay)
+    base = draw()
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.float32(np.concatenate([base, *(unit(base + 0.13 * draw()) for _ in range(3))])))]
     want = sum(x[0] for x in expected(rows).values())
-    assert want > 1500
+    assert want > 1000
     assert want * 0.99 <= sum(x[0] for x in run(spark, rows).values()) <= want
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [1.0, float(i % 3), 2.0], 1) for i in range(9)] + [(i, [1.0, float(i % 2)], 1) for i in range(20, 26)] + [(30, [1.0], 1), (31, [3.0], 1)]
+    pairs = [(a[0], b[0]) for a in rows for b in rows if a[0] < b[0] and len(a[1]) == len(b[1]) and (len(a[1]) == 1 or a[1] == b[1])]
+    root = components(pairs)
+    assert run(spark, rows) == {r[0]: (sum(r[0] in p for p in pairs), root[r[0]]) for r in rows}
