@@ -3,7 +3,7 @@ quote quality and the live endpoint's staleness."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import safe_ratio, seconds_between, utc_day, utc_hour, utc_midnight
@@ -359,3 +359,40 @@ STALE_COINS_SQL = with_refined(f"""
 SELECT coin_name, max(date) AS last_date, CAST((SELECT max(date) FROM d) - max(date) AS INTEGER) AS days_silent
 FROM d GROUP BY coin_name
 HAVING (SELECT max(date) FROM d) - max(date) >= {STALE_DAYS}""")
+
+
+# Outages of the live feed.
+
+#: Polls further apart than this have an outage between them.
+LONGEST_PAUSE = "1 hour"
+
+
+def feed_outages(entries: DataFrame, pause: str = LONGEST_PAUSE) -> DataFrame:
+    """Runs of live polls (``up``) and the outages between them (``down``), in turn.
+
+    Returns ``state``, ``started_at``, ``ended_at`` and ``polls``, the number of
+    responses in a run.  Only one row per response is compared, so the work
+    after the first step grows with the number of calls, not of coins.
+    """
+    calls = entries.where("requested_day IS NULL").select("requested_at", "response_id").distinct()
+    runs = calls.groupBy(F.session_window("requested_at", pause)).agg(
+        F.min("requested_at").alias("started_at"), F.max("requested_at").alias("ended_at"), F.count_distinct("response_id").alias("polls")
+    )
+    after = F.lead("started_at").over(Window.orderBy("started_at"))  # one row per run
+    run = F.struct(F.lit("up").alias("state"), "started_at", "ended_at", "polls")
+    outage = F.struct(F.lit("down").alias("state"), F.col("ended_at").alias("started_at"), F.col("after").alias("ended_at"), F.lit(0).cast("long").alias("polls"))
+    rows = runs.withColumn("after", after).select(F.explode(F.array(run, outage)).alias("row"))
+    return rows.select("row.*").where("ended_at IS NOT NULL")
+
+
+def feed_outages_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed_outages(rate_entries(spark, source_dir))
+
+
+FEED_OUTAGES_SQL = """
+WITH t AS (SELECT DISTINCT requested_at AS t FROM rate_entries WHERE requested_day IS NULL),
+g AS (SELECT t, lag(t) OVER (ORDER BY t) AS before FROM t),
+r AS (SELECT t, count(*) FILTER (before IS NULL OR t - before > INTERVAL 1 HOUR) OVER (ORDER BY t) AS run FROM g)
+SELECT 'up' AS state, min(t) AS started_at, max(t) AS ended_at, count(DISTINCT response_id) AS polls
+FROM r JOIN rate_entries e ON e.requested_at = r.t AND e.requested_day IS NULL GROUP BY run
+UNION ALL SELECT 'down', before, t, 0 FROM g WHERE t - before > INTERVAL 1 HOUR"""

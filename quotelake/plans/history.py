@@ -7,11 +7,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.columns import utc_day
+from quotelake.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, relative_change, utc_day
 from quotelake.lake import Lake
 from quotelake.operators.winners import latest_per_key
+from quotelake.plans.eda import ALL_RETURNS_SQL, daily_returns
 from quotelake.plans.ingest import ingest_rates
-from quotelake.plans.refine import ENTRY_ORDER, REFINED_TABLE, refine_entries, refine_into
+from quotelake.plans.refine import ENTRY_ORDER, REFINED_TABLE, entry_order, refine_entries, refine_into
 from quotelake.schemas import REFINED, REFINED_COLUMNS
 from quotelake.sources.tables import rate_entries, rate_responses
 
@@ -111,6 +112,66 @@ SELECT coin_name, date, requested_at AS known_from,
        response_id, exchange_rate, market_cap FROM k"""
 
 
+#: Reports are read at this many hours UTC of the next morning.
+REPORT_HOUR = 6
+
+
+def returns_as_reported(entries: DataFrame, hour: int = REPORT_HOUR) -> DataFrame:
+    """Each coin's daily return as the next morning's report had it, beside the one known today.
+
+    A report knows the entries requested until its own hour, so a day corrected
+    or backfilled later counts as it was then.  Every entry is put down to the first
+    report that could know it.  A report's rows then follow from equality joins
+    on coin and day and the few changes that each day has, without comparing
+    instants between rows.
+
+    Returns ``coin_name``, ``date``, ``known_rate``, ``known_perc_diff`` and ``final_perc_diff``.
+    """
+    late = F.unix_micros("requested_at") - F.lit(hour * MICROS_PER_HOUR)
+    report = F.date_from_unix_date((F.ceil(late / F.lit(MICROS_PER_DAY)) - 1).cast("int"))
+    changes = latest_per_key(
+        entries.where("timestamp IS NOT NULL"),
+        keys=[F.col("name").alias("coin_name"), utc_day("timestamp").alias("date"), report.alias("report")],
+        order=entry_order(),
+        payload=[("exchange_rate", F.col("rates.rate"))],
+    )
+    own = changes.where(F.col("report") <= F.col("date")).groupBy("coin_name", "date").agg(F.max("_w").alias("known"))
+    # A day can be the previous one of later days' reports, from its first report on.
+    usable = F.greatest(F.min("report"), F.date_add("date", 1)).alias("report")
+    earlier = changes.groupBy("coin_name", "date").agg(usable)
+    asked = own.select("coin_name", F.col("date").alias("report"), "known")
+    so_far = Window.partitionBy("coin_name").orderBy("report").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    asked = earlier.unionByName(asked, allowMissingColumns=True).withColumn("previous", F.max("date").over(so_far))
+    asked = asked.where("known IS NOT NULL").select("coin_name", "known", "previous", F.col("report").alias("of"))
+    before = asked.join(changes.withColumnRenamed("date", "previous"), ["coin_name", "previous"]).where(F.col("report") <= F.col("of"))
+    before = before.groupBy("coin_name", "of").agg(F.max("_w").alias("open"))
+    known = asked.select("coin_name", "of", "known").join(before, ["coin_name", "of"], "left").select(
+        "coin_name",
+        F.col("of").alias("date"),
+        F.col("known.exchange_rate").alias("known_rate"),
+        relative_change("known.exchange_rate", "open.exchange_rate").alias("known_perc_diff"),
+    )
+    final = daily_returns(refine_entries(entries, ["exchange_rate"])).withColumnRenamed("perc_diff", "final_perc_diff")
+    return known.join(final, ["coin_name", "date"]).select("coin_name", "date", "known_rate", "known_perc_diff", "final_perc_diff")
+
+
+def returns_as_reported_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return returns_as_reported(rate_entries(spark, source_dir))
+
+
+#: Reference SQL (DuckDB): refine anew for every report.
+RETURNS_AS_REPORTED_SQL = f"""
+WITH e AS (SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS date FROM rate_entries WHERE "timestamp" IS NOT NULL),
+k AS (
+  SELECT r.report, e.name AS coin_name, e.date, e.rates.rate AS rate
+  FROM (SELECT DISTINCT date AS report FROM e) r JOIN e ON timezone('UTC', e.requested_at) <= r.report + INTERVAL {24 + REPORT_HOUR} HOUR
+  QUALIFY row_number() OVER (PARTITION BY r.report, e.name, e.date
+                             ORDER BY e."timestamp" DESC, e.requested_at DESC, e.response_id DESC, e.pos DESC) = 1),
+o AS (SELECT *, lag(rate) OVER (PARTITION BY report, coin_name ORDER BY date) AS open FROM k)
+SELECT o.coin_name, o.date, rate AS known_rate, (rate - open) / nullif(open, 0) AS known_perc_diff, f.perc_diff AS final_perc_diff
+FROM o JOIN ({ALL_RETURNS_SQL}) f ON f.coin_name = o.coin_name AND f.date = o.date WHERE o.report = o.date"""
+
+
 # From call to refined row.
 
 
