@@ -184,12 +184,14 @@ def fit(labelled: DataFrame, path: str | None = None) -> Model:
     """Learn from ``text`` and ``lang``; rows where either is null are left out.
 
     Of a language with more than LEARN_ROWS rows, an even share of about that
-    many is used, chosen by a hash of the text.
+    many is used, chosen by a hash of the text and, where there is one, the
+    ``doc_id``: a language may consist of copies of one text.
     """
     pieces = vocabulary(path)
-    labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
+    key = F.xxhash64(*[c for c in ("doc_id", "text") if c in labelled.columns])
+    labelled = labelled.select("text", "lang", key.alias("key")).where("text IS NOT NULL AND lang IS NOT NULL")
     share = labelled.groupBy("lang").agg((F.lit(LEARN_ROWS) / F.count("*")).alias("share"))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000
+    chosen = F.pmod("key", F.lit(1_000_000)) < F.col("share") * 1_000_000
     sample = labelled.join(F.broadcast(share), "lang").where(chosen).select("text", "lang")
     words = sample.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     learn = _learner(Lattice(pieces), len(pieces))
