@@ -194,7 +194,11 @@ def complete_snapshots(pages: DataFrame, coins: DataFrame) -> DataFrame:
 
 
 def weekly_run(lake: Lake, responses: DataFrame) -> DataFrame:
-    """Ingest coin-list pages and merge the complete snapshot days into the dimension."""
+    """Ingest coin-list pages and merge the complete snapshot days into the dimension.
+
+    ``responses`` may call the API whenever it is read, so it is read once.
+    """
+    responses = lake.stable(responses)
     return merge_dimension(lake, complete_snapshots(inspect_lists(responses), ingest_coin_list(lake, responses)), replace=True)
 
 

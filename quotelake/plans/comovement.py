@@ -12,14 +12,16 @@ the connected components of those links.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators.components import connected_components
 from quotelake.plans.eda import daily_returns
-from quotelake.plans.refine import daily_rates
+from quotelake.plans.refine import daily_rates, with_refined
 from quotelake.session import stable
 
 MIN_DAYS = 30
@@ -30,6 +32,7 @@ CLOSE, SMALL = 1e-6, 1e-6
 #: Coins per block.
 BLOCK_SIZE = 256
 
+EPOCH = date(1970, 1, 1)
 LINKS = "coin_a string, coin_b string"
 
 
@@ -99,18 +102,16 @@ def _compare(threshold: float, min_days: int):
     return compare
 
 
-def coin_links(
-    returns: DataFrame, threshold: float = THRESHOLD, min_days: int = MIN_DAYS, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """Pairs of coins whose connected components are those of all links.
+def block_pairs(returns: DataFrame, block_size: int = BLOCK_SIZE, value: str = "perc_diff") -> GroupedData:
+    """Daily series dealt into blocks of coins, grouped by pair of blocks.
 
-    Each coin's returns travel as one pair of arrays (at most one value per
+    Each coin's values travel as one pair of arrays (at most one value per
     calendar day) to every block pair its block belongs to; a task then holds
     two blocks of about ``block_size`` coins as day-by-coin matrices.
     """
-    valid = returns.where(F.col("perc_diff").isNotNull())
+    valid = returns.where(F.col(value).isNotNull())
     series = valid.groupBy("coin_name").agg(
-        F.array_sort(F.collect_list(F.struct(F.unix_date("date").alias("d"), F.col("perc_diff").alias("r")))).alias("_s")
+        F.array_sort(F.collect_list(F.struct(F.unix_date("date").alias("d"), F.col(value).alias("r")))).alias("_s")
     )
     series = stable(series)
     blocks = max(1, -(-series.count() // block_size))
@@ -125,7 +126,14 @@ def coin_links(
         "coin_name", "_days", "_values", "_block",
         F.least("_block", "_other").alias("_lo"), F.greatest("_block", "_other").alias("_hi"),
     )
-    return rows.groupBy("_lo", "_hi").applyInPandas(_compare(threshold, min_days), LINKS)
+    return rows.groupBy("_lo", "_hi")
+
+
+def coin_links(
+    returns: DataFrame, threshold: float = THRESHOLD, min_days: int = MIN_DAYS, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Pairs of coins whose connected components are those of all links."""
+    return block_pairs(returns, block_size).applyInPandas(_compare(threshold, min_days), LINKS)
 
 
 def correlated_groups(
@@ -141,3 +149,146 @@ def correlated_groups(
 
 def correlated_groups_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return correlated_groups(daily_returns(daily_rates(spark, source_dir, columns=["exchange_rate"])))
+
+
+# The tree of the strongest correlations.
+
+PAIRS = "coin_a string, coin_b string, correlation double"
+#: Correlations are ranked by this many decimals, so that rounding errors don't decide.
+DECIMALS = 9
+
+
+def correlations(x: np.ndarray, y: np.ndarray, min_days: int = MIN_DAYS) -> np.ndarray:
+    """Correlation of each column of ``x`` with each of ``y`` over their common days; NaN where it isn't defined."""
+    out = np.full((x.shape[1], y.shape[1]), np.nan)
+    there = ~np.isnan(y)
+    for i, column in enumerate(x.T):
+        both = there & ~np.isnan(column)[:, None]
+        n = both.sum(axis=0)
+        pairs = np.flatnonzero(n >= min_days)
+        # Two passes over the common days of each pair: means first, then deviations.
+        a, b = np.where(both[:, pairs], column[:, None], 0.0), np.where(both[:, pairs], y[:, pairs], 0.0)
+        varied = np.ones(len(pairs), dtype=bool)
+        for m in (a, b):
+            low, high = (f(np.where(both[:, pairs], m, end), axis=0) for f, end in ((np.min, np.inf), (np.max, -np.inf)))
+            varied &= low < high
+            m -= np.where(both[:, pairs], m.sum(axis=0) / n[pairs], 0.0)
+            m /= np.maximum(np.abs(m).max(axis=0), 1e-300)
+        size = np.sqrt((a * a).sum(axis=0) * (b * b).sum(axis=0))
+        out[i, pairs[varied]] = ((a * b).sum(axis=0) / np.where(size > 0, size, 1.0))[varied]
+    return out
+
+
+def _strongest(min_days: int):
+    def forest(pdf: pd.DataFrame) -> pd.DataFrame:
+        """The tree of one block pair: a pair left out here is left out of the whole tree as well."""
+        days = np.unique(np.concatenate(pdf["_days"].tolist()))
+        a, b = (pdf[pdf["_block"] == pdf[side].iloc[0]].sort_values("coin_name") for side in ("_lo", "_hi"))
+        r = correlations(_series_matrix(a, days), _series_matrix(b, days), min_days)
+        i, j = np.nonzero(~np.isnan(r))
+        first, second, r = a["coin_name"].to_numpy()[i], b["coin_name"].to_numpy()[j], r[i, j]
+        pairs = pd.DataFrame({"coin_a": np.minimum(first, second), "coin_b": np.maximum(first, second), "correlation": r})
+        pairs = pairs[first != second].drop_duplicates(["coin_a", "coin_b"])
+        pairs["rank"] = -pairs["correlation"].round(DECIMALS)
+        root = {c: c for c in pdf["coin_name"]}
+
+        def top(coin):
+            while root[coin] != coin:
+                root[coin] = root[root[coin]]
+                coin = root[coin]
+            return coin
+
+        kept, left = [], len(root) - 1
+        for row in pairs.sort_values(["rank", "coin_a", "coin_b"]).itertuples(index=False):
+            u, v = top(row.coin_a), top(row.coin_b)
+            if u != v:
+                root[u] = v
+                kept.append((row.coin_a, row.coin_b, row.correlation))
+                left -= 1
+                if not left:
+                    break
+        return pd.DataFrame(kept, columns=["coin_a", "coin_b", "correlation"]).astype({"correlation": float})
+
+    return forest
+
+
+def correlation_tree(returns: DataFrame, min_days: int = MIN_DAYS, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The pairs of coins that connect all coins by their strongest correlations, without a cycle.
+
+    Pairs rank by correlation, then by names.  Every block pair hands on only the
+    pairs of its own tree.  These are joined in rounds: each group of connected coins
+    takes its best pair to another group, which at least halves the number of groups.
+    Returns ``coin_a``, ``coin_b`` and ``correlation``.
+    """
+    pairs = stable(block_pairs(returns, block_size).applyInPandas(_strongest(min_days), PAIRS).dropDuplicates(["coin_a", "coin_b"]))
+    rank = F.struct((-F.round("correlation", DECIMALS)).alias("r"), "coin_a", "coin_b", "correlation", "u", "v")
+    open_pairs, tree = pairs.withColumns({"u": F.col("coin_a"), "v": F.col("coin_b")}), pairs.limit(0)
+    while not open_pairs.isEmpty():
+        ends = open_pairs.withColumn("group", F.explode(F.array("u", "v")))
+        best = stable(ends.groupBy("group").agg(F.min(rank).alias("best")).select("best.*").distinct())
+        tree = tree.union(best.select("coin_a", "coin_b", "correlation"))
+        groups = stable(connected_components(best.select("u", "v")))
+        for end in ("u", "v"):
+            named = groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
+            # Both ends of an open pair had a best pair, so each is in a group.
+            open_pairs = open_pairs.join(named, end).drop(end).withColumnRenamed(f"{end}_group", end)
+        open_pairs = stable(open_pairs.where("u != v").select("coin_a", "coin_b", "correlation", "u", "v"))
+    return tree
+
+
+def correlation_tree_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return correlation_tree(daily_returns(daily_rates(spark, source_dir, columns=["exchange_rate"])))
+
+
+# Coins pegged to each other.
+
+#: Relative gap up to which two prices count as one, and the share of common days on which they must.
+PEG_GAP, PEG_SHARE = 0.01, 0.95
+PEGS = "coin_a string, coin_b string, shared_dates long, off_peg_dates long, max_gap double, max_gap_date date"
+
+
+def _pegged(min_days: int, gap: float, share: float):
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        lo, hi = pdf["_lo"].iloc[0], pdf["_hi"].iloc[0]
+        days = np.unique(np.concatenate(pdf["_days"].tolist()))
+        a, b = pdf[pdf["_block"] == lo], pdf[pdf["_block"] == hi]
+        names, y, found = b["coin_name"].to_numpy(), _series_matrix(b, days), []
+        for coin, x in zip(a["coin_name"], _series_matrix(a, days).T, strict=True):
+            apart = np.abs(x[:, None] - y) / np.fmax(x[:, None], y)  # NaN where either has no price
+            shared = (~np.isnan(apart)).sum(axis=0)
+            off = (apart > gap).sum(axis=0)
+            for j in np.flatnonzero((shared >= min_days) & (shared - off >= share * shared - 1e-9)):
+                if coin < names[j] or (lo != hi and coin != names[j]):
+                    widest = int(np.nanargmax(apart[:, j]))
+                    pair = sorted((coin, names[j]))
+                    found.append((*pair, shared[j], off[j], apart[widest, j], EPOCH + timedelta(days=int(days[widest]))))
+        return pd.DataFrame(found, columns=[c.split()[0] for c in PEGS.split(", ")])
+
+    return compare
+
+
+def pegged_coins(
+    refined: DataFrame, min_days: int = MIN_DAYS, gap: float = PEG_GAP, share: float = PEG_SHARE, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Pairs of coins priced one to one, such as wrapped tokens, and how far they broke away.
+
+    A pair has at least ``min_days`` common days and a relative difference of at
+    most ``gap`` on the ``share`` of them.  Returns the columns of :data:`PEGS`;
+    ``max_gap_date`` is the first day with the largest difference.
+    """
+    prices = refined.where("exchange_rate > 0")
+    return block_pairs(prices, block_size, "exchange_rate").applyInPandas(_pegged(min_days, gap, share), PEGS)
+
+
+def pegged_coins_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pegged_coins(daily_rates(spark, source_dir, columns=["exchange_rate"]))
+
+
+#: Reference SQL (DuckDB) over a ``rate_entries`` view.
+PEGGED_COINS_SQL = with_refined(f"""
+, p AS (SELECT coin_name, date, exchange_rate AS rate FROM d WHERE exchange_rate > 0),
+g AS (SELECT a.coin_name AS coin_a, b.coin_name AS coin_b, date, abs(a.rate - b.rate) / greatest(a.rate, b.rate) AS gap
+      FROM p a JOIN p b USING (date) WHERE a.coin_name < b.coin_name)
+SELECT coin_a, coin_b, count(*) AS shared_dates, count(*) FILTER (gap > {PEG_GAP}) AS off_peg_dates, max(gap) AS max_gap,
+       arg_max(date, (gap, -epoch(date))) AS max_gap_date
+FROM g GROUP BY ALL HAVING count(*) >= {MIN_DAYS} AND 100 * count(*) FILTER (gap <= {PEG_GAP}) >= {round(100 * PEG_SHARE)} * count(*)""")

@@ -176,7 +176,11 @@ FROM o JOIN ({ALL_RETURNS_SQL}) f ON f.coin_name = o.coin_name AND f.date = o.da
 
 
 def response_lineage(lake: Lake, responses: DataFrame) -> DataFrame:
-    """Ingest responses and trace each: rejected, replaced or landed, and the rows that rest on it."""
+    """Ingest responses and trace each: rejected, replaced or landed, and the rows that rest on it.
+
+    ``responses`` may call the API whenever it is read, so it is read once.
+    """
+    responses = lake.stable(responses)
     raw = ingest_rates(lake, responses)
     winner = F.max(F.struct("timestamp", "requested_at", "response_id")).alias("w")
     refined = raw.groupBy("name", "DT_PARTITION").agg(winner).groupBy("w.response_id").agg(F.count("*").alias("refined_rows"))

@@ -26,7 +26,7 @@ from quotelake.lake import Lake
 from quotelake.operators.winners import latest_per_key
 from quotelake.schemas import PAYLOAD_OPTIONS, QUOTE_FIELDS, RATES_PAYLOAD, RAW_RATES
 from quotelake.sources.landing_files import read_landing_files, unit_key, write_landing_files
-from quotelake.sources.responses import inspect_response
+from quotelake.sources.responses import FIELD_VALUES, inspect_response, undeclared_values
 from quotelake.sources.tables import list_responses, rate_responses
 
 QUARANTINE = T.StructType([T.StructField("response_id", T.LongType()), T.StructField("reason", T.StringType())])
@@ -377,6 +377,16 @@ def extra_fields(inspected: DataFrame) -> DataFrame:
     return doc.unionByName(ent).groupBy("level", "field").agg(F.count_distinct("response_id").alias("responses"))
 
 
+def extra_field_values(responses: DataFrame) -> DataFrame:
+    """Every value that the declared rates schema skips, so that a new field can be adopted from stored responses.
+
+    One row per response, coin (NULL at document level) and field, with the
+    value's type and its text, number or JSON text.
+    """
+    bodies = responses.where("body IS NOT NULL").select("response_id", "body").dropDuplicates(["response_id"])
+    return bodies.mapInPandas(undeclared_values, FIELD_VALUES)
+
+
 # Jobs over the landed responses of a lake folder.
 
 
@@ -420,3 +430,7 @@ def attempts_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extra_fields_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return extra_fields(inspect_rates(rate_responses(spark, source_dir)))
+
+
+def extra_field_values_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extra_field_values(rate_responses(spark, source_dir))

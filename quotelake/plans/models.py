@@ -160,9 +160,50 @@ def direction_model(refined: DataFrame, holdout_days: int = 14) -> DataFrame:
     )
 
 
+#: Returns beyond this don't count for more in the backtest, and probabilities keep this distance from 0 and 1.
+WILD_RETURN, SURE = 0.2, 1e-6
+PAST = ["r0", "r1", "r2", "up0", "up1", "size"]
+
+
+def direction_examples(returns: DataFrame) -> DataFrame:
+    """Coin-days with a return and a next one: whether that one ``rose``, its ``next_date`` and features of the past."""
+    w = coin_window()
+    limited = F.coalesce(F.greatest(F.least("perc_diff", F.lit(WILD_RETURN)), F.lit(-WILD_RETURN)), F.lit(0.0))
+    rows = returns.withColumns({"r0": limited, "rose": F.lead("perc_diff").over(w) > 0, "next_date": F.lead("date").over(w)})
+    before = {name: F.coalesce(F.lag("r0", k).over(w), F.lit(0.0)) for k, name in ((1, "r1"), (2, "r2"))}
+    rows = rows.withColumns(before | {"size": F.avg(F.abs("r0")).over(w.rowsBetween(-6, 0))})
+    rows = rows.withColumns({"up0": F.signum("r0"), "up1": F.signum("r1")})
+    return rows.where("perc_diff IS NOT NULL AND rose IS NOT NULL").select("coin_name", "date", "next_date", "rose", *PAST)
+
+
+def direction_backtest(returns: DataFrame) -> DataFrame:
+    """Score each month's coin-days by a model of what was known before the month began.
+
+    Returns ``coin_name``, ``date``, ``rose`` (on the next quoted day), ``p_rise``
+    and ``base_rate``, the share of rises before the month, which a useful
+    model must beat.  A month before which the price of no coin rose, or fell, is left out.
+    """
+    examples = stable(direction_examples(returns))
+    scored = examples.select("coin_name", "date", "rose", F.lit(0.0).alias("base_rate"), F.lit(0.0).alias("p_rise")).limit(0)
+    for (month,) in examples.select(F.trunc("date", "month")).distinct().sort("trunc(date, month)").collect():
+        train = examples.where(F.col("next_date") < F.lit(month)).withColumn("label", F.col("rose").cast("double"))
+        rises = train.agg(F.avg("label")).first()[0]
+        if rises is None or rises in (0.0, 1.0):
+            continue
+        p = F.greatest(F.least(rise_probability(train, PAST), F.lit(1 - SURE)), F.lit(SURE))
+        inside = examples.where(F.trunc("date", "month") == F.lit(month))
+        # Sums in another order change the last digits of the coefficients, not these.
+        scored = scored.union(inside.select("coin_name", "date", "rose", F.lit(rises), F.round(p, 6)))
+    return scored
+
+
 def return_clusters_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return return_clusters(daily_returns(daily_rates(spark, source_dir, columns=["exchange_rate"])))
 
 
 def direction_model_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return direction_model(daily_rates(spark, source_dir, columns=["exchange_rate", "volume_exchanged"]))
+
+
+def direction_backtest_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return direction_backtest(daily_returns(daily_rates(spark, source_dir, columns=["exchange_rate"])))

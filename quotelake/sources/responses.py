@@ -12,6 +12,7 @@ parser.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -19,6 +20,11 @@ from pyspark.sql import functions as F
 
 from quotelake.schemas import QUOTE_FIELDS, RATES_DOCUMENT_FIELDS
 
+FIELD_VALUES = (
+    "response_id long, level string, coin_name string, field string, value_type string, "
+    "text_value string, number_value double, json_value string"
+)
+
 INSPECTION = "reason string, json_ok boolean, doc_fields array<string>, entry_fields array<string>"
 
 
@@ -103,3 +109,39 @@ def inspect_response(status: Column, body: Column, kind: str = "rates") -> Colum
     if kind not in _INSPECTORS:
         _INSPECTORS[kind] = _inspector(kind)
     return _INSPECTORS[kind](status, body)
+
+
+def _typed(value) -> tuple:
+    """A JSON value's type and, in one of three places, its text, number or JSON text."""
+    if value is None:
+        return "null", None, None, None
+    if isinstance(value, bool):
+        return "boolean", str(value).lower(), None, None
+    if isinstance(value, str):
+        return "string", _storable(value), None, None
+    if _is_number(value):
+        return "number", None, float(str(value)), None
+    return "object" if isinstance(value, dict) else "array", None, None, _storable(json.dumps(value, ensure_ascii=False))
+
+
+def _storable(text: str) -> str:
+    """JSON can escape half a character, which no table can hold."""
+    return text.encode(errors="replace").decode()
+
+
+def undeclared_values(bodies: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The :data:`FIELD_VALUES` of ``response_id`` and ``body``: one row per value that the declared schema skips.
+
+    Bodies that aren't one JSON object have none.  Of a repeated key, the last value counts.
+    """
+    for part in bodies:
+        found = []
+        for number, body in zip(part["response_id"], part["body"], strict=True):
+            doc = _load(body) if body is not None else None
+            objects = [("document", None, doc, RATES_DOCUMENT_FIELDS)] if doc is not None else []
+            if objects and isinstance(doc.get("rates"), dict):
+                objects += [("entry", _storable(coin), e, QUOTE_FIELDS) for coin, e in doc["rates"].items() if isinstance(e, dict)]
+            for level, coin, values, declared in objects:
+                found += [(number, level, coin, _storable(k), *_typed(v)) for k, v in values.items() if k not in declared]
+        names = [field.split()[0] for field in FIELD_VALUES.split(", ")]
+        yield pd.DataFrame(found, columns=names).astype({"number_value": float})

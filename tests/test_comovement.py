@@ -2,6 +2,7 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 
 from quotelake.plans import comovement, eda
@@ -82,3 +83,47 @@ def test_nearly_constant_series_and_chains_of_links(spark):
 def test_identical_coins_do_not_emit_all_pairs(spark):
     series = {f"C{i:03}": [0.1 * ((d * 7) % 5) for d in range(31)] for i in range(300)}
     assert comovement.coin_links(_returns(spark, series)).count() < 2000
+
+
+def _brute_force_tree(returns, min_days=30):
+    """All pairs in order, each kept unless its coins are connected already."""
+    series = {}
+    for day, coin, r in returns:
+        if r is not None:
+            series.setdefault(coin, {})[day] = r
+    pairs = []
+    for a in series:
+        for b in series:
+            days = sorted(set(series[a]) & set(series[b])) if a < b else []
+            x, y = np.array([series[a][d] for d in days]), np.array([series[b][d] for d in days])
+            if len(days) >= min_days and x.min() < x.max() and y.min() < y.max():
+                x, y = x - x.mean(), y - y.mean()
+                pairs.append((a, b, float(x @ y / math.sqrt((x @ x) * (y @ y)))))
+    group, tree = {c: {c} for c in series}, []
+    for a, b, r in sorted(pairs, key=lambda p: (-round(p[2], 9), p[:2])):
+        if group[a] is not group[b]:
+            group[a] |= group[b]
+            for c in group[b]:
+                group[c] = group[a]
+            tree.append((a, b, r))
+    return tree
+
+
+@pytest.mark.parametrize("scale, block_size", [("sf0.01", 40), ("odd", 256)])
+def test_tree_matches_brute_force(spark, scale, block_size):
+    returns = duck(data_dir(scale)).execute(eda.ALL_RETURNS_SQL).fetchall()
+    daily = eda.daily_returns(daily_rates(spark, data_dir(scale)))
+    tree = comovement.correlation_tree(daily, block_size=block_size)
+    assert_same_rows(spark_rows(tree), _brute_force_tree(returns), key=[0, 1])
+    if scale == "odd":  # cut at 0.9, the tree falls into the groups of linked coins
+        groups = {r.coin_name: r.group_id for r in comovement.correlated_groups(daily).collect()}
+        cut = {(r.coin_a, r.coin_b) for r in tree.where("correlation >= 0.9").collect()}
+        assert {c for pair in cut for c in pair} == set(groups) and all(groups[a] == groups[b] for a, b in cut)
+
+
+@pytest.mark.parametrize("scale, block_size", [("sf0.01", 30), ("odd", 256)])
+def test_pegged_coins_match_sql(spark, scale, block_size):
+    found = comovement.pegged_coins(daily_rates(spark, data_dir(scale)), block_size=block_size)
+    expected = duck(data_dir(scale)).execute(comovement.PEGGED_COINS_SQL).fetchall()
+    assert expected
+    assert_same_rows(spark_rows(found), expected, key=[0, 1])

@@ -62,3 +62,27 @@ def test_weekly_run_waits_for_missing_pages(spark):
     versions = coins.weekly_run_job(spark, src)
     assert versions.where("valid_to < valid_from").isEmpty()
     assert versions.agg({"valid_from": "min"}).first()[0] == coin_snapshots(spark, src).agg({"DT_PARTITION": "min"}).first()[0]
+
+
+def _calls(spark, asked, rows, schema):
+    """Made-up answers from a source that counts how often each one is fetched."""
+
+    def fetch(batches):
+        for batch in batches:
+            asked.add(len(batch))
+            yield batch
+
+    return spark.createDataFrame(rows, schema).mapInPandas(fetch, schema)
+
+
+def test_a_source_is_asked_once(spark):
+    at, day = dt.datetime(2023, 3, 2), dt.date(2023, 3, 1)
+    body = '{"success":true,"timestamp":1677628800,"target":"USD","rates":{"BTC":{"rate":1.5}}}'
+    asked = spark.sparkContext.accumulator(0)
+    schema = "response_id long, endpoint string, requested_day date, symbols string, requested_at timestamp, http_status int, body string"
+    rates = _calls(spark, asked, [(7, "historical", day, "BTC", at, 200, body)], schema)
+    found = history.response_lineage(Lake.scratch(spark, "asked"), rates).collect()
+    assert [(r.response_id, r.outcome, r.refined_rows) for r in found] == [(7, "landed", 1)] and asked.value == 1
+    page = (1, at, 1, 200, '{"success":true,"crypto":{"AAA":{"symbol":"A"}}}')
+    pages = _calls(spark, asked, [page], "response_id long, requested_at timestamp, page int, http_status int, body string")
+    assert coins.weekly_run(Lake.scratch(spark, "asked"), pages).count() == 1 and asked.value == 2

@@ -280,3 +280,30 @@ def test_one_landed_file_per_unit(spark, scale):
         day = r["requested_day"] or r["requested_at"].astimezone(UTC).date()
         rates.append(("rates", r["response_id"], day, r["body"]))
     assert_same_rows(spark_rows(ingest.landed_files_job(spark, data_dir(scale))), [*rates, *pages.values()], key=[0, 1])
+
+
+def test_values_of_undeclared_fields(spark):
+    # Made-up bodies with repeated keys, every type of value and a field named like a declared one in another case.
+    good = (
+        '{"mode":"a","mode":"b\\u00e9","n":1.5,"rates":{"X":{"rank":1},"x":{"rate":1,"Rate":2,"rank":null,"tags":[1,{"k":"v"}]},'
+        '"X":{"rank":true},"Y":3},"day":{"a":1,"a":2},"timestamp":5}'
+    )
+    rows = [(1, good), (1, good), (2, '{"x":1} {"y":2}'), (3, None), (4, '{"rates":[],"half":"\\ud800"}'), (5, "[1]")]
+    found = ingest.extra_field_values(spark.createDataFrame(rows, "response_id long, body string")).collect()
+    assert {tuple(r) for r in found} == {
+        (1, "document", None, "mode", "string", "bé", None, None),
+        (1, "document", None, "n", "number", None, 1.5, None),
+        (1, "document", None, "day", "object", None, None, '{"a": 2}'),
+        (1, "entry", "X", "rank", "boolean", "true", None, None),
+        (1, "entry", "x", "Rate", "number", None, 2.0, None),
+        (1, "entry", "x", "rank", "null", None, None, None),
+        (1, "entry", "x", "tags", "array", None, None, '[1, {"k": "v"}]'),
+        (4, "document", None, "half", "string", "?", None, None),
+    }
+    assert len(found) == 8
+
+
+def test_undeclared_values_name_the_extra_fields(spark):
+    src = data_dir("sf0.01")
+    values = {(r.level, r.field) for r in ingest.extra_field_values_report(spark, src).select("level", "field").distinct().collect()}
+    assert values == {(r.level, r.field) for r in ingest.extra_fields_report(spark, src).collect()} != set()

@@ -15,7 +15,7 @@ JOBS = [(live.alerts_stream, live.ALERTS_SQL, [0, 1, 2]), (live.matches_stream,
 
 
 @pytest.mark.parametrize("stream, sql, key", JOBS, ids=["alerts", "matches"])
-@pytest.mark.parametrize("scale, order", [("sf0.001", "requested_at"), ("odd", "hash(response_id), pos")])
+@pytest.mark.parametrize("scale, order", [("sf0.01", "requested_at"), ("odd", "hash(response_id), pos")])
 def test_stream_with_restart_equals_plain_reading(spark, stream, sql, key, scale, order):
     folder, paths = _split(scale, "rate_entries", 3, order)
     staged = _hide(paths[1:])

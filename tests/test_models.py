@@ -4,10 +4,15 @@ import datetime as dt
 import math
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from quotelake.plans import models, refine
+from quotelake.plans.eda import ALL_RETURNS_SQL, daily_returns
 from quotelake.plans.refine import daily_rates
 from quotelake.schemas import REFINED
 from tests.conftest import data_dir
+from tests.oracle import duck
 
 
 def _history(spark, coins, days, rate_fn):
@@ -32,8 +37,6 @@ def test_clusters_separate_planted_shapes(spark):
 
     # Made-up coins: P0..P4 share one oscillation, P5..P9 another.
     df = _history(spark, [f"P{i}" for i in range(10)], 60, rate)
-    from quotelake.plans.eda import daily_returns
-
     out = {r.coin_name: r.cluster for r in models.return_clusters(daily_returns(df), clusters=(2,)).collect()}
     assert len(out) == 10
     assert len({out[f"P{i}"] for i in range(5)}) == 1
@@ -84,3 +87,23 @@ def test_models_run_after_a_table_was_written(spark):
     scored = models.direction_model_report(spark, folder).where("prob_up IS NOT NULL").collect()
     assert scored and all(0 < r.prob_up < 1 and r.predicted_up == (r.prob_up > 0.5) for r in scored)
     assert models.return_clusters_report(spark, folder).count() > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_backtest_learns_only_from_the_past(spark, scale):
+    returns = daily_returns(daily_rates(spark, data_dir(scale)))
+    rows = models.direction_backtest(returns).collect()
+    assert rows and all(0 < r.p_rise < 1 for r in rows)
+
+    def loss(column):
+        return -sum(math.log(r[column] if r.rose else 1 - r[column]) for r in rows) / len(rows)
+
+    assert loss("p_rise") <= 1.05 * loss("base_rate")
+    day = dt.date(2023, 1, 20)
+    # Without the days after it, a day's score stays as it was.
+    cut = {(r.coin_name, r.date): r.p_rise for r in models.direction_backtest(returns.where(F.col("date") <= day)).collect()}
+    assert cut and all(cut[r.coin_name, r.date] == r.p_rise for r in rows if (r.coin_name, r.date) in cut)
+    examples = duck(data_dir(scale)).execute(f"""
+        SELECT count(*) FROM (SELECT *, lead(perc_diff) OVER (PARTITION BY coin_name ORDER BY date) AS n FROM ({ALL_RETURNS_SQL}))
+        WHERE perc_diff IS NOT NULL AND n IS NOT NULL AND date >= DATE '2022-12-01'""").fetchone()[0]
+    assert len([r for r in rows if r.date >= dt.date(2022, 12, 1)]) == examples
