@@ -246,25 +246,35 @@ def _count(rows: pa.Table, pieces: int) -> pa.Table:
 
 def count(docs: DataFrame, pieces: int) -> tuple[DataFrame, DataFrame]:
     """Tokens and codes by block of ``docs`` (``block``, ``text``, ``learned``), and the codes of all blocks together."""
-    counted = stored(docs.groupBy("block").applyInArrow(lambda rows: _count(rows, pieces), COUNTED), "counted")
+    counted = stored(docs.groupBy("block").applyInArrow(lambda rows: _count(rows, pieces), COUNTED), "counted", "zstd")
     codes = counted.where("piece IS NOT NULL").select("piece", "size", "codes", "counts")
-    return counted, stored(codes.groupBy("piece").applyInArrow(_add_up, "code long, n long"), "contexts")
+    return counted, stored(codes.groupBy("piece").applyInArrow(_add_up, "code long, n long"), "contexts", "zstd")
 
 
 def _chances(rows: pa.Table, known: pa.Table, pieces: int) -> tuple[np.ndarray, np.ndarray]:
     """Log probability by the trie of each token of a block's texts, and of each text's end mark."""
-    codes, _ = _contexts(rows)
+    # Each part of the text is sorted once; only its distinct codes are looked up.
+    distinct, parts = [], []
+    for batch in chunks(rows.select(["text"]).to_batches()):
+        words = tokens_of(batch.column("text"))
+        own, first, last = _codes(words, text_bytes(batch.column("text"))[0])
+        order = np.argsort(own)
+        own = own[order]
+        new = np.append(True, own[1:] != own[:-1])
+        which = np.empty(len(own), dtype=np.int32)
+        which[order] = np.cumsum(new) - 1
+        distinct.append(own[new])
+        parts.append((which, first, first + words.ends - words.starts + 1, last))
+    codes = np.unique(np.concatenate(distinct))
     order, begin = _by_piece(codes, pieces)
     chance = np.zeros(len(codes))
     for piece, size, packed in zip(*(known[c].to_pylist() for c in ("piece", "size", "chances")), strict=True):
         chance[order[begin[piece] : begin[piece + 1]]] = _unpack(packed, size, np.float32)
     tokens, ends = [], []
-    for batch in chunks(rows.select(["text"]).to_batches()):
-        words = tokens_of(batch.column("text"))
-        own, first, last = _codes(words, text_bytes(batch.column("text"))[0])
-        each = chance[np.searchsorted(codes, own)]
+    for own, (which, first, after, last) in zip(distinct, parts, strict=True):
+        each = chance[np.searchsorted(codes, own)][which]
         total = np.append(0, np.cumsum(each))
-        tokens.append(total[first + words.ends - words.starts + 1] - total[first])
+        tokens.append(total[after] - total[first])
         ends.append(each[last])
     return np.concatenate(tokens), np.concatenate(ends)
 
@@ -331,7 +341,7 @@ def score(docs: DataFrame, learned: Column) -> DataFrame:
     pieces = max(64, blocks // 16)
     blocked = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 200)), F.lit(blocks)))
     counted, codes = count(blocked, pieces)
-    nodes = stored(fit(codes), "nodes")
+    nodes = stored(fit(codes), "nodes", "zstd")
     asked = counted.where("piece IS NOT NULL").select("block", "piece", "size", "codes").groupBy("piece")
     answers = asked.cogroup(predict(codes, nodes, pieces).groupBy("piece"))
     answers = answers.applyInArrow(_answer, "block long, piece long, size long, chances binary")
