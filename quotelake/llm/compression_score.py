@@ -349,7 +349,8 @@ def score(docs: DataFrame, learned: Column) -> DataFrame:
     n = tokens.agg(F.sum("n")).first()[0] or 0
     everywhere = Window.partitionBy("token")
     known = tokens.select(
-        "*",
+        "block",
+        "token",
         F.sum("n").over(everywhere).alias("count"),
         (F.min("block").over(everywhere) == F.col("block")).alias("fresh"),
     )
