@@ -162,20 +162,25 @@ def with_coin_names(refined: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def with_coin_versions(refined: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Each refined row with the version of its coin in the latest snapshot on or before its day.
+def join_versions(rows: DataFrame, versions: DataFrame, snapshot_days: list) -> DataFrame:
+    """Add to rows of ``coin_name`` and ``date`` the version of the coin in the latest snapshot on or before the day.
 
     The snapshot calendar (one date per week) is looked up in place, so the
     dimension is joined by name, with few versions to choose from.  A coin
     missing from that snapshot has no version.
     """
-    dates = sorted(r[0] for r in snapshots.select("DT_PARTITION").distinct().collect())
-    calendar = F.array(*[F.lit(d) for d in dates]).cast("array<date>")
-    snapshot = F.array_max(F.filter(calendar, lambda d: d <= F.col("date")))
-    versions = dimension_versions(snapshots).withColumnRenamed("name", "_name")
-    rows = refined.select("coin_name", "date", "exchange_rate", "market_cap", snapshot.alias("_snapshot"))
+    calendar = F.array(*[F.lit(d) for d in snapshot_days]).cast("array<date>")
+    rows = rows.withColumn("_snapshot", F.array_max(F.filter(calendar, lambda d: d <= F.col("date"))))
+    versions = versions.withColumnRenamed("name", "_name")
     valid = (F.col("coin_name") == F.col("_name")) & F.col("_snapshot").between(F.col("valid_from"), F.col("valid_to"))
-    return rows.join(versions, valid, "left").select(
+    return rows.join(versions, valid, "left").drop("_snapshot", "_name")
+
+
+def with_coin_versions(refined: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each refined row with the version of its coin that was valid on its day."""
+    dates = sorted(r[0] for r in snapshots.select("DT_PARTITION").distinct().collect())
+    rows = refined.select("coin_name", "date", "exchange_rate", "market_cap")
+    return join_versions(rows, dimension_versions(snapshots), dates).select(
         "coin_name", "date", "exchange_rate", "market_cap", *ATTRIBUTES, "valid_from", "valid_to"
     )
 
