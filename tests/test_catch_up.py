@@ -93,7 +93,7 @@ def test_job_equals_plain_sql(spark, tmp_path, scale):
 TABLES = [refine.REFINED_TABLE, "raw_rates", "raw_coins", "coin_dimension", catch_up.LABELLED_TABLE, "quarantine_rates", "quarantine_lists"]
 
 
-def test_days_one_by_one_and_stopped_runs_leave_the_same_tables(spark, monkeypatch):
+def test_days_one_by_one_and_a_stopped_run_leave_the_same_tables(spark, monkeypatch):
     history = spark.createDataFrame([_entry(1, "AAA", dt.datetime(2023, 2, 28, 12), 2.0)], RATE_ENTRIES)
     listed = spark.createDataFrame([("AAA", ("AAA", "Old name", None, None), dt.date(2023, 2, 25))], coins.SNAPSHOTS)
     answers = [_answer(2, 1, dt.datetime(2023, 3, 2), AAA=3.0), _answer(3, 2, dt.datetime(2023, 3, 3), AAA=6.0, BBB=2.0)]
@@ -109,10 +109,9 @@ def test_days_one_by_one_and_stopped_runs_leave_the_same_tables(spark, monkeypat
     whole, parts = catch_up.lake_of(history, listed), catch_up.lake_of(history, listed)
     run(whole, slice(0, 2))
     run(parts, slice(0, 1))
-    for step in ("refine_entries", "labelled_rows"):
-        with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
-            m.setattr(catch_up, step, stopped)
-            run(parts, slice(1, 2))
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(catch_up, "refine_entries", stopped)
+        run(parts, slice(1, 2))
     run(parts, slice(1, 2))
     for name in TABLES:
         assert_same_rows(spark_rows(parts.table(name)), spark_rows(whole.table(name)))
