@@ -3,15 +3,16 @@
 Finding every pair above a correlation threshold needs a look at every pair
 of coins.  Instead of emitting pairs as rows (a self-join on the date would
 create every pair of every day), coins are dealt into blocks and each pair of
-blocks is compared in one task with matrix products over the day axis.  Series
-are centred and scaled first; pairs near the threshold, or nearly constant over
-their common days, are computed again one by one.  A task returns each linked
-coin with the smallest coin it reaches there, not every pair, and the groups are
-the connected components of those links.
+blocks is compared in one task, tile by tile, with matrix products over the day
+axis.  Series are centred and scaled first; pairs near the threshold, or nearly
+constant over their common days, are computed again by deviations from their
+means.  A task returns each linked coin with the smallest coin it reaches there,
+not every pair, and the groups are the connected components of those links.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date, timedelta
 
 import numpy as np
@@ -27,10 +28,13 @@ from quotelake.session import stable
 MIN_DAYS = 30
 THRESHOLD = 0.9
 #: Correlations this close to the threshold, and variances this small next to
-#: the series' own, are computed again exactly.
-CLOSE, SMALL = 1e-6, 1e-6
-#: Coins per block.
-BLOCK_SIZE = 256
+#: the series' own, are computed again exactly, as sums are in single precision.
+CLOSE, SMALL = 1e-3, 0.05
+#: Coins are dealt into this many blocks, so a series travels as often whatever the number of
+#: coins; fewer if blocks had less than LEAST_SIZE coins, more if they had over BLOCK_SIZE.
+BLOCKS, LEAST_SIZE, BLOCK_SIZE = 24, 256, 32768
+#: Coins of either side that are compared at once.
+TILE = 512
 
 EPOCH = date(1970, 1, 1)
 LINKS = "coin_a string, coin_b string"
@@ -43,59 +47,118 @@ def _series_matrix(rows: pd.DataFrame, days: np.ndarray) -> np.ndarray:
     return out
 
 
-def _linked_exactly(x: np.ndarray, y: np.ndarray, threshold: float) -> bool:
-    """Whether two series correlate over their common days, by two passes."""
+def _calendar(pdf: pd.DataFrame) -> np.ndarray:
+    """All days of the series."""
+    first, last = min(d[0] for d in pdf["_days"]), max(d[-1] for d in pdf["_days"])
+    seen = np.zeros(last - first + 1, dtype=bool)
+    for days in pdf["_days"]:
+        seen[days - first] = True
+    return np.flatnonzero(seen) + first
+
+
+def correlations(x: np.ndarray, y: np.ndarray, min_days: int = MIN_DAYS) -> np.ndarray:
+    """Correlation of each column of ``x`` with the same one of ``y`` over their common days; NaN where it isn't defined."""
     both = ~(np.isnan(x) | np.isnan(y))
-    x, y = x[both], y[both]
-    if x.min() == x.max() or y.min() == y.max():
-        return False
-    x, y = x - x.mean(), y - y.mean()
-    x, y = x / np.abs(x).max(), y / np.abs(y).max()
-    return (x @ y) / np.sqrt((x @ x) * (y @ y)) >= threshold
-
-
-def linked_pairs(x: np.ndarray, y: np.ndarray, threshold: float, min_days: int) -> np.ndarray:
-    """Which columns of ``x`` and ``y`` (days by coins, NaN where missing) are linked."""
-
-    def scaled(m):
-        spread = np.nanmax(m, axis=0) - np.nanmin(m, axis=0)
-        return (m - np.nanmean(m, axis=0)) / np.where(spread > 0, spread, 1.0)
-
-    here, there = ~np.isnan(x), ~np.isnan(y)
-    fx, fy = here.astype(float), there.astype(float)
-    x0, y0 = np.where(here, scaled(x), 0.0), np.where(there, scaled(y), 0.0)
-    n = fx.T @ fy
-    sx, sy = x0.T @ fy, fx.T @ y0
-    sxx, syy = (x0 * x0).T @ fy, fx.T @ (y0 * y0)
-    vx, vy = n * sxx - sx * sx, n * syy - sy * sy
-    enough = n >= min_days
-    clear = enough & (vx > SMALL * n) & (vy > SMALL * n)
-    r = np.where(clear, n * (x0.T @ y0) - sx * sy, 0.0) / np.sqrt(np.where(clear, vx * vy, 1.0))
-    linked = clear & (r >= threshold)
-    varied = np.nanmin(x, axis=0) < np.nanmax(x, axis=0), np.nanmin(y, axis=0) < np.nanmax(y, axis=0)
-    doubtful = enough & (~clear | (np.abs(r - threshold) < CLOSE)) & varied[0][:, None] & varied[1]
-    for i, j in np.argwhere(doubtful):
-        linked[i, j] = _linked_exactly(x[:, i], y[:, j], threshold)
-    return linked
+    n = both.sum(axis=0)
+    defined = n >= min_days
+    # Two passes over the common days of each pair: means first, then deviations.
+    a, b = np.where(both, x, 0.0), np.where(both, y, 0.0)
+    for m in (a, b):
+        low, high = (f(np.where(both, m, end), axis=0) for f, end in ((np.min, np.inf), (np.max, -np.inf)))
+        defined &= low < high
+        m -= np.where(both, m.sum(axis=0) / np.maximum(n, 1), 0.0)
+        m /= np.maximum(np.abs(m).max(axis=0), 1e-300)
+    size = np.sqrt((a * a).sum(axis=0) * (b * b).sum(axis=0))
+    return np.where(defined, (a * b).sum(axis=0) / np.where(size > 0, size, 1.0), np.nan)
+
+
+def _product(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """``p.T @ q``; one column or row for all where a side is all ones, as the days of coins without gaps."""
+    if q.min() == q.max() == 1:
+        return p.sum(axis=0)[:, None]
+    if p.min() == p.max() == 1:
+        return q.sum(axis=0)[None]
+    return p.T @ q
+
+
+class Returns:
+    """Daily returns of coins that vary on enough days to have a correlation, those with the fewest gaps first."""
+
+    def __init__(self, coins: np.ndarray, values: np.ndarray, min_days: int):
+        there = ~np.isnan(values)
+        low, high = np.where(there, values, np.inf).min(axis=0), np.where(there, values, -np.inf).max(axis=0)
+        some = np.flatnonzero((there.sum(axis=0) >= min_days) & (low < high))
+        some = some[np.argsort(-there[:, some].sum(axis=0), kind="stable")]
+        self.coins, self.values, there = coins[some], np.take(values, some, axis=1), np.take(there, some, axis=1)
+        mean = np.where(there, self.values, 0.0).sum(axis=0) / there.sum(axis=0)
+        apart = np.where(there, self.values - mean, 0.0) / (high - low)[some]
+        self.scaled = (apart / np.sqrt((apart**2).sum(axis=0) / there.sum(axis=0))).astype(np.float32)
+        self.there, self.squares, self.min_days = there.astype(np.float32), self.scaled**2, min_days
+
+    def compare(self, other: Returns, i: slice, j: slice) -> tuple[np.ndarray, np.ndarray]:
+        """Correlations of some coins with some of ``other`` by sums, and which pairs have enough days but too little variance for that."""
+        x, y, fx, fy = self.scaled[:, i], other.scaled[:, j], self.there[:, i], other.there[:, j]
+        n, sx, sy = _product(fx, fy), _product(x, fy), _product(fx, y)
+        vx, vy = n * _product(self.squares[:, i], fy) - sx * sx, n * _product(fx, other.squares[:, j]) - sy * sy
+        enough, clear = n >= self.min_days, np.minimum(vx, vy) > SMALL * n * n
+        r = x.T @ y
+        r *= n
+        r -= sx * sy
+        r /= np.sqrt(np.maximum(vx * vy, 1e-6))
+        return np.where(enough & clear, r, np.float32(-np.inf)), np.broadcast_to(enough & ~clear, r.shape)
+
+    def exactly(self, other: Returns, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """Correlations of single pairs."""
+        parts = [slice(k, k + 4096) for k in range(0, len(i), 4096)]
+        found = [correlations(np.take(self.values, i[p], axis=1), np.take(other.values, j[p], axis=1), self.min_days) for p in parts]
+        return np.concatenate([np.zeros(0), *found])
+
+
+def tiles(a: int, b: int, same: bool) -> Iterator[tuple[slice, slice]]:
+    """Ranges that cover all pairs of ``a`` with ``b`` columns, or each pair of the same columns at least once."""
+    for i in range(0, a, TILE):
+        for j in range(i if same else 0, b, TILE):
+            yield slice(i, min(a, i + TILE)), slice(j, min(b, j + TILE))
+
+
+def two_sides(pdf: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, bool]:
+    """The coins of both blocks of a pair, and whether it is one block with itself."""
+    lo, hi = pdf["_lo"].iloc[0], pdf["_hi"].iloc[0]
+    return pdf[pdf["_block"] == lo], pdf[pdf["_block"] == hi], bool(lo == hi)
+
+
+def _both_returns(pdf: pd.DataFrame, min_days: int) -> tuple[Returns, Returns, bool]:
+    days, (*sides, same) = _calendar(pdf), two_sides(pdf)
+    a = Returns(sides[0]["coin_name"].to_numpy(), _series_matrix(sides[0], days), min_days)
+    return a, a if same else Returns(sides[1]["coin_name"].to_numpy(), _series_matrix(sides[1], days), min_days), same
+
+
+def _joined(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The smallest member of each one's group, after links between ``i`` and ``j`` joined the groups of ``root``."""
+    root = root.copy()
+    while len(i):
+        a, b = root[i], root[j]
+        apart = a != b
+        i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def _compare(threshold: float, min_days: int):
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         """Each linked coin of one block pair with the smallest coin it reaches there."""
-        lo, hi = pdf["_lo"].iloc[0], pdf["_hi"].iloc[0]
-        days = np.unique(np.concatenate(pdf["_days"].tolist()))
-        a, b = pdf[pdf["_block"] == lo], pdf[pdf["_block"] == hi]
-        linked = linked_pairs(_series_matrix(a, days), _series_matrix(b, days), threshold, min_days)
-        coins = np.array(sorted({*a["coin_name"], *b["coin_name"]}), dtype=object)
-        i, j = np.nonzero(linked)
-        i, j = np.searchsorted(coins, a["coin_name"].to_numpy())[i], np.searchsorted(coins, b["coin_name"].to_numpy())[j]
-        root, before = np.arange(len(coins)), None
-        while before is None or (root != before).any():
-            before = root.copy()
-            least = np.minimum(root[i], root[j])
-            np.minimum.at(root, i, least)
-            np.minimum.at(root, j, least)
-            root = root[root]
+        a, b, same = _both_returns(pdf, min_days)
+        coins = np.array(sorted({*a.coins, *b.coins}), dtype=object)
+        first, second, root = np.searchsorted(coins, a.coins), np.searchsorted(coins, b.coins), np.arange(len(coins))
+        for s, t in tiles(len(a.coins), len(b.coins), same):
+            r, unclear = a.compare(b, s, t)
+            i, j = np.nonzero(r >= threshold + CLOSE)
+            k, m = np.nonzero(unclear | (np.abs(r - threshold) < CLOSE))
+            linked = a.exactly(b, k + s.start, m + t.start) >= threshold
+            i, j = np.append(i, k[linked]) + s.start, np.append(j, m[linked]) + t.start
+            root = _joined(root, first[i], second[j])
         moved = root != np.arange(len(coins))
         return pd.DataFrame({"coin_a": coins[moved], "coin_b": coins[root[moved]]})
 
@@ -107,14 +170,15 @@ def block_pairs(returns: DataFrame, block_size: int = BLOCK_SIZE, value: str = "
 
     Each coin's values travel as one pair of arrays (at most one value per
     calendar day) to every block pair its block belongs to; a task then holds
-    two blocks of about ``block_size`` coins as day-by-coin matrices.
+    two blocks of at most about ``block_size`` coins.
     """
     valid = returns.where(F.col(value).isNotNull())
     series = valid.groupBy("coin_name").agg(
         F.array_sort(F.collect_list(F.struct(F.unix_date("date").alias("d"), F.col(value).alias("r")))).alias("_s")
     )
     series = stable(series)
-    blocks = max(1, -(-series.count() // block_size))
+    coins = series.count()
+    blocks = max(1, min(BLOCKS, -(-coins // LEAST_SIZE)), -(-coins // block_size))
     rows = series.select(
         "coin_name",
         F.col("_s.d").alias("_days"),
@@ -126,7 +190,7 @@ def block_pairs(returns: DataFrame, block_size: int = BLOCK_SIZE, value: str = "
         "coin_name", "_days", "_values", "_block",
         F.least("_block", "_other").alias("_lo"), F.greatest("_block", "_other").alias("_hi"),
     )
-    return rows.groupBy("_lo", "_hi")
+    return rows.repartition(blocks * (blocks + 1) // 2, "_lo", "_hi").groupBy("_lo", "_hi")
 
 
 def coin_links(
@@ -158,7 +222,7 @@ PAIRS = "coin_a string, coin_b string, correlation double"
 DECIMALS = 9
 
 
-def correlations(x: np.ndarray, y: np.ndarray, min_days: int = MIN_DAYS) -> np.ndarray:
+def all_correlations(x: np.ndarray, y: np.ndarray, min_days: int = MIN_DAYS) -> np.ndarray:
     """Correlation of each column of ``x`` with each of ``y`` over their common days; NaN where it isn't defined."""
     out = np.full((x.shape[1], y.shape[1]), np.nan)
     there = ~np.isnan(y)
@@ -184,7 +248,7 @@ def _strongest(min_days: int):
         """The tree of one block pair: a pair left out here is left out of the whole tree as well."""
         days = np.unique(np.concatenate(pdf["_days"].tolist()))
         a, b = (pdf[pdf["_block"] == pdf[side].iloc[0]].sort_values("coin_name") for side in ("_lo", "_hi"))
-        r = correlations(_series_matrix(a, days), _series_matrix(b, days), min_days)
+        r = all_correlations(_series_matrix(a, days), _series_matrix(b, days), min_days)
         i, j = np.nonzero(~np.isnan(r))
         first, second, r = a["coin_name"].to_numpy()[i], b["coin_name"].to_numpy()[j], r[i, j]
         pairs = pd.DataFrame({"coin_a": np.minimum(first, second), "coin_b": np.maximum(first, second), "correlation": r})

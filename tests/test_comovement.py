@@ -127,3 +127,9 @@ def test_pegged_coins_match_sql(spark, scale, block_size):
     expected = duck(data_dir(scale)).execute(comovement.PEGGED_COINS_SQL).fetchall()
     assert expected
     assert_same_rows(spark_rows(found), expected, key=[0, 1])
+
+
+def test_series_travel_as_often_whatever_the_number_of_coins(spark):
+    coins = 30 * comovement.LEAST_SIZE
+    returns = spark.range(coins).selectExpr("date'2023-01-01' AS date", "concat('C', id) AS coin_name", "0.1D AS perc_diff")
+    assert sum(r["count"] for r in comovement.block_pairs(returns).count().collect()) == comovement.BLOCKS * coins
