@@ -222,56 +222,76 @@ PAIRS = "coin_a string, coin_b string, correlation double"
 DECIMALS = 9
 
 
-def all_correlations(x: np.ndarray, y: np.ndarray, min_days: int = MIN_DAYS) -> np.ndarray:
-    """Correlation of each column of ``x`` with each of ``y`` over their common days; NaN where it isn't defined."""
-    out = np.full((x.shape[1], y.shape[1]), np.nan)
-    there = ~np.isnan(y)
-    for i, column in enumerate(x.T):
-        both = there & ~np.isnan(column)[:, None]
-        n = both.sum(axis=0)
-        pairs = np.flatnonzero(n >= min_days)
-        # Two passes over the common days of each pair: means first, then deviations.
-        a, b = np.where(both[:, pairs], column[:, None], 0.0), np.where(both[:, pairs], y[:, pairs], 0.0)
-        varied = np.ones(len(pairs), dtype=bool)
-        for m in (a, b):
-            low, high = (f(np.where(both[:, pairs], m, end), axis=0) for f, end in ((np.min, np.inf), (np.max, -np.inf)))
-            varied &= low < high
-            m -= np.where(both[:, pairs], m.sum(axis=0) / n[pairs], 0.0)
-            m /= np.maximum(np.abs(m).max(axis=0), 1e-300)
-        size = np.sqrt((a * a).sum(axis=0) * (b * b).sum(axis=0))
-        out[i, pairs[varied]] = ((a * b).sum(axis=0) / np.where(size > 0, size, 1.0))[varied]
+#: Coins through which others are connected beforehand, and pairs to collect before their tree is made.
+HUBS, MANY = 512, 2_000_000
+
+
+def _widest(r: np.ndarray, hubs: np.ndarray) -> np.ndarray:
+    """For each row of ``r``, a correlation that every link of some chain from it to one common hub has.
+
+    ``r`` has one column per hub and ``hubs`` their rows.  The common hub is one with many strong
+    correlations.  A pair below the values of both its coins closes a cycle of stronger pairs.
+    """
+    between = r[hubs]
+    top = int(np.argmax(np.partition(between, -min(10, len(hubs)), axis=1)[:, -min(10, len(hubs))]))
+    width, reached = between[top].copy(), np.zeros(len(hubs), dtype=bool)
+    width[top] = np.inf
+    for _ in hubs:
+        k = int(np.argmax(np.where(reached, -np.inf, width)))
+        reached[k] = True
+        width = np.where(reached, width, np.maximum(width, np.minimum(between[k], width[k])))
+    out = np.minimum(r, width).max(axis=1)
+    out[hubs] = np.maximum(out[hubs], width)
     return out
 
 
+def _tree(u: np.ndarray, v: np.ndarray, r: np.ndarray, coins: int) -> np.ndarray:
+    """Which pairs ``u < v`` belong to the tree, by correlation and then by coins."""
+    order = np.lexsort((v, u, -np.round(r, DECIMALS)))
+    u, v, left, root = u[order], v[order], np.arange(len(order)), np.arange(coins)
+    kept = np.zeros(len(order), dtype=bool)
+    while True:
+        left = left[root[u[left]] != root[v[left]]]
+        if not len(left):
+            return order[kept]
+        best = np.full(coins, len(order))
+        np.minimum.at(best, root[u[left]], left)
+        np.minimum.at(best, root[v[left]], left)
+        best = np.unique(best[best < len(order)])
+        kept[best] = True
+        root = _joined(root, u[best], v[best])
+
+
 def _strongest(min_days: int):
     def forest(pdf: pd.DataFrame) -> pd.DataFrame:
         """The tree of one block pair: a pair left out here is left out of the whole tree as well."""
-        days = np.unique(np.concatenate(pdf["_days"].tolist()))
-        a, b = (pdf[pdf["_block"] == pdf[side].iloc[0]].sort_values("coin_name") for side in ("_lo", "_hi"))
-        r = all_correlations(_series_matrix(a, days), _series_matrix(b, days), min_days)
-        i, j = np.nonzero(~np.isnan(r))
-        first, second, r = a["coin_name"].to_numpy()[i], b["coin_name"].to_numpy()[j], r[i, j]
-        pairs = pd.DataFrame({"coin_a": np.minimum(first, second), "coin_b": np.maximum(first, second), "correlation": r})
-        pairs = pairs[first != second].drop_duplicates(["coin_a", "coin_b"])
-        pairs["rank"] = -pairs["correlation"].round(DECIMALS)
-        root = {c: c for c in pdf["coin_name"]}
-
-        def top(coin):
-            while root[coin] != coin:
-                root[coin] = root[root[coin]]
-                coin = root[coin]
-            return coin
-
-        kept, left = [], len(root) - 1
-        for row in pairs.sort_values(["rank", "coin_a", "coin_b"]).itertuples(index=False):
-            u, v = top(row.coin_a), top(row.coin_b)
-            if u != v:
-                root[u] = v
-                kept.append((row.coin_a, row.coin_b, row.correlation))
-                left -= 1
-                if not left:
-                    break
-        return pd.DataFrame(kept, columns=["coin_a", "coin_b", "correlation"]).astype({"correlation": float})
+        a, b, same = _both_returns(pdf, min_days)
+        coins = np.array(sorted({*a.coins, *b.coins}), dtype=object)
+        first, second = np.searchsorted(coins, a.coins), np.searchsorted(coins, b.coins)
+        width, hubs = np.full(len(coins), -np.inf), slice(0, min(HUBS, len(a.coins)))
+        if hubs.stop:
+            near = np.full((len(coins), hubs.stop), -np.inf)
+            for side, at in ((a, first), (b, second)):
+                for k in range(0, len(at), TILE):
+                    near[at[k : k + TILE]] = side.compare(a, slice(k, k + TILE), hubs)[0] - CLOSE
+            width = _widest(near, first[hubs])
+        found = np.zeros((3, 0))
+        for s, t in tiles(len(a.coins), len(b.coins), same):
+            r, unclear = a.compare(b, s, t)
+            strong = r >= np.minimum(width[first[s]][:, None], width[second[t]]) - CLOSE
+            i, j = np.nonzero((strong & (r > -np.inf)) | unclear)
+            i, j = i + s.start, j + t.start
+            if same:
+                i, j = i[i < j], j[i < j]
+            exact = a.exactly(b, i, j)
+            u, v = first[i], second[j]
+            new = np.array([np.minimum(u, v), np.maximum(u, v), exact])[:, ~np.isnan(exact)]
+            found = np.concatenate([found, new], axis=1)
+            if found.shape[1] > MANY:
+                found = found[:, _tree(*found[:2].astype(int), found[2], len(coins))]
+        found = found[:, _tree(*found[:2].astype(int), found[2], len(coins))]
+        u, v = found[:2].astype(int)
+        return pd.DataFrame({"coin_a": coins[u], "coin_b": coins[v], "correlation": found[2]})
 
     return forest
 

@@ -3,6 +3,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from quotelake.plans import comovement, eda
@@ -129,6 +130,36 @@ def test_pegged_coins_match_sql(spark, scale, block_size):
     assert_same_rows(spark_rows(found), expected, key=[0, 1])
 
 
+def _blocks(values, split):
+    """Columns of ``values`` (NaN: no value that day) as the rows that a task gets for two blocks."""
+    there = ~np.isnan(values)
+    return pd.DataFrame({
+        "coin_name": [f"C{i:03}" for i in range(values.shape[1])], "_days": [np.flatnonzero(t) for t in there.T],
+        "_values": [v[t] for v, t in zip(values.T, there.T)], "_block": [int(i >= split) for i in range(values.shape[1])], "_lo": 0, "_hi": int(split < values.shape[1]),
+    })
+
+
+@pytest.mark.parametrize("split", [60, 25])
+def test_tree_of_a_block_pair_looks_closely_at_few_pairs(monkeypatch, split):
+    for name, value in {"TILE": 16, "HUBS": 12, "MANY": 200}.items():
+        monkeypatch.setattr(comovement, name, value)
+    looked, exactly = [], comovement.Returns.exactly
+    monkeypatch.setattr(comovement.Returns, "exactly", lambda a, b, i, j: looked.append(len(i)) or exactly(a, b, i, j))
+    rng = np.random.default_rng(3)  # made-up returns with gaps, copies and a common trend
+    values = rng.normal(size=(90, 60)) + rng.normal(size=(90, 1))
+    values[:, 50:] = values[:, 5:15]
+    values[rng.random(values.shape) < 0.1] = np.nan
+    values[:, 20:30][:50] = np.nan
+    found = comovement._strongest(30)(_blocks(values, split))
+    rows = [(d, f"C{i:03}", v) for (d, i), v in np.ndenumerate(values) if not np.isnan(v)]
+    if split == 60:
+        assert_same_rows(list(found.itertuples(index=False, name=None)), _brute_force_tree(rows), key=[0, 1])
+    else:  # pairs within a block are other tasks' work; those of the whole tree between the blocks must be here
+        between = {(a, b) for a, b, _ in _brute_force_tree(rows) if a < "C025" <= b}
+        assert between and between <= set(zip(found["coin_a"], found["coin_b"]))
+    assert sum(looked) < 60 * 59 / 4
+
+
 def test_series_travel_as_often_whatever_the_number_of_coins(spark):
     coins = 30 * comovement.LEAST_SIZE
     returns = spark.range(coins).selectExpr("date'2023-01-01' AS date", "concat('C', id) AS coin_name", "0.1D AS perc_diff")
