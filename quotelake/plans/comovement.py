@@ -13,7 +13,6 @@ not every pair, and the groups are the connected components of those links.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -36,7 +35,6 @@ BLOCKS, LEAST_SIZE, BLOCK_SIZE = 24, 256, 32768
 #: Coins of either side that are compared at once.
 TILE = 512
 
-EPOCH = date(1970, 1, 1)
 LINKS = "coin_a string, coin_b string"
 
 
@@ -328,25 +326,54 @@ def correlation_tree_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 #: Relative gap up to which two prices count as one, and the share of common days on which they must.
 PEG_GAP, PEG_SHARE = 0.01, 0.95
-PEGS = "coin_a string, coin_b string, shared_dates long, off_peg_dates long, max_gap double, max_gap_date date"
+PEGS = "coin_a string, coin_b string, shared_dates long, off_peg_dates long, max_gap double, max_gap_day int"
+
+
+#: Pairs of coins whose close days are counted at once.
+CELLS = 4_000_000
+
+
+def _often_close(x: np.ndarray, y: np.ndarray, gap: float, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of columns with values within ``gap`` on at least ``least`` days: each day, only the values around one are looked at."""
+    down, rows, coins = max(0.0, 1 - gap) * (1 - 1e-12), max(1, CELLS // max(1, y.shape[1])), y.shape[1]
+    orders = [np.argsort(there)[: np.count_nonzero(~np.isnan(there))] for there in y]
+    in_order = [there[order] for there, order in zip(y, orders, strict=True)]
+    for first in range(0, x.shape[1], rows):
+        part = x[:, first : first + rows]
+        times = np.zeros(part.shape[1] * coins, dtype=np.int32)
+        for here, order, values in zip(part, orders, in_order, strict=True):
+            i = np.flatnonzero(~np.isnan(here))
+            start = np.searchsorted(values, here[i] * down)
+            end = np.searchsorted(values, here[i] / down, side="right") if down else np.full(len(i), len(values))
+            count = end - start
+            place = np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+            times[np.repeat(i * coins, count) + order[place]] += 1
+        found = np.flatnonzero(times >= least)
+        yield found // coins + first, found % coins
 
 
 def _pegged(min_days: int, gap: float, share: float):
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        lo, hi = pdf["_lo"].iloc[0], pdf["_hi"].iloc[0]
-        days = np.unique(np.concatenate(pdf["_days"].tolist()))
-        a, b = pdf[pdf["_block"] == lo], pdf[pdf["_block"] == hi]
-        names, y, found = b["coin_name"].to_numpy(), _series_matrix(b, days), []
-        for coin, x in zip(a["coin_name"], _series_matrix(a, days).T, strict=True):
-            apart = np.abs(x[:, None] - y) / np.fmax(x[:, None], y)  # NaN where either has no price
-            shared = (~np.isnan(apart)).sum(axis=0)
-            off = (apart > gap).sum(axis=0)
-            for j in np.flatnonzero((shared >= min_days) & (shared - off >= share * shared - 1e-9)):
-                if coin < names[j] or (lo != hi and coin != names[j]):
-                    widest = int(np.nanargmax(apart[:, j]))
-                    pair = sorted((coin, names[j]))
-                    found.append((*pair, shared[j], off[j], apart[widest, j], EPOCH + timedelta(days=int(days[widest]))))
-        return pd.DataFrame(found, columns=[c.split()[0] for c in PEGS.split(", ")])
+        days, (a, b, same) = _calendar(pdf), two_sides(pdf)
+        left, right, found = a["coin_name"].to_numpy(), b["coin_name"].to_numpy(), []
+        x, y = _series_matrix(a, days), _series_matrix(b, days)
+        for i, j in _often_close(x, y, gap, share * min_days - 1e-9) if len(right) else ():
+            if same:
+                i, j = i[i < j], j[i < j]
+            for k in range(0, len(i), 4096):
+                one, other = i[k : k + 4096], j[k : k + 4096]
+                p, q = np.take(x, one, axis=1), np.take(y, other, axis=1)
+                apart = np.abs(p - q) / np.fmax(p, q)  # NaN where either has no price
+                shared, off = (~np.isnan(apart)).sum(axis=0), (apart > gap).sum(axis=0)
+                kept = np.flatnonzero((shared >= min_days) & (shared - off >= share * shared - 1e-9))
+                apart = np.where(np.isnan(apart[:, kept]), -1.0, apart[:, kept])
+                names = left[one[kept]], right[other[kept]]
+                found.append(pd.DataFrame({
+                    "coin_a": np.minimum(*names), "coin_b": np.maximum(*names), "shared_dates": shared[kept], "off_peg_dates": off[kept],
+                    "max_gap": apart.max(axis=0), "max_gap_day": days[apart.argmax(axis=0)],
+                }))
+        empty = pd.DataFrame(columns=[c.split()[0] for c in PEGS.split(", ")])
+        return pd.concat(found, ignore_index=True) if found else empty
 
     return compare
 
@@ -357,11 +384,12 @@ def pegged_coins(
     """Pairs of coins priced one to one, such as wrapped tokens, and how far they broke away.
 
     A pair has at least ``min_days`` common days and a relative difference of at
-    most ``gap`` on the ``share`` of them.  Returns the columns of :data:`PEGS`;
-    ``max_gap_date`` is the first day with the largest difference.
+    most ``gap`` on the ``share`` of them.  Returns ``coin_a``, ``coin_b``, ``shared_dates``,
+    ``off_peg_dates``, ``max_gap`` and ``max_gap_date``, the first day with the largest difference.
     """
     prices = refined.where("exchange_rate > 0")
-    return block_pairs(prices, block_size, "exchange_rate").applyInPandas(_pegged(min_days, gap, share), PEGS)
+    pegs = block_pairs(prices, block_size, "exchange_rate").applyInPandas(_pegged(min_days, gap, share), PEGS)
+    return pegs.withColumn("max_gap_day", F.date_from_unix_date("max_gap_day")).withColumnRenamed("max_gap_day", "max_gap_date")
 
 
 def pegged_coins_report(spark: SparkSession, source_dir: str) -> DataFrame:

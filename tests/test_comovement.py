@@ -160,6 +160,16 @@ def test_tree_of_a_block_pair_looks_closely_at_few_pairs(monkeypatch, split):
     assert sum(looked) < 60 * 59 / 4
 
 
+def test_only_prices_close_on_enough_days_are_compared(monkeypatch):
+    monkeypatch.setattr(comovement, "CELLS", 100)
+    rng = np.random.default_rng(5)
+    x, y = (np.where(rng.random((40, n)) < 0.1, np.nan, rng.choice([1.0, 2.0, 3.0], n) + rng.normal(0, 0.004, (40, n))) for n in (30, 23))
+    apart = np.abs(x[:, :, None] - y[:, None]) / np.fmax(x[:, :, None], y[:, None])
+    expected = set(zip(*np.nonzero((apart <= 0.01).sum(axis=0) >= 20)))
+    found = [pair for i, j in comovement._often_close(x, y, 0.01, 20) for pair in zip(i, j)]
+    assert expected and len(found) == len(expected) and set(found) == expected
+
+
 def test_series_travel_as_often_whatever_the_number_of_coins(spark):
     coins = 30 * comovement.LEAST_SIZE
     returns = spark.range(coins).selectExpr("date'2023-01-01' AS date", "concat('C', id) AS coin_name", "0.1D AS perc_diff")
